@@ -47,8 +47,17 @@ def rejected_orders(orders: DataFrame) -> DataFrame:
     return parse_orders(orders).where(F.col("order_date").isNull()).drop("order_date")
 
 
-def order_portrait(valid: DataFrame, as_of: str | dt.date) -> DataFrame:
-    """Per buyer: first and last order dates, days from each to ``as_of``, largest amount, order count."""
+MONEY = "decimal(18,2)"
+
+
+def user_order_summary(valid: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Every per-buyer order figure in one aggregation, so jobs needing several share one shuffle.
+
+    Columns: first and last order dates, days from each to ``as_of``, the
+    largest amount, the order count, RFM's ``r`` (= last_order_diff),
+    ``f`` (= order count) and ``m`` (exact sum of non-NULL amounts), and the
+    orders per day part (``orders_with_hour`` counts orders with an hour 0-23).
+    """
     a = as_date(as_of)
     return (
         valid.groupBy("user_id")
@@ -57,19 +66,39 @@ def order_portrait(valid: DataFrame, as_of: str | dt.date) -> DataFrame:
             F.max("order_date").alias("last_order_date"),
             F.max("final_total_amount").alias("max_amount"),
             F.count(F.lit(1)).alias("total_order_count"),
+            F.sum(F.col("final_total_amount").cast(MONEY)).cast(MONEY).alias("m"),
+            F.count_if(F.col("finish_time_hour").between(0, 23)).alias("orders_with_hour"),
+            *[
+                F.count_if(F.col("finish_time_hour").between(lo, hi)).alias(name)
+                for name, _, lo, hi in DAYPARTS
+            ],
         )
-        .select(
-            "user_id",
-            "first_order_date",
-            "last_order_date",
-            F.datediff(a, "first_order_date").alias("first_order_diff"),
-            F.datediff(a, "last_order_date").alias("last_order_diff"),
-            "max_amount",
-            "total_order_count",
+        .withColumns(
+            {
+                "first_order_diff": F.datediff(a, "first_order_date"),
+                "last_order_diff": F.datediff(a, "last_order_date"),
+            }
         )
+        .withColumns({"r": F.col("last_order_diff"), "f": F.col("total_order_count")})
     )
 
 
+PORTRAIT_COLUMNS = [
+    "user_id", "first_order_date", "last_order_date", "first_order_diff",
+    "last_order_diff", "max_amount", "total_order_count",
+]
+
+
+def order_portrait(valid: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Per buyer: first and last order dates, days from each to ``as_of``, largest amount, order count."""
+    return user_order_summary(valid, as_of).select(*PORTRAIT_COLUMNS)
+
+
+def daypart_counts_of(summary: DataFrame) -> DataFrame:
+    """Day-part counts of buyers with at least one order with an hour 0-23, from the summary."""
+    return summary.where(F.col("orders_with_hour") > 0).select("user_id", *[p[0] for p in DAYPARTS])
+
+
 def daypart_counts(valid: DataFrame, hour_col: str = "finish_time_hour", parts=DAYPARTS) -> DataFrame:
     """Orders per buyer in each day part, over orders with an hour 0-23; one aggregation pass."""
     hour = F.col(hour_col)

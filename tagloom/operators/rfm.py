@@ -36,11 +36,9 @@ KEY_VALUE, KEY_RETAIN, GENERAL_VALUE = 1, 2, 3
 
 def rfm_metrics(valid: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Per buyer: ``r`` days from the last valid order to as_of, ``f`` orders, ``m`` exact amount sum."""
-    return valid.groupBy("user_id").agg(
-        F.datediff(as_date(as_of), F.max("order_date")).alias("r"),
-        F.count(F.lit(1)).alias("f"),
-        F.sum(F.col("final_total_amount").cast(MONEY)).cast(MONEY).alias("m"),
-    )
+    from tagloom.operators.orders import user_order_summary
+
+    return user_order_summary(valid, as_of).select("user_id", "r", "f", "m")
 
 
 def _score(value: Column, bounds, at_least: bool) -> Column:

@@ -29,15 +29,15 @@ def order_portrait(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Da
 
 def daypart_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per buyer in the forenoon, afternoon, night and early morning."""
-    return O.daypart_counts(_valid(spark, data_dir))
+    return O.daypart_counts_of(O.user_order_summary(_valid(spark, data_dir), AS_OF))
 
 
 def order_behavior_tag_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Loyalty and order day-part tag rows of every buyer (not stored)."""
     t = Tables(spark, data_dir)
-    valid = O.valid_orders(t.shop_orders)
-    loyalty = O.loyalty_tags(O.order_portrait(valid, as_of), t.tag_dict)
-    dayparts = O.daypart_tags(O.daypart_counts(valid), t.tag_dict)
+    summary = O.user_order_summary(O.valid_orders(t.shop_orders), as_of)
+    loyalty = O.loyalty_tags(summary, t.tag_dict)
+    dayparts = O.daypart_tags(O.daypart_counts_of(summary), t.tag_dict)
     return loyalty.unionByName(dayparts).distinct()
 
 
