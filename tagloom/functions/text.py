@@ -36,8 +36,24 @@ def norm_text(value: str) -> str:
 
 
 # A token run is either a maximal run of Han characters or a maximal run of
-# other letters and digits; everything else only separates.
-_RUNS = r"(\p{IsHan}+|[\p{L}\p{N}&&[^\p{IsHan}]]+)"
+# other letters and digits; everything else only separates. The tokenizer is
+# one SQL expression so that a saved ML pipeline (SQLTransformer) can carry it.
+TOKENIZE_SQL = (
+    r"filter(flatten(transform("
+    r"regexp_extract_all(coalesce({col}, ''), '(\\p{{IsHan}}+|[\\p{{L}}\\p{{N}}&&[^\\p{{IsHan}}]]+)', 1), "
+    r"r -> CASE WHEN r RLIKE '^\\p{{IsHan}}' "
+    r"THEN transform(sequence(1, greatest(length(r) - 1, 1)), i -> substring(r, i, 2)) "
+    r"ELSE array(lower(r)) END)), t -> length(t) > 1)"
+)
+
+
+def tokenize_sql(col: str, stop_words: list[str] | None = None) -> str:
+    """SQL text of :func:`tokenize` over column ``col``."""
+    expr = TOKENIZE_SQL.format(col=col)
+    if stop_words:
+        quoted = ", ".join("'" + w.replace("\\", "\\\\").replace("'", "\\'") + "'" for w in sorted(set(stop_words)))
+        expr = f"filter({expr}, t -> NOT array_contains(array({quoted}), t))"
+    return expr
 
 
 def tokenize(c: str | Column, stop_words: list[str] | None = None) -> Column:
@@ -47,18 +63,20 @@ def tokenize(c: str | Column, stop_words: list[str] | None = None) -> Column:
     its k-1 bigrams in order. One-character tokens are dropped, then stop
     words. NULL or blank text gives an empty array.
     """
-    runs = F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(_RUNS), 1)
-    pieces = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{IsHan}"),
+    if isinstance(c, str):
+        return F.expr(tokenize_sql(f"`{c}`", stop_words))
+    tokens = F.filter(
+        F.flatten(
             F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length(r) - 1, F.lit(1))),
-                lambda i: F.substring(r, i, 2),
-            ),
-        ).otherwise(F.array(F.lower(r))),
+                F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(r"(\p{IsHan}+|[\p{L}\p{N}&&[^\p{IsHan}]]+)"), 1),
+                lambda r: F.when(
+                    r.rlike(r"^\p{IsHan}"),
+                    F.transform(F.sequence(F.lit(1), F.greatest(F.length(r) - 1, F.lit(1))), lambda i: F.substring(r, i, 2)),
+                ).otherwise(F.array(F.lower(r))),
+            )
+        ),
+        lambda t: F.length(t) > 1,
     )
-    tokens = F.filter(F.flatten(pieces), lambda t: F.length(t) > 1)
     if stop_words:
         stop = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
         tokens = F.filter(tokens, lambda t: ~F.array_contains(stop, t))

@@ -117,7 +117,7 @@ def write_snapshot(
 
 # --------------------------------------------------------------- tag table
 
-TAG_TABLE_COLUMNS = ["user_id", "tag_value", "tag_family"]
+TAG_TABLE_SCHEMA = "user_id string, item_id string, tag_value string, tag_family string"
 
 
 def write_tag_families(tag_rows: DataFrame, path: str, families: list[str]) -> None:
@@ -125,16 +125,17 @@ def write_tag_families(tag_rows: DataFrame, path: str, families: list[str]) -> N
 
     The table is partitioned by ``tag_family``; one dynamic-overwrite write
     replaces the owned families' partitions and leaves every other family as
-    it was. Rows of families the job does not own are refused.
+    it was. Rows of families the job does not own are refused. Item-level
+    tags (such as review sentiment) carry an ``item_id``; user-level tags
+    leave it NULL.
     """
     spark = tag_rows.sparkSession
-    rows = tag_rows.select("user_id", "tag_value", "tag_family")
+    item = F.col("item_id") if "item_id" in tag_rows.columns else F.lit(None).cast("string")
+    rows = tag_rows.select("user_id", item.alias("item_id"), "tag_value", "tag_family")
     foreign = rows.where(~F.col("tag_family").isin(families)).limit(1).count()
     if foreign:
         raise ValueError(f"tag rows hold families outside {families}")
-    markers = spark.createDataFrame(
-        [(None, None, f) for f in families], "user_id string, tag_value string, tag_family string"
-    )
+    markers = spark.createDataFrame([(None, None, None, f) for f in families], TAG_TABLE_SCHEMA)
     (
         rows.unionByName(markers)
         .repartition("tag_family", "user_id")
@@ -145,12 +146,15 @@ def write_tag_families(tag_rows: DataFrame, path: str, families: list[str]) -> N
     )
 
 
-def read_tag_table(spark: SparkSession, path: str, families: list[str] | None = None) -> DataFrame:
+def read_tag_table(
+    spark: SparkSession, path: str, families: list[str] | None = None, with_item: bool = False
+) -> DataFrame:
     """Tag rows of the shared tag table, optionally only some families (partition-pruned)."""
-    df = spark.read.schema("user_id string, tag_value string, tag_family string").parquet(path)
+    df = spark.read.schema(TAG_TABLE_SCHEMA).parquet(path)
     if families is not None:
         df = df.where(F.col("tag_family").isin(families))
-    return df.where(F.col("user_id").isNotNull()).select("user_id", "tag_family", "tag_value")
+    cols = ["user_id", "item_id", "tag_family", "tag_value"] if with_item else ["user_id", "tag_family", "tag_value"]
+    return df.where(F.col("user_id").isNotNull()).select(*cols)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
