@@ -5,50 +5,127 @@ an extra, missing or retyped column fails at the scan instead of deep inside a
 job.
 """
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+
+def _struct(*fields) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
 
-SHOP_ORDERS = StructType.fromDDL(
-    "order_sk BIGINT, order_id STRING, user_id STRING, final_total_amount DOUBLE, "
-    "finish_time STRING, finish_time_hour INT"
+SHOP_ORDERS = _struct(
+    ("order_sk", LongType()),
+    ("order_id", StringType()),
+    ("user_id", StringType()),
+    ("final_total_amount", DoubleType()),
+    ("finish_time", StringType()),
+    ("finish_time_hour", IntegerType()),
 )
-ORDER_LINES = StructType.fromDDL(
-    "user_id STRING, order_id STRING, category_id STRING, price DOUBLE, "
-    "finish_time STRING, finish_time_hour INT"
+ORDER_LINES = _struct(
+    ("user_id", StringType()),
+    ("order_id", StringType()),
+    ("category_id", StringType()),
+    ("price", DoubleType()),
+    ("finish_time", StringType()),
+    ("finish_time_hour", IntegerType()),
 )
-SHOP_USERS = StructType.fromDDL(
-    "user_sk BIGINT, user_id STRING, user_lv_cd INT, gender INT, age INT, "
-    "occupation STRING, seniority INT, income DOUBLE"
+SHOP_USERS = _struct(
+    ("user_sk", LongType()),
+    ("user_id", StringType()),
+    ("user_lv_cd", IntegerType()),
+    ("gender", IntegerType()),
+    ("age", IntegerType()),
+    ("occupation", StringType()),
+    ("seniority", IntegerType()),
+    ("income", DoubleType()),
 )
-USER_ACTIONS = StructType.fromDDL(
-    "user_id STRING, item_id STRING, time STRING, action_type INT, cate INT, brand INT, "
-    "arrived_at TIMESTAMP"
+USER_ACTIONS = _struct(
+    ("user_id", StringType()),
+    ("item_id", StringType()),
+    ("time", StringType()),
+    ("action_type", IntegerType()),
+    ("cate", IntegerType()),
+    ("brand", IntegerType()),
+    ("arrived_at", TimestampType()),
 )
-GOODS_REVIEWS = StructType.fromDDL("user_id STRING, item_id STRING, content STRING, label DOUBLE")
-USER_TAG_FEED = StructType.fromDDL(
-    "user_id STRING, tag_family STRING, tag_value STRING, updated_at TIMESTAMP, source STRING"
+GOODS_REVIEWS = _struct(
+    ("user_id", StringType()),
+    ("item_id", StringType()),
+    ("content", StringType()),
+    ("label", DoubleType()),
 )
-ACTION_TAG_COUNTS = StructType.fromDDL("user_id STRING, item_id STRING, tags MAP<STRING, STRING>")
-GOODS = StructType.fromDDL(
-    "item_sk BIGINT, item_id STRING, a1 INT, a2 INT, a3 INT, cate INT, brand INT"
+USER_TAG_FEED = _struct(
+    ("user_id", StringType()),
+    ("tag_family", StringType()),
+    ("tag_value", StringType()),
+    ("updated_at", TimestampType()),
+    ("source", StringType()),
 )
-TAG_DICT = StructType.fromDDL(
-    "tag_rule INT, tag_id INT, tag_level INT, tag_name STRING, tag_level_second INT, "
-    "tag_id_string STRING, tag_name_cn STRING"
+ACTION_TAG_COUNTS = _struct(
+    ("user_id", StringType()),
+    ("item_id", StringType()),
+    ("tags", MapType(StringType(), StringType())),
 )
-ACTION_DIM = StructType.fromDDL(
-    "action_id INT, action_name STRING, action_weight DOUBLE, action_tag_id INT"
+GOODS = _struct(
+    ("item_sk", LongType()),
+    ("item_id", StringType()),
+    ("a1", IntegerType()),
+    ("a2", IntegerType()),
+    ("a3", IntegerType()),
+    ("cate", IntegerType()),
+    ("brand", IntegerType()),
 )
-CROWDS = StructType.fromDDL(
-    "crowd_id INT, crowd_name STRING, crowd_type_cn STRING, crowd_count BIGINT, expire INT, "
-    "crowd_group STRING, crowd_group_second STRING, ch_id INT, tags STRING"
+TAG_DICT = _struct(
+    ("tag_rule", IntegerType()),
+    ("tag_id", IntegerType()),
+    ("tag_level", IntegerType()),
+    ("tag_name", StringType()),
+    ("tag_level_second", IntegerType()),
+    ("tag_id_string", StringType()),
+    ("tag_name_cn", StringType()),
 )
-TAG_CHANGES = StructType.fromDDL(
-    "change_id BIGINT, op STRING, tag_id INT, tag_name STRING, tag_name_cn STRING, "
-    "tag_rule INT, tag_level_second INT, changed_at TIMESTAMP"
+ACTION_DIM = _struct(
+    ("action_id", IntegerType()),
+    ("action_name", StringType()),
+    ("action_weight", DoubleType()),
+    ("action_tag_id", IntegerType()),
+)
+CROWDS = _struct(
+    ("crowd_id", IntegerType()),
+    ("crowd_name", StringType()),
+    ("crowd_type_cn", StringType()),
+    ("crowd_count", LongType()),
+    ("expire", IntegerType()),
+    ("crowd_group", StringType()),
+    ("crowd_group_second", StringType()),
+    ("ch_id", IntegerType()),
+    ("tags", StringType()),
+)
+TAG_CHANGES = _struct(
+    ("change_id", LongType()),
+    ("op", StringType()),
+    ("tag_id", IntegerType()),
+    ("tag_name", StringType()),
+    ("tag_name_cn", StringType()),
+    ("tag_rule", IntegerType()),
+    ("tag_level_second", IntegerType()),
+    ("changed_at", TimestampType()),
 )
 
 # Tag rows, the canonical output of every tagging job.
-TAG_ROWS = StructType.fromDDL("user_id STRING, tag_family STRING, tag_value STRING")
+TAG_ROWS = _struct(
+    ("user_id", StringType()),
+    ("tag_family", StringType()),
+    ("tag_value", StringType()),
+)
 
 TABLES = {
     "shop_orders": SHOP_ORDERS,
