@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.sources.tables import read_table
@@ -21,3 +23,11 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+SQL_DIR = Path(__file__).resolve().parent / "sql"
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL over the raw tables (as views under their names) stating what a job returns."""
+    return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
