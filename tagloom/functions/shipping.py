@@ -15,6 +15,6 @@ import sys
 def ship_by_value(module_name: str) -> None:
     try:
         from pyspark import cloudpickle
-    except ImportError:  # pragma: no cover - pyspark always bundles it
+    except ImportError:
         return
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

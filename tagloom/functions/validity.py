@@ -29,18 +29,12 @@ def strict_date(c: str | Column) -> Column:
 def strict_timestamp(c: str | Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text read as UTC → TIMESTAMP, NULL unless exact and real.
 
-    The instant does not depend on the session time zone: the fields are
-    validated by the strict parser and assembled in UTC.
+    The zone is fixed inside the parsed text, so the instant does not depend
+    on the session time zone; one strict parse validates the calendar fields.
     """
     c = _col(c)
-    ok = (
-        c.rlike(TIME_PATTERN)
-        & (F.substring(c, 1, 4) != "0000")
-        & F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
-    )
-    parts = [F.substring(c, start, length).cast("int") for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))]
-    seconds = F.substring(c, 18, 2).cast("decimal(8,6)")
-    return F.when(ok, F.make_timestamp(*parts, seconds, F.lit("UTC")))
+    ok = c.rlike(TIME_PATTERN) & (F.substring(c, 1, 4) != "0000")
+    return F.when(ok, F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")))
 
 
 def date_of_text(c: str | Column) -> Column:

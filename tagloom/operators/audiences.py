@@ -204,7 +204,7 @@ def overlap_matrix(members: DataFrame) -> DataFrame:
         .groupBy("crowd_a", "crowd_b")
         .agg(F.sum("n").alias("both_size"))
     )
-    small = checked_broadcast(sizes, 20_000)
+    small = checked_broadcast(sizes)
     a = small.select(F.col("crowd_id").alias("crowd_a"), F.col("size").alias("size_a"))
     b = small.select(F.col("crowd_id").alias("crowd_b"), F.col("size").alias("size_b"))
     pairs = a.join(b, F.col("crowd_a") < F.col("crowd_b"))

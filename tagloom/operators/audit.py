@@ -74,7 +74,7 @@ def action_input_audit(actions: DataFrame, users: DataFrame, goods: DataFrame, a
     goods_cate = checked_broadcast(
         goods.select(F.col("item_id").alias("_g_item"), F.col("cate").alias("_g_cate")).dropDuplicates(["_g_item"])
     )
-    ids = checked_broadcast(known_keys(action_dim, "action_id", "_known_action"), 10_000)
+    ids = checked_broadcast(known_keys(action_dim, "action_id", "_known_action"))
     joined = (
         grouped.join(known_keys(users, "user_id", "_known_user"), F.col("user_id") == F.col("__known_user_key"), "left")
         .join(goods_cate, F.col("item_id") == F.col("_g_item"), "left")

@@ -15,15 +15,37 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.bands import first_match
 
-# Largest dimension we ship to every executor. Dimensions are checked against
-# this bound before a broadcast; beyond it the planner's shuffle join is used.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest estimated size (bytes) of a side we hint for broadcast when the
+# session sets no automatic-broadcast threshold.
+BROADCAST_BYTES = 10 * 1024 * 1024
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def _broadcast_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    try:
+        limit = int(str(value).rstrip("bB"))
+    except (TypeError, ValueError):
+        limit = BROADCAST_BYTES
+    return limit if limit > 0 else 0
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and plan statistics), no job run."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def checked_broadcast(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Hint ``df`` for broadcast only when its estimated size is within the broadcast limit.
+
+    The estimate is the one Spark's own broadcast decision uses; it needs no
+    job. A side over the limit is left to the planner: a shuffle join, or a
+    broadcast chosen by adaptive execution once the real size is known.
+    """
+    limit = _broadcast_limit(df) if max_bytes is None else max_bytes
+    if limit and estimated_bytes(df) <= limit:
+        return F.broadcast(df)
+    return df
 
 
 def bounded_values(df: DataFrame, column: str, max_rows: int = 10_000) -> list:

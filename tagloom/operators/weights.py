@@ -116,7 +116,7 @@ def action_idf(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
 
 def with_tf_idf(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
     """Adds ``tf``, ``idf`` and ``action_weight`` to (user, item, action, n) rows with n > 0."""
-    idf = checked_broadcast(action_idf(counts, action_dim), 10_000)
+    idf = checked_broadcast(action_idf(counts, action_dim))
     pair_total = F.sum("n").over(Window.partitionBy(*PAIR))
     return (
         counts.where(F.col("n") > 0)
@@ -154,7 +154,7 @@ def action_tfidf_matrix(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
     partitioning, so the dense grid costs no extra shuffle.
     """
     ids = bounded_values(action_dim, "action_id")
-    idf = checked_broadcast(action_idf(counts, action_dim).select("action_id", "idf"), 10_000)
+    idf = checked_broadcast(action_idf(counts, action_dim).select("action_id", "idf"))
     pairs = counts.groupBy(*PAIR).agg(F.sum("n").alias("total")).where(F.col("total") > 0)
     grid = pairs.select(*PAIR, "total", F.explode(F.array(*[F.lit(i) for i in ids])).alias("action_id"))
     dense = grid.join(counts.select(*PAIR, "action_id", "n"), [*PAIR, "action_id"], "left").join(idf, "action_id", "left")
