@@ -28,7 +28,7 @@ def valid_actions(actions: DataFrame, action_dim: DataFrame) -> DataFrame:
 
     Adds ``event_time`` (the time read as UTC) and ``action_id``.
     """
-    ids = checked_broadcast(action_dim.select(F.col("action_id").alias("_aid")).distinct())
+    ids = checked_broadcast(action_dim.select(F.col("action_id").alias("_aid")))
     return (
         actions.where(F.col("user_id").isNotNull())
         .withColumn("event_time", strict_timestamp("time"))
@@ -39,16 +39,20 @@ def valid_actions(actions: DataFrame, action_dim: DataFrame) -> DataFrame:
     )
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def action_count_rollup(valid: DataFrame) -> DataFrame:
     """``n`` and the last action date per (user, item, action).
 
-    Exact ``yyyy-MM-dd HH:mm:ss`` texts sort chronologically, so the latest
-    time is the maximum text; the partial aggregation collapses a hot item's
-    rows before the shuffle.
+    The latest event is kept as epoch microseconds, so the aggregation stays
+    hash-based and map-side partial (a hot item's rows collapse before the
+    shuffle); its UTC calendar date is derived at the end.
     """
+    latest = F.max(F.unix_micros("event_time"))
     return valid.groupBy("user_id", "item_id", "action_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.to_date(F.substring(F.max("time"), 1, 10)).alias("last_action_date"),
+        F.date_from_unix_date(F.floor(latest / F.lit(MICROS_PER_DAY)).cast("int")).alias("last_action_date"),
     )
 
 
@@ -79,10 +83,9 @@ def usable_counts(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
     """``(user_id, item_id, action_id, n)`` from count maps: repeats once, pairs' rows added.
 
     Maps cannot be compared, so a row's identity for de-duplication is its
-    sorted entry list. Only actions of the dimension count. The result is
-    hash-partitioned by (user, item), which the tf window reuses.
+    sorted entry list. Only actions of the dimension count.
     """
-    ids = checked_broadcast(action_dim.select(F.col("action_id")).distinct())
+    ids = checked_broadcast(action_dim.select(F.col("action_id")))
     rows = (
         counts.where(_usable(counts))
         .select(*PAIR, F.array_sort(F.map_entries("tags")).alias("entries"))
@@ -95,7 +98,7 @@ def usable_counts(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
         )
         .join(ids, "action_id", "left_semi")
     )
-    return rows.repartition(*PAIR).groupBy(*PAIR, "action_id").agg(F.sum("n").alias("n"))
+    return rows.groupBy(*PAIR, "action_id").agg(F.sum("n").alias("n"))
 
 
 def action_idf(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
@@ -114,8 +117,17 @@ def action_idf(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
     )
 
 
+def materialized(counts: DataFrame) -> DataFrame:
+    """Counts feed both the per-action totals and the per-pair terms; computing them once
+    (checkpointed to the shared folder) keeps the log from being de-duplicated twice."""
+    from tagloom.sources.store import checkpointed
+
+    return checkpointed(counts)
+
+
 def with_tf_idf(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
     """Adds ``tf``, ``idf`` and ``action_weight`` to (user, item, action, n) rows with n > 0."""
+    counts = materialized(counts)
     idf = checked_broadcast(action_idf(counts, action_dim))
     pair_total = F.sum("n").over(Window.partitionBy(*PAIR))
     return (
@@ -141,7 +153,7 @@ def decay_factor(date_col: str, as_of: str | dt.date, rate: float = DECAY_RATE)
 
 def decayed_weights(rollup: DataFrame, action_dim: DataFrame, as_of, rate: float = DECAY_RATE) -> DataFrame:
     """``tf × idf × n × action_weight × exp(-rate × days since the last action)``."""
-    scored = with_tf_idf(rollup.repartition(*PAIR), action_dim)
+    scored = with_tf_idf(rollup, action_dim)
     weight = F.col("tf") * F.col("idf") * F.col("n") * F.col("action_weight") * decay_factor("last_action_date", as_of, rate)
     return scored.select(*PAIR, "action_id", weight.alias("weight"))
 
@@ -154,6 +166,7 @@ def action_tfidf_matrix(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
     partitioning, so the dense grid costs no extra shuffle.
     """
     ids = bounded_values(action_dim, "action_id")
+    counts = materialized(counts)
     idf = checked_broadcast(action_idf(counts, action_dim).select("action_id", "idf"))
     pairs = counts.groupBy(*PAIR).agg(F.sum("n").alias("total")).where(F.col("total") > 0)
     grid = pairs.select(*PAIR, "total", F.explode(F.array(*[F.lit(i) for i in ids])).alias("action_id"))
