@@ -36,10 +36,10 @@ def parse_orders(orders: DataFrame) -> DataFrame:
 def valid_orders(orders: DataFrame) -> DataFrame:
     """Distinct orders with a real ``yyyy-MM-dd`` finish date, as ``order_date``.
 
-    Rows equal in ``order_sk`` are copies of one order, so de-duplicating on
-    that key alone removes repeats with a shuffle of one column.
+    Repeats are whole-row copies; de-duplicating on every column keeps the
+    aggregation hash-based with a map-side partial step.
     """
-    return parse_orders(orders).where(F.col("order_date").isNotNull()).dropDuplicates(["order_sk"])
+    return parse_orders(orders).where(F.col("order_date").isNotNull()).dropDuplicates()
 
 
 def rejected_orders(orders: DataFrame) -> DataFrame:
@@ -109,6 +109,20 @@ def daypart_counts(valid: DataFrame, hour_col: str = "finish_time_hour", parts=D
     )
 
 
+def loyalty_rule(churn_days: int = 20) -> F.Column:
+    """Churned when all orders fall on one date or the last is ``churn_days`` or more before as_of; else repeat."""
+    churned = (F.col("first_order_date") == F.col("last_order_date")) | (F.col("last_order_diff") >= churn_days)
+    return F.when(churned, F.lit(CHURNED_RULE)).otherwise(F.lit(REPEAT_RULE))
+
+
+def daypart_rule_columns(min_count: int = 2, parts=DAYPARTS) -> list[F.Column]:
+    """One rule code per day part: its own code with ``min_count`` or more orders, undetermined with fewer, NULL with none."""
+    return [
+        F.when(F.col(name) >= min_count, F.lit(code)).when(F.col(name) > 0, F.lit(UNDETERMINED_RULE))
+        for name, code, _, _ in parts
+    ]
+
+
 def daypart_rules(counts: DataFrame, min_count: int = 2, parts=DAYPARTS) -> DataFrame:
     """One ``(user_id, tag_rule)`` per day part with orders.
 
@@ -136,13 +150,5 @@ def daypart_tags(counts: DataFrame, tag_dict: DataFrame, family: str = "order_da
 
 
 def loyalty_tags(portrait: DataFrame, tag_dict: DataFrame, churn_days: int = 20) -> DataFrame:
-    """Churned when all orders fall on one date or the last is ``churn_days`` or more before as_of; else repeat."""
-    coded = apply_rules(
-        portrait,
-        [
-            (F.col("first_order_date") == F.col("last_order_date"), CHURNED_RULE),
-            (F.col("last_order_diff") >= churn_days, CHURNED_RULE),
-            (F.lit(True), REPEAT_RULE),
-        ],
-    )
-    return tag_by_rule(coded, tag_dict, "loyalty")
+    """Loyalty tags from per-buyer first/last order dates (see :func:`loyalty_rule`)."""
+    return tag_by_rule(portrait.withColumn("tag_rule", loyalty_rule(churn_days)), tag_dict, "loyalty")

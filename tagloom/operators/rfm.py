@@ -80,13 +80,15 @@ def rfm_ranking(scored: DataFrame, n: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "user_id", "total")
 
 
-def rfm_tier_rules(scored: DataFrame, cuts: tuple[float, float] = (9, 5)) -> DataFrame:
+def rfm_tier_rule(cuts: tuple[float, float] = (9, 5)) -> Column:
+    """Tier code from ``total``: ≥ cuts[0] key value, ≥ cuts[1] key retain, else general value; NULL stays NULL."""
     top, mid = cuts
     t = F.col("total")
-    return apply_rules(
-        scored,
-        [(t >= top, KEY_VALUE), (t >= mid, KEY_RETAIN), (t.isNotNull(), GENERAL_VALUE)],
-    )
+    return first_match([(t >= top, KEY_VALUE), (t >= mid, KEY_RETAIN), (t.isNotNull(), GENERAL_VALUE)])
+
+
+def rfm_tier_rules(scored: DataFrame, cuts: tuple[float, float] = (9, 5)) -> DataFrame:
+    return scored.withColumn("tag_rule", rfm_tier_rule(cuts))
 
 
 def rfm_tags(scored: DataFrame, tag_dict: DataFrame, cuts: tuple[float, float] = (9, 5), keep=()) -> DataFrame:

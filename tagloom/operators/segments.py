@@ -64,10 +64,16 @@ def elbow_curve(points: DataFrame, k_min: int = 2, k_max: int = 11, max_iter: in
     return points.sparkSession.createDataFrame(rows, "k int, sse double")
 
 
-def spending_rules(values: DataFrame, col: str = "m", cuts: tuple[float, float] = (400, 100)) -> DataFrame:
+def spending_rule(v, cuts: tuple[float, float] = (400, 100)):
+    """Spending code from a money column: ≥ cuts[0] high, ≥ cuts[1] normal, else low; NULL stays NULL."""
+    from tagloom.functions.bands import first_match
+
     high, normal = cuts
-    v = F.col(col)
-    return apply_rules(values, [(v >= high, HIGH), (v >= normal, NORMAL), (v.isNotNull(), LOW)])
+    return first_match([(v >= high, HIGH), (v >= normal, NORMAL), (v.isNotNull(), LOW)])
+
+
+def spending_rules(values: DataFrame, col: str = "m", cuts: tuple[float, float] = (400, 100)) -> DataFrame:
+    return values.withColumn("tag_rule", spending_rule(F.col(col), cuts))
 
 
 def spending_tags(values: DataFrame, tag_dict: DataFrame, col: str = "m", cuts=(400, 100)) -> DataFrame:

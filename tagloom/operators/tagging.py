@@ -66,12 +66,26 @@ def apply_rules(df: DataFrame, rules: Sequence[tuple[Column, int]], out: str = "
 
 
 def family_rows(tag_dict: DataFrame, family: str) -> DataFrame:
-    """``(tag_rule, tag_name)`` of one dictionary family."""
-    return (
-        tag_dict.where(F.col("tag_name_cn") == family)
-        .select("tag_rule", "tag_name")
-        .dropDuplicates(["tag_rule"])
+    """``(tag_rule, tag_name)`` of one dictionary family (rule codes are unique within a family)."""
+    return tag_dict.where(F.col("tag_name_cn") == family).select("tag_rule", "tag_name")
+
+
+def name_coded_tags(coded: DataFrame, tag_dict: DataFrame) -> DataFrame:
+    """Tag rows from ``(user_id, tag_family, tag_rule, literal)`` rows of several families at once.
+
+    Rows with a rule code are named through the dictionary (unknown codes
+    drop out); rows with a literal value keep it. One broadcast join serves
+    every family.
+    """
+    names = checked_broadcast(
+        tag_dict.select(F.col("tag_name_cn").alias("tag_family"), F.col("tag_rule").alias("_rule"), "tag_name")
     )
+    joined = coded.join(
+        names, (coded["tag_family"] == names["tag_family"]) & (coded["tag_rule"] == names["_rule"]), "left"
+    )
+    return joined.select(
+        coded["user_id"], coded["tag_family"], F.coalesce(names["tag_name"], coded["literal"]).alias("tag_value")
+    ).where(F.col("tag_value").isNotNull())
 
 
 def tag_by_rule(

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import catalogue as C
 from tagloom.operators.profiles import paginate
-from tagloom.operators.tagging import union_tags
 from tagloom.plans.common import AS_OF, Tables
-from tagloom.plans.customer_value import order_behavior_tag_rows, recency_tags, rfm_tag_rows
-from tagloom.plans.segments import spending_tag_rows
+from tagloom.plans.customer_value import order_tag_rows
 from tagloom.session import new_run_dir
 from tagloom.sources import store
 
@@ -38,12 +36,7 @@ def tag_catalog_page(
 
 
 def computed_tag_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return union_tags(
-        order_behavior_tag_rows(spark, data_dir, as_of),
-        rfm_tag_rows(spark, data_dir, as_of),
-        spending_tag_rows(spark, data_dir, as_of),
-        recency_tags(spark, data_dir, as_of),
-    )
+    return order_tag_rows(spark, data_dir, as_of)
 
 
 def tag_rows_described(spark: SparkSession, data_dir: str, tag_ids=None, level_second: int = 1) -> DataFrame:

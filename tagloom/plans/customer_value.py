@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import orders as O
 from tagloom.operators import rfm as R
+from tagloom.operators.tagging import name_coded_tags
 from tagloom.plans.common import AS_OF, Tables
 from tagloom.session import new_run_dir
 from tagloom.sources import store
@@ -32,13 +33,51 @@ def daypart_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.daypart_counts_of(O.user_order_summary(_valid(spark, data_dir), AS_OF))
 
 
+ORDER_FAMILIES = ("loyalty", "order_daypart", "rfm", "spending", "recency")
+
+
+def entry(family: str, rule=None, literal=None):
+    """One coded tag of a summary row: a family with a rule code or a literal value."""
+    return F.struct(
+        F.lit(family).alias("tag_family"),
+        (F.lit(None) if rule is None else rule).cast("int").alias("tag_rule"),
+        (F.lit(None) if literal is None else literal).cast("string").alias("literal"),
+    )
+
+
+def order_tag_rows(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, families=ORDER_FAMILIES, rfm_cuts=(9, 5)
+) -> DataFrame:
+    """Every order-based family of every buyer from one per-buyer summary, in one pass.
+
+    Each summary row yields its rule codes (loyalty, up to four day parts,
+    RFM tier, spending level) and its literal recency band; one dictionary
+    join names all coded families. Not stored.
+    """
+    from tagloom.functions.bands import lower_bound_bands
+    from tagloom.operators.segments import spending_rule
+
+    t = Tables(spark, data_dir)
+    summary = R.rfm_scores(O.user_order_summary(O.valid_orders(t.shop_orders), as_of))
+    entries = []
+    if "loyalty" in families:
+        entries.append(entry("loyalty", O.loyalty_rule()))
+    if "order_daypart" in families:
+        entries += [entry("order_daypart", F.when(F.col("orders_with_hour") > 0, c)) for c in O.daypart_rule_columns()]
+    if "rfm" in families:
+        entries.append(entry("rfm", R.rfm_tier_rule(rfm_cuts)))
+    if "spending" in families:
+        entries.append(entry("spending", spending_rule(F.col("m"))))
+    if "recency" in families:
+        entries.append(entry("recency", None, lower_bound_bands(F.col("r"), R.RECENCY_BANDS)))
+    coded = summary.select("user_id", F.explode(F.array(*entries)).alias("e")).select("user_id", "e.*")
+    coded = coded.where(F.col("tag_rule").isNotNull() | F.col("literal").isNotNull())
+    return name_coded_tags(coded, t.tag_dict).distinct()
+
+
 def order_behavior_tag_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Loyalty and order day-part tag rows of every buyer (not stored)."""
-    t = Tables(spark, data_dir)
-    summary = O.user_order_summary(O.valid_orders(t.shop_orders), as_of)
-    loyalty = O.loyalty_tags(summary, t.tag_dict)
-    dayparts = O.daypart_tags(O.daypart_counts_of(summary), t.tag_dict)
-    return loyalty.unionByName(dayparts).distinct()
+    return order_tag_rows(spark, data_dir, as_of, families=("loyalty", "order_daypart"))
 
 
 def order_behavior_tagging(

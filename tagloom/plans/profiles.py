@@ -9,8 +9,7 @@ from tagloom.operators import profiles as P
 from tagloom.operators.feed import current_tags, normalise_feed
 from tagloom.operators.tagging import union_tags
 from tagloom.plans.common import AS_OF, Tables
-from tagloom.plans.customer_value import order_behavior_tag_rows, rfm_tag_rows
-from tagloom.plans.segments import spending_tag_rows
+from tagloom.plans.customer_value import order_tag_rows
 from tagloom.session import new_run_dir
 from tagloom.sources import store
 
@@ -21,12 +20,8 @@ DOC_SCHEMA = "user_id string, user_tags string"
 def profile_tag_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Tag rows of the order, RFM and spending jobs plus the current feed."""
     feed = current_tags(normalise_feed(Tables(spark, data_dir).user_tag_feed))
-    return union_tags(
-        order_behavior_tag_rows(spark, data_dir, as_of),
-        rfm_tag_rows(spark, data_dir, as_of),
-        spending_tag_rows(spark, data_dir, as_of),
-        feed,
-    )
+    jobs = order_tag_rows(spark, data_dir, as_of, families=("loyalty", "order_daypart", "rfm", "spending"))
+    return union_tags(jobs, feed)
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
