@@ -125,16 +125,17 @@ def write_tag_families(tag_rows: DataFrame, path: str, families: list[str]) -> N
 
     The table is partitioned by ``tag_family``; one dynamic-overwrite write
     replaces the owned families' partitions and leaves every other family as
-    it was. Rows of families the job does not own are refused. Item-level
+    it was. A row of a family the job does not own fails the write job
+    (checked inside the same pass, not by a separate scan). Item-level
     tags (such as review sentiment) carry an ``item_id``; user-level tags
     leave it NULL.
     """
     spark = tag_rows.sparkSession
     item = F.col("item_id") if "item_id" in tag_rows.columns else F.lit(None).cast("string")
-    rows = tag_rows.select("user_id", item.alias("item_id"), "tag_value", "tag_family")
-    foreign = rows.where(~F.col("tag_family").isin(families)).limit(1).count()
-    if foreign:
-        raise ValueError(f"tag rows hold families outside {families}")
+    owned = F.when(F.col("tag_family").isin(families), F.col("tag_family")).otherwise(
+        F.raise_error(F.concat(F.lit("tag row outside the owned families: "), F.coalesce(F.col("tag_family"), F.lit("NULL"))))
+    )
+    rows = tag_rows.select("user_id", item.alias("item_id"), "tag_value", owned.cast("string").alias("tag_family"))
     markers = spark.createDataFrame([(None, None, None, f) for f in families], TAG_TABLE_SCHEMA)
     (
         rows.unionByName(markers)
