@@ -34,8 +34,14 @@ def validity(action_ids: list[int]) -> F.Column:
 
 
 def apply_ingest_batch(batch: DataFrame, batch_id: int, fact_path: str, quarantine_path: str, action_ids: list[int]) -> None:
+    """Quarantine the batch's invalid rows and append its new valid rows to the fact table.
+
+    The batch is read twice (once per output) from its fixed file offsets,
+    which is cheaper than caching every column. Existing facts are looked up
+    only in the event-date partitions the batch touches: the semi join on the
+    batch's dates lets dynamic partition pruning skip every other day.
+    """
     spark = batch.sparkSession
-    batch = store.checkpointed(batch)
     ok = validity(action_ids)
     batch.where(~ok).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
     valid = (
@@ -46,12 +52,11 @@ def apply_ingest_batch(batch: DataFrame, batch_id: int, fact_path: str, quaranti
         )
         .dropDuplicates(ROW_KEY)
     )
-    dates = [r[0] for r in valid.select("event_date").distinct().collect()]
-    if not dates:
-        return
     new = valid
     if store.path_exists(spark, fact_path):
-        existing = spark.read.schema(FACT_SCHEMA).parquet(fact_path).where(F.col("event_date").isin(dates))
+        existing = spark.read.schema(FACT_SCHEMA).parquet(fact_path).join(
+            valid.select("event_date").distinct(), "event_date", "left_semi"
+        )
         cond = [valid[c].eqNullSafe(existing[c]) for c in ROW_KEY]
         new = valid.join(existing, cond, "left_anti")
     new.select(*FACT_COLUMNS).repartition("event_date").write.mode("append").partitionBy("event_date").parquet(fact_path)

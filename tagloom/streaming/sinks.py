@@ -10,19 +10,24 @@ the same merged rows, so the upsert is idempotent.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tagloom.sources import store
 
 
 def upsert_partitioned(updates: DataFrame, path: str, keys: list[str], partition_col: str, schema: str) -> None:
     spark = updates.sparkSession
-    updates = store.checkpointed(updates)
-    parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not parts:
-        return
+    updates = updates.persist()
+    try:
+        _upsert(spark, updates, path, keys, partition_col, schema)
+    finally:
+        updates.unpersist()
+
+
+def _upsert(spark, updates: DataFrame, path: str, keys: list[str], partition_col: str, schema: str) -> None:
     if store.path_exists(spark, path):
-        old = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(parts))
+        # only the partitions the updates touch: the semi join lets dynamic partition pruning skip the rest
+        touched = updates.select(partition_col).distinct()
+        old = spark.read.schema(schema).parquet(path).join(touched, partition_col, "left_semi")
         merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*old.columns))
     else:
         merged = updates
