@@ -37,9 +37,16 @@ def segmentation_pipeline(k: int = K, max_iter: int = MAX_ITER, seed: int = SEED
 
 
 def cluster_users(points: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED):
-    """Fit the segmentation; returns (model, ``user_id, r, f, m, cluster``)."""
-    points = points.persist()
-    model = segmentation_pipeline(k, max_iter, seed).fit(points)
+    """Fit the segmentation; returns (model, ``user_id, r, f, m, cluster``).
+
+    The points are cached for the iterative fit only; the assignment is
+    lazy and recomputes them when used.
+    """
+    cached = points.persist()
+    try:
+        model = segmentation_pipeline(k, max_iter, seed).fit(cached)
+    finally:
+        cached.unpersist()
     out = model.transform(points).select("user_id", "r", "f", "m", F.col("cluster").cast("int"))
     return model, out
 

@@ -20,15 +20,15 @@ def _rfm(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
 def rfm_kmeans_segments(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Four segments of buyers by scaled r, f, m; writes the per-segment averages as a report."""
     run = new_run_dir(spark, "rfm_segments")
-    _, clustered = S.cluster_users(S.rfm_points(_rfm(spark, data_dir, as_of)))
-    clustered = store.checkpointed(clustered)
+    points = store.checkpointed(S.rfm_points(_rfm(spark, data_dir, as_of)))
+    _, clustered = S.cluster_users(points)
     S.cluster_averages(clustered, by="cluster").write.mode("overwrite").parquet(f"{run}/segment_averages")
     return clustered.select("user_id", "cluster")
 
 
 def rfm_elbow_curve(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Within-group sum of squared errors for k = 2..11, to choose the number of segments."""
-    return S.elbow_curve(S.rfm_points(_rfm(spark, data_dir, as_of)))
+    return S.elbow_curve(store.checkpointed(S.rfm_points(_rfm(spark, data_dir, as_of))))
 
 
 def spending_tag_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -45,7 +45,8 @@ def spending_tagging(spark: SparkSession, data_dir: str, as_of: str = AS_OF, tag
     run = new_run_dir(spark, "spending")
     tag_table = tag_table or f"{run}/tags"
     t = Tables(spark, data_dir)
-    _, clustered = S.cluster_users(S.rfm_points(_rfm(spark, data_dir, as_of)))
+    points = store.checkpointed(S.rfm_points(_rfm(spark, data_dir, as_of)))
+    _, clustered = S.cluster_users(points)
     clustered = store.checkpointed(clustered)
     clustered.select("user_id", "cluster").write.mode("overwrite").parquet(f"{run}/segments")
     averages = S.cluster_averages(clustered, by="user")
