@@ -74,6 +74,12 @@ def _usable(counts: DataFrame) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def cast_count_map(df: DataFrame, col: str = "tags") -> DataFrame:
+    """``map<string,string>`` of action id → count to ``map<int,int>``; a non-number fails the job."""
+    typed = F.transform_values(F.transform_keys(F.col(col), lambda k, v: k.cast("int")), lambda k, v: v.cast("int"))
+    return df.withColumn(col, typed)
+
+
 def rejected_counts(counts: DataFrame) -> DataFrame:
     """Count-map rows with a NULL map or any key or count that is not a plain integer."""
     return counts.where(~_usable(counts))
