@@ -206,3 +206,27 @@ def test_plans_stay_in_the_jvm_and_push_down(spark, data_root):
     scan = PR.P.scan_key_range(stored, "6203000000050", "6203000000100")
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(user_id), GreaterThanOrEqual(user_id,6203000000050)" in plan
+
+
+def test_catalogue_pages_follow_tag_id_order(spark, data_root):
+    from tagloom.plans import catalogue as CP
+
+    base = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, base)
+    full = _brute_force_catalogue(t.tag_dict.collect(), t.tag_changes.collect())
+    active = [r for r in full if r[7] != -1]
+    for page, size, retired in [(0, 5, False), (2, 5, False), (0, 7, True), (99, 5, False)]:
+        rows = active if not retired else full
+        want = [(page * size + i + 1, r[0], r[2], r[3], r[7]) for i, r in enumerate(rows[page * size:(page + 1) * size])]
+        got = [tuple(r) for r in CP.tag_catalog_page(spark, base, page, size, retired).orderBy("position").collect()]
+        assert got == want
+
+
+def test_tag_hierarchy_attaches_both_levels(spark, data_root):
+    from tagloom.plans import catalogue as CP
+
+    base = os.path.join(data_root, "sf0.001")
+    rows = CP.tag_hierarchy(spark, base).collect()
+    assert rows and all(r.group_type_id == r.tag_level_second and r.family_name == r.tag_family for r in rows)
+    assert all(r.family_type_id == int(r.tag_id_string.split("_")[2]) for r in rows)
+    assert {r.group_name for r in rows} <= {"customer_value", "user_attribute", "behaviour_preference"}
