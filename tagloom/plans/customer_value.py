@@ -72,7 +72,7 @@ def order_tag_rows(
         entries.append(entry("recency", None, lower_bound_bands(F.col("r"), R.RECENCY_BANDS)))
     coded = summary.select("user_id", F.explode(F.array(*entries)).alias("e")).select("user_id", "e.*")
     coded = coded.where(F.col("tag_rule").isNotNull() | F.col("literal").isNotNull())
-    return name_coded_tags(coded, t.tag_dict).distinct()
+    return name_coded_tags(coded, t.tag_dict).dropDuplicates()
 
 
 def order_behavior_tag_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import profiles as P
 from tagloom.operators.feed import current_tags, normalise_feed
-from tagloom.operators.tagging import union_tags
 from tagloom.plans.common import AS_OF, Tables
 from tagloom.plans.customer_value import order_tag_rows
 from tagloom.session import new_run_dir
@@ -18,10 +17,12 @@ DOC_SCHEMA = "user_id string, user_tags string"
 
 
 def profile_tag_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Tag rows of the order, RFM and spending jobs plus the current feed."""
+    """Tag rows of the order, RFM and spending jobs plus the current feed (repeats allowed:
+    profiles gather values as sets)."""
     feed = current_tags(normalise_feed(Tables(spark, data_dir).user_tag_feed))
     jobs = order_tag_rows(spark, data_dir, as_of, families=("loyalty", "order_daypart", "rfm", "spending"))
-    return union_tags(jobs, feed)
+    cols = ["user_id", "tag_family", "tag_value"]
+    return jobs.select(*cols).unionByName(feed.select(*cols))
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
