@@ -69,15 +69,18 @@ ACTION_COLUMNS = ["user_id", "item_id", "time", "action_type", "cate", "brand",
 def action_input_audit(actions: DataFrame, users: DataFrame, goods: DataFrame, action_dim: DataFrame,
                        late_after_seconds: int = 3600) -> DataFrame:
     """Raw behaviour rows by problem: repeats, bad fields, unknown users or items, category
-    mismatches and late arrivals (valid time more than an hour before arrival)."""
+    mismatches (the item is in goods, but no goods row of it has the row's category) and
+    late arrivals (valid time more than an hour before arrival)."""
     grouped = actions.groupBy(*ACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    goods_cate = checked_broadcast(
-        goods.select(F.col("item_id").alias("_g_item"), F.col("cate").alias("_g_cate")).dropDuplicates(["_g_item"])
+    goods_items = checked_broadcast(goods.select(F.col("item_id").alias("_g_item")).distinct())
+    goods_pairs = checked_broadcast(
+        goods.select(F.col("item_id").alias("_p_item"), F.col("cate").alias("_p_cate")).distinct().withColumn("_pair", F.lit(True))
     )
     ids = checked_broadcast(known_keys(action_dim, "action_id", "_known_action"))
     joined = (
         grouped.join(known_keys(users, "user_id", "_known_user"), F.col("user_id") == F.col("__known_user_key"), "left")
-        .join(goods_cate, F.col("item_id") == F.col("_g_item"), "left")
+        .join(goods_items, F.col("item_id") == F.col("_g_item"), "left")
+        .join(goods_pairs, (F.col("item_id") == F.col("_p_item")) & (F.col("cate") == F.col("_p_cate")), "left")
         .join(ids, F.col("action_type") == F.col("__known_action_key"), "left")
     )
     ts = strict_timestamp("time")
@@ -92,7 +95,7 @@ def action_input_audit(actions: DataFrame, users: DataFrame, goods: DataFrame, a
         _weighted(F.col("_known_action").isNull()).alias("bad_action"),
         _weighted(F.col("user_id").isNotNull() & F.col("_known_user").isNull()).alias("unknown_user"),
         _weighted(F.col("_g_item").isNull()).alias("unknown_item"),
-        _weighted(F.col("_g_item").isNotNull() & ~F.col("cate").eqNullSafe(F.col("_g_cate"))).alias("cate_mismatch"),
+        _weighted(F.col("_g_item").isNotNull() & F.col("_pair").isNull()).alias("cate_mismatch"),
         _weighted(late).alias("late_rows"),
     )
     return checks_to_rows(row, ACTION_CHECKS)
