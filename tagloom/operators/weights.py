@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,11 +125,10 @@ def action_idf(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
 
 
 def materialized(counts: DataFrame) -> DataFrame:
-    """Counts feed both the per-action totals and the per-pair terms; computing them once
-    (checkpointed to the shared folder) keeps the log from being de-duplicated twice."""
-    from tagloom.sources.store import checkpointed
-
-    return checkpointed(counts)
+    """Counts feed both the per-action totals and the per-pair terms; caching them (memory,
+    spilling to disk) keeps the log from being de-duplicated twice. A lost executor
+    recomputes its part of the cache from lineage."""
+    return counts.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def with_tf_idf(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
