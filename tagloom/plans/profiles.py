@@ -86,6 +86,16 @@ def profile_range_scan_export(
     return spark.read.schema("user_id string, tag_family string, tag_value string").parquet(f"{out_dir}/cells")
 
 
+def tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users hold each family:value across the order jobs and the current feed.
+
+    A health view of the tag store: empty or collapsing values show up before
+    audiences built on them do.
+    """
+    rows = profile_tag_rows(spark, data_dir).dropDuplicates(["user_id", "tag_family", "tag_value"])
+    return rows.groupBy("tag_family", "tag_value").agg(F.count(F.lit(1)).alias("users"))
+
+
 def search_doc_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported search documents back to distinct tag rows, as a search index sees them."""
     return P.index_tag_docs(documents(spark, data_dir))

@@ -31,11 +31,6 @@ def rfm_elbow_curve(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> D
     return S.elbow_curve(store.checkpointed(S.rfm_points(_rfm(spark, data_dir, as_of))))
 
 
-def spending_tag_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Spending tags from each buyer's own m (not stored, no clustering)."""
-    return S.spending_tags(_rfm(spark, data_dir, as_of), Tables(spark, data_dir).tag_dict)
-
-
 def spending_tagging(spark: SparkSession, data_dir: str, as_of: str = AS_OF, tag_table: str | None = None) -> DataFrame:
     """Segment buyers by RFM and store their spending level.
 
