@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.functions.bands import lower_bound_bands
 from tagloom.operators import orders as O
 from tagloom.operators import rfm as R
+from tagloom.operators.segments import spending_rule
 from tagloom.operators.tagging import name_coded_tags
 from tagloom.plans.common import AS_OF, Tables
 from tagloom.session import new_run_dir
@@ -36,7 +38,7 @@ def daypart_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDER_FAMILIES = ("loyalty", "order_daypart", "rfm", "spending", "recency")
 
 
-def entry(family: str, rule=None, literal=None):
+def coded_tag(family: str, rule=None, literal=None):
     """One coded tag of a summary row: a family with a rule code or a literal value."""
     return F.struct(
         F.lit(family).alias("tag_family"),
@@ -54,22 +56,19 @@ def order_tag_rows(
     RFM tier, spending level) and its literal recency band; one dictionary
     join names all coded families. Not stored.
     """
-    from tagloom.functions.bands import lower_bound_bands
-    from tagloom.operators.segments import spending_rule
-
     t = Tables(spark, data_dir)
     summary = R.rfm_scores(O.user_order_summary(O.valid_orders(t.shop_orders), as_of))
     entries = []
     if "loyalty" in families:
-        entries.append(entry("loyalty", O.loyalty_rule()))
+        entries.append(coded_tag("loyalty", O.loyalty_rule()))
     if "order_daypart" in families:
-        entries += [entry("order_daypart", F.when(F.col("orders_with_hour") > 0, c)) for c in O.daypart_rule_columns()]
+        entries += [coded_tag("order_daypart", F.when(F.col("orders_with_hour") > 0, c)) for c in O.daypart_rule_columns()]
     if "rfm" in families:
-        entries.append(entry("rfm", R.rfm_tier_rule(rfm_cuts)))
+        entries.append(coded_tag("rfm", R.rfm_tier_rule(rfm_cuts)))
     if "spending" in families:
-        entries.append(entry("spending", spending_rule(F.col("m"))))
+        entries.append(coded_tag("spending", spending_rule(F.col("m"))))
     if "recency" in families:
-        entries.append(entry("recency", None, lower_bound_bands(F.col("r"), R.RECENCY_BANDS)))
+        entries.append(coded_tag("recency", None, lower_bound_bands(F.col("r"), R.RECENCY_BANDS)))
     coded = summary.select("user_id", F.explode(F.array(*entries)).alias("e")).select("user_id", "e.*")
     coded = coded.where(F.col("tag_rule").isNotNull() | F.col("literal").isNotNull())
     return name_coded_tags(coded, t.tag_dict).dropDuplicates()
