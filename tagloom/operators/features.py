@@ -38,6 +38,18 @@ def bucketize(df: DataFrame, splits: Mapping[str, Sequence[float]], suffix: str
     return out
 
 
+def train_test(df: DataFrame, weights=(0.8, 0.2), seed: int = 11, key: str | None = None):
+    """Train and test sets: ``randomSplit`` by weights and seed, or, with ``key``, the keyed
+    MD5 split (repeatable whatever the partitioning; test share = second weight)."""
+    if key is None:
+        return tuple(df.randomSplit(list(weights), seed))
+    from tagloom.functions.split import is_test
+
+    test_percent = round(100 * weights[1] / sum(weights))
+    flag = is_test(F.col(key), seed=seed, test_percent=test_percent)
+    return df.where(~flag), df.where(flag)
+
+
 def index_strings(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     """Index a string column by descending frequency (ties alphabetical); NULL rows are dropped."""
     out = out or f"{col}_index"

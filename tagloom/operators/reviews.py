@@ -45,6 +45,15 @@ def read_stop_words(spark, path: str, max_words: int = 100_000) -> list[str]:
     return [r.w for r in rows]
 
 
+def remove_stop_words(df: DataFrame, words_or_path, col: str = "tokens") -> DataFrame:
+    """Drop stop words from a token array column; the list is given, or read from a one-word-per-line file."""
+    words = read_stop_words(df.sparkSession, words_or_path) if isinstance(words_or_path, str) else list(words_or_path)
+    if not words:
+        return df
+    stop = F.array(*[F.lit(w) for w in sorted(set(words))])
+    return df.withColumn(col, F.filter(F.col(col), lambda t: ~F.array_contains(stop, t)))
+
+
 def term_idf(reviews: DataFrame) -> DataFrame:
     """``doc_freq`` and ``idf = ln((N+1)/(doc_freq+1))`` of every token of the corpus."""
     corpus = review_corpus(reviews).withColumn("tokens", tokenize("content"))

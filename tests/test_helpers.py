@@ -48,3 +48,23 @@ def test_cast_count_map(spark):
     assert cast_count_map(df).first().tags == {1: 3, 6: 2}
     with pytest.raises(Exception):
         cast_count_map(spark.createDataFrame([({"1": "abc"},)], "tags map<string,string>")).collect()
+
+
+def test_stop_words_from_list_and_file(spark, tmp_path):
+    from tagloom.operators.reviews import remove_stop_words
+
+    df = spark.createDataFrame([(["很好", "the", "ok", "the"],)], "tokens array<string>")
+    assert remove_stop_words(df, ["the"]).first().tokens == ["很好", "ok"]
+    path = tmp_path / "stop.txt"
+    path.write_text("ok\n\n  很好 \n", encoding="utf-8")
+    assert remove_stop_words(df, str(path)).first().tokens == ["the", "the"]
+
+
+def test_train_test_keyed_and_random(spark):
+    df = spark.createDataFrame([(f"u{i}",) for i in range(2000)], "user_id string")
+    train, test = FE.train_test(df, key="user_id")
+    assert train.count() + test.count() == 2000 and 300 < test.count() < 500
+    again_train, again_test = FE.train_test(df.repartition(7), key="user_id")
+    assert sorted(r.user_id for r in test.collect()) == sorted(r.user_id for r in again_test.collect())
+    a, b = FE.train_test(df)
+    assert a.count() + b.count() == 2000
