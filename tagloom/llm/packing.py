@@ -28,7 +28,7 @@ from tagloom.llm.corpus import read_documents, stored
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
-SLICE_BYTES = 1 << 22  # larger slices repeat fewer strings
+SLICE_BYTES = 1 << 21  # larger slices repeat fewer strings
 GROUP_PIECES = 20_000
 SEARCH_ROUNDS = 200
 
