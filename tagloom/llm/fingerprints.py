@@ -198,13 +198,13 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
 
     In the edited text the last third is replaced by the start of the next document's text, by descending
     ``doc_id``; the first document follows the last. A null text is empty, and a row with a null id comes last.
-    Rows with equal ids are ordered by text. A single document is its own successor; no documents give no rows.
+    Rows with equal ids are ordered by a hash of the text. A single document is its own successor; no documents give no rows.
 
     Texts are sorted by range, and compared as a stream in each range. Only the last text of each range meets the
     first one of the next range in a second, small step.
     """
-    order = [F.desc("doc_id"), F.col("text")]
-    ranges = documents.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [F.desc("doc_id"), F.xxhash64("text")]
+    ranges = documents.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order, "text")
     rows = stored(ranges.mapInArrow(_within_partitions, f"{RESULT}, part int, first_text string, last_text string"), "fingerprints")
     open_rows = rows.where(F.col("part").isNotNull())
     ring = Window.orderBy("part")  # a row for each range

@@ -4,8 +4,8 @@ Two texts link when their sets of five-word shingles have a Jaccard similarity o
 or more. All shingles have one global order: by hash, with very common shingles last.
 The join works on distinct sets, so exact copies cost nothing.
 
-1. Similar sets share a shingle among the first fifth of each in the global order. Only
-   sets that share such a shingle with another set go on.
+1. Similar sets share several shingles among the first quarter of each in the global
+   order. Only sets that share so many of these with other sets go on.
 2. Of these, a set is dropped when too few of its shingles occur in any other set.
 3. Pairs are counted by vertical partitioning: the global order is cut into fragments,
    the overlap of a pair is counted in each fragment by itself, and the sum decides.
@@ -30,6 +30,7 @@ from tagloom.llm.corpus import read_documents, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+LEAST_PART = 32  # similar sets have more than this part of the smaller one in common among their leading shingles
 FRAGMENTS = 8
 HUBS = 4
 COMMON_SHARE = 0.005  # shingles in more of the documents than this come last; at most (mean set size / share) of them
@@ -77,7 +78,7 @@ def _leading(common: np.ndarray):
             shingles, text = shingle_sets(batch.column("text"), common)
             size, name = set_names(shingles, text, batch.num_rows)
             place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
-            leads = place <= size[text] - (size[text] * PERCENT + 99) // 100
+            leads = place < (size - (size * PERCENT + 99) // 100 + 1 + size // LEAST_PART)[text]
             yield pa.RecordBatch.from_arrays([signed(shingles[leads]), signed(name[text[leads]])], ["shingle", "node"])
 
     return run
@@ -163,9 +164,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = described.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
 
     leads = texts.mapInArrow(_leading(common), "shingle long, node long")
-    shared = leads.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("shingle")
+    shared = leads.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     leads = stored(leads.join(shared, "shingle").distinct(), "leading_shingles")
-    sizes = stored(sets.join(leads.select("node").distinct(), "node"), "sizes")
+    # Copies of one set counted as several until here.
+    leads = leads.join(leads.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle"), "shingle")
+    least_partner = F.ceil(F.col("n_shingles") * PERCENT / 100)
+    enough = F.col("n_leads") > F.floor(least_partner / LEAST_PART)
+    n_leads = leads.groupBy("node").agg(F.count("*").alias("n_leads"))
+    sizes = stored(sets.join(n_leads, "node").where(enough).drop("n_leads"), "sizes")
     chosen = texts.join(sizes.select("doc_id").distinct(), "doc_id")
     fragments = chosen.mapInArrow(_fragments, "node long, fragment int, shingles array<long>").dropDuplicates(["node", "fragment"])
     fragments = stored(fragments, "fragments")
