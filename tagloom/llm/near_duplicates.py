@@ -4,7 +4,7 @@ Two texts link when their sets of five-word shingles have a Jaccard similarity o
 or more. All shingles have one global order: by hash, with very common shingles last.
 The join works on distinct sets, so exact copies cost nothing.
 
-1. Similar sets share several shingles among the first quarter of each in the global
+1. Similar sets share several shingles among the first third of each in the global
    order. Only sets that share so many of these with other sets go on.
 2. Of these, a set is dropped when too few of its shingles occur in any other set.
 3. Pairs are counted by vertical partitioning: the global order is cut into fragments,
@@ -30,7 +30,7 @@ from tagloom.llm.corpus import read_documents, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-LEAST_PART = 32  # similar sets have more than this part of the smaller one in common among their leading shingles
+LEAST_PART = 8  # similar sets have more than this part of the smaller one in common among their leading shingles
 FRAGMENTS = 8
 HUBS = 4
 COMMON_SHARE = 0.005  # shingles in more of the documents than this come last; at most (mean set size / share) of them
