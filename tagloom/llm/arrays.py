@@ -18,6 +18,8 @@ SLICE_BYTES = 1 << 20
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
+# ASCII other than letters and digits; bytes of longer characters belong to words.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -78,6 +80,11 @@ class Words:
         at = np.flatnonzero(self.text[n - 1 :] == self.text[: len(self.text) - n + 1])
         return at, _WORDS.between(_WORDS.sums(self.hashes), at, at + n)
 
+    def beginnings(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words longer than ``size`` bytes, and a hash of the first bytes of each."""
+        at = np.flatnonzero(self.end - self.start > size)
+        return at, _BYTES.between(_BYTES.sums(_BYTE_VALUES[self.data]), self.start[at], self.start[at] + size) ^ np.uint64(size)
+
     def whole(self) -> np.ndarray:
         """One hash for the whole word sequence of each text."""
         return _WORDS.between(_WORDS.sums(self.hashes), self.first[:-1], self.first[1:])
@@ -107,14 +114,21 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def words(texts: pa.Array, lower: bool = False) -> Words:
-    """All words ``[^\\x20\\x09-\\x0D]+`` of each text; ``lower`` lower-cases A-Z first."""
+def lowered(data: np.ndarray) -> np.ndarray:
+    return _LOWER[data]
+
+
+def words(texts: pa.Array, lower: bool = False, between: np.ndarray = _WHITE) -> Words:
+    """All words ``[^\\x20\\x09-\\x0D]+`` of each text; ``lower`` lower-cases A-Z first.
+
+    ``between`` says for each byte whether it separates words.
+    """
     data, offsets = utf8(texts)
     if lower:
         data = _LOWER[data]
     n = len(data)
     solid = np.zeros(n + 2, bool)
-    solid[1:-1] = ~_WHITE[data]
+    solid[1:-1] = ~between[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     start = np.flatnonzero(solid[1:-1] & (~solid[:-2] | edge[:-1]))
