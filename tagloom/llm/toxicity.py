@@ -11,7 +11,7 @@ toxic share of examples without any such term.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -143,11 +143,16 @@ def learn(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
     return Index(terms, idf, weights[order], toxic.loc[ids].to_numpy()[order], ids[order], float((rest.sum() + 0.5) / (len(rest) + 1)))
 
 
-def score_toxicity(documents: DataFrame, index: Index) -> DataFrame:
-    """``doc_id, score, predicted, nearest_doc_id, similarity`` for every row of ``documents (doc_id, text)``.
+RESULT = "score double, predicted int, nearest_doc_id long, similarity double"
+
+
+def score_toxicity(documents: DataFrame, index: Index, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``score, predicted, nearest_doc_id, similarity`` for every row of ``documents``, after the columns ``keep``.
 
     A text without telling terms, a null or empty one too, gets the prior score and no neighbour.
     """
+    names = [part.split()[0] for part in RESULT.split(", ")]
+    keep = [c for c in keep if c not in names]
     sent = documents.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,9 +165,10 @@ def score_toxicity(documents: DataFrame, index: Index) -> DataFrame:
             score, nearest, near = zip(*found, strict=True)
             columns = [pa.array(score, pa.float64()), pa.array([int(x >= 0.5) for x in score], pa.int32())]
             columns += [pa.array(nearest, pa.int64()), pa.array(near, pa.float64())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "score", "predicted", "nearest_doc_id", "similarity"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keep), *columns], [*keep, *names])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, predicted int, nearest_doc_id long, similarity double")
+    fields = [f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in keep]
+    return documents.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, ", ".join([*fields, RESULT]))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
