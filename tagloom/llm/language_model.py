@@ -29,12 +29,12 @@ CHUNK_BYTES = 16_000_000
 BITS = 12
 CONTEXT_BITS = (0, 6, 8, 8)
 TABLE_STARTS = np.cumsum([0, *(1 << (bits + BITS) for bits in CONTEXT_BITS)])
-SPELLING_BITS = 12
+SPELLING_BITS = 13
 SPELLING_SLOTS = 256 << SPELLING_BITS
 PIECE = 4096
 COMMON_WORDS = 63
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the hash of the end token
-RATE = 0.02
+RATE = 1.0
 MAP_CELLS = 33
 SLICE_BYTES = 1 << 18
 
@@ -78,18 +78,22 @@ def _bits(hashes: np.ndarray, bit: int) -> np.ndarray:
 
 
 def _letters(found: Words) -> np.ndarray:
-    """For each byte, its slot in the spelling table: the two bytes before it in its word, hashed, and the byte itself.
+    """For each byte, its slot in the spelling table: the three bytes before it in its word, hashed, and the byte itself.
 
     The byte after a word counts as the word's end, byte 0.
     """
     data = np.zeros(len(found.data) + 1, np.int64)
     data[:-1] = found.data
     data[found.end] = 0
-    one, two = np.append(0, data[:-1]), np.append([0, 0], data[:-2])[: len(data)]
-    one[found.start] = two[found.start] = 0
-    longer = found.start[found.end - found.start > 0] + 1
-    two[longer] = 0
-    return (one * 509 + two * 31) % (1 << SPELLING_BITS) * 256 + data
+    place = np.full(len(data), 3)
+    for back in (2, 1, 0):
+        inside = found.start[found.end - found.start >= back] + back
+        place[inside] = back
+    before = np.zeros(len(data), np.int64)
+    for back, factor in ((1, 2531), (2, 509), (3, 31)):
+        earlier = np.append(np.zeros(back, np.int64), data[:-back])[: len(data)]
+        before += np.where(place >= back, earlier, 0) * factor
+    return before % (1 << SPELLING_BITS) * 256 + data
 
 
 def _spelling_counts(found: Words, chosen: np.ndarray) -> np.ndarray:
