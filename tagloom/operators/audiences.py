@@ -50,8 +50,8 @@ def with_all(terms: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
 
 def in_range(terms: DataFrame, lo: str, hi: str, family: str | None = None) -> DataFrame:
-    """Users with any term t where lo ≤ t ≤ hi in text order; optionally within one family."""
-    cond = F.col("term").between(norm_text(lo), norm_text(hi))
+    """Users with any term t where lo ≤ t ≤ hi in code point order; optionally within one family. Bounds are taken as given."""
+    cond = F.col("term").between(lo, hi)
     if family is not None:
         cond = cond & (F.col("tag_family") == norm_text(family))
     return terms.where(cond).select("user_id").distinct()
@@ -66,10 +66,10 @@ _OPS = {
 
 
 def compare(terms: DataFrame, op: str, bound: str, family: str | None = None) -> DataFrame:
-    """Users with any term ``t op bound`` in text order; optionally within one family."""
+    """Users with any term ``t op bound`` in code point order; optionally within one family. The bound is taken as given."""
     if op not in _OPS:
         raise ValueError(f"unknown comparison {op!r}")
-    cond = _OPS[op](F.col("term"), F.lit(norm_text(bound)))
+    cond = _OPS[op](F.col("term"), F.lit(bound))
     if family is not None:
         cond = cond & (F.col("tag_family") == norm_text(family))
     return terms.where(cond).select("user_id").distinct()
@@ -120,7 +120,7 @@ def build_members(terms: DataFrame, definitions: DataFrame) -> DataFrame:
     matched = terms.select("user_id", "term").join(wanted, "term")
     return (
         matched.groupBy("crowd_id", "user_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.first("n_terms").alias("_need"))
+        .agg(F.count_distinct("term").alias("_n"), F.first("n_terms").alias("_need"))
         .where(F.col("_n") == F.col("_need"))
         .select(F.col("crowd_id").cast("int"), "user_id")
     )

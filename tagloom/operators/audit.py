@@ -46,8 +46,8 @@ def order_input_audit(orders: DataFrame, users: DataFrame, as_of: str) -> DataFr
     a = F.lit(dt.date.fromisoformat(as_of))
     hour = F.col("finish_time_hour")
     row = joined.agg(
-        F.sum("_copies").alias("total_rows"),
-        F.sum(F.col("_copies") - 1).alias("repeated_rows"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("total_rows"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_rows"),
         _weighted(d.isNull()).alias("bad_finish_time"),
         _weighted(F.col("final_total_amount").isNull()).alias("null_amount"),
         _weighted(F.col("final_total_amount") < 0).alias("negative_amount"),
@@ -88,8 +88,8 @@ def action_input_audit(actions: DataFrame, users: DataFrame, goods: DataFrame, a
         F.unix_micros(F.col("arrived_at")) - F.unix_micros(ts) > F.lit(late_after_seconds * 1_000_000)
     )
     row = joined.agg(
-        F.sum("_copies").alias("total_rows"),
-        F.sum(F.col("_copies") - 1).alias("repeated_rows"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("total_rows"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_rows"),
         _weighted(F.col("user_id").isNull()).alias("null_user"),
         _weighted(ts.isNull()).alias("bad_time"),
         _weighted(F.col("_known_action").isNull()).alias("bad_action"),

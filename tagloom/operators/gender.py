@@ -77,10 +77,15 @@ def gender_pipeline(smoothing: float = SMOOTHING) -> Pipeline:
     )
 
 
+def with_amount_bin(features: DataFrame) -> DataFrame:
+    """Users whose lines all lack a price form an amount bin of their own."""
+    return features.withColumn("amount_bin", F.coalesce("amount_bin", F.lit(len(AMOUNT_BINS))))
+
+
 def training_rows(features: DataFrame) -> DataFrame:
     """Users with known gender (0 or 1), with the keyed held-out flag on user id."""
     return (
-        features.where(F.col("gender").isin(0, 1) & F.col("amount_bin").isNotNull())
+        with_amount_bin(features.where(F.col("gender").isin(0, 1)))
         .withColumn("label", F.col("gender").cast("double"))
         .withColumn("is_test", is_test(F.col("user_id")))
     )
@@ -92,6 +97,6 @@ def train_gender(features: DataFrame, smoothing: float = SMOOTHING) -> PipelineM
 
 def gender_tags(model: PipelineModel, features: DataFrame, tag_dict: DataFrame) -> DataFrame:
     """Predicted gender of every user id with features (one prediction per user id)."""
-    one_per_user = features.where(F.col("amount_bin").isNotNull()).dropDuplicates(["user_id"])
+    one_per_user = with_amount_bin(features).dropDuplicates(["user_id"])
     coded = model.transform(one_per_user).select("user_id", F.col("prediction").cast("int").alias("tag_rule"))
     return tag_by_rule(coded, tag_dict, "gender")

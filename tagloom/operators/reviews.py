@@ -37,12 +37,9 @@ def review_tokens(reviews: DataFrame, stop_words: list[str] | None = None) -> Da
     return reviews_distinct(reviews).withColumn("tokens", tokenize("content", stop_words))
 
 
-def read_stop_words(spark, path: str, max_words: int = 100_000) -> list[str]:
-    """A one-word-per-line stop list (a small dimension, size-checked)."""
-    rows = spark.read.text(path).select(F.trim("value").alias("w")).where(F.col("w") != "").distinct().limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        raise ValueError("stop list too large to ship to every task")
-    return [r.w for r in rows]
+def read_stop_words(spark, path: str) -> list[str]:
+    """The words of a stop list with one word per line."""
+    return [r.w for r in spark.read.text(path).select(F.trim("value").alias("w")).where(F.col("w") != "").distinct().collect()]
 
 
 def remove_stop_words(df: DataFrame, words_or_path, col: str = "tokens") -> DataFrame:

@@ -42,6 +42,8 @@ def cluster_users(points: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed:
     The points are cached for the iterative fit only; the assignment is
     lazy and recomputes them when used.
     """
+    if points.isEmpty():
+        return None, points.select("user_id", "r", "f", "m", F.lit(0).alias("cluster"))
     cached = points.persist()
     try:
         model = segmentation_pipeline(k, max_iter, seed).fit(cached)
@@ -52,7 +54,7 @@ def cluster_users(points: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed:
 
 
 def cluster_averages(clustered: DataFrame, by: str = "user") -> DataFrame:
-    """avg r, f, m per (user, cluster) (the reference grouping) or per cluster."""
+    """avg r, f, m per (user, cluster) or per cluster."""
     keys = ["user_id", "cluster"] if by == "user" else ["cluster"]
     return clustered.groupBy(*keys).agg(
         F.avg("r").alias("avg_r"), F.avg("f").alias("avg_f"), F.avg("m").alias("avg_m")
@@ -61,6 +63,8 @@ def cluster_averages(clustered: DataFrame, by: str = "user") -> DataFrame:
 
 def elbow_curve(points: DataFrame, k_min: int = 2, k_max: int = 11, max_iter: int = MAX_ITER, seed: int = SEED):
     """(k, sse) for every k in [k_min, k_max]; the scaled points are computed once and cached."""
+    if points.isEmpty():
+        return points.sparkSession.createDataFrame([(k, 0.0) for k in range(k_min, k_max + 1)], "k int, sse double")
     prep = Pipeline(stages=segmentation_pipeline().getStages()[:2]).fit(points)
     scaled = prep.transform(points).select("features").persist()
     rows = []
@@ -86,7 +90,3 @@ def spending_rules(values: DataFrame, col: str = "m", cuts: tuple[float, float]
 def spending_tags(values: DataFrame, tag_dict: DataFrame, col: str = "m", cuts=(400, 100)) -> DataFrame:
     """Spending level from a money column: ≥ cuts[0] high, ≥ cuts[1] normal, else low; NULL gives none."""
     return tag_by_rule(spending_rules(values, col, cuts), tag_dict, "spending")
-
-
-def load_segmentation(path: str) -> PipelineModel:
-    return PipelineModel.load(path)

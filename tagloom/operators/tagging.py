@@ -48,16 +48,9 @@ def checked_broadcast(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
     return df
 
 
-def bounded_values(df: DataFrame, column: str, max_rows: int = 10_000) -> list:
-    """Distinct values of a small dimension column, refused beyond ``max_rows``.
-
-    Used to turn a handful of dimension keys (action ids, audience ids) into
-    literal expressions instead of joins.
-    """
-    rows = df.select(column).distinct().limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{column} has more than {max_rows} values; use a join instead")
-    return sorted(r[0] for r in rows if r[0] is not None)
+def dimension_values(df: DataFrame, column: str) -> list:
+    """Distinct values of a dimension's key column, to use as literals in place of a join."""
+    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
 def apply_rules(df: DataFrame, rules: Sequence[tuple[Column, int]], out: str = "tag_rule") -> DataFrame:

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.validity import strict_timestamp
-from tagloom.operators.tagging import bounded_values, checked_broadcast
+from tagloom.operators.tagging import checked_broadcast, dimension_values
+from tagloom.sources.store import stored
 from tagloom.operators.topn import top_n_per_group
 
 DEFAULT_DECAY = 0.3     # constant decay factor of the weighting job
@@ -64,13 +64,14 @@ def action_count_map(rollup: DataFrame) -> DataFrame:
     )
 
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def _usable(counts: DataFrame) -> Column:
     entries = F.map_entries("tags")
     ok = F.col("tags").isNotNull() & F.forall(
-        entries, lambda e: e["key"].rlike(_DIGITS) & e["value"].rlike(_DIGITS)
+        entries,
+        lambda e: e["key"].rlike(_DIGITS) & e["value"].rlike(_DIGITS) & e["value"].try_cast("bigint").isNotNull(),
     )
     return F.coalesce(ok, F.lit(False))
 
@@ -124,16 +125,9 @@ def action_idf(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
     )
 
 
-def materialized(counts: DataFrame) -> DataFrame:
-    """Counts feed both the per-action totals and the per-pair terms; caching them (memory,
-    spilling to disk) keeps the log from being de-duplicated twice. A lost executor
-    recomputes its part of the cache from lineage."""
-    return counts.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def with_tf_idf(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
     """Adds ``tf``, ``idf`` and ``action_weight`` to (user, item, action, n) rows with n > 0."""
-    counts = materialized(counts)
+    counts = stored(counts, "action_counts")
     idf = checked_broadcast(action_idf(counts, action_dim))
     pair_total = F.sum("n").over(Window.partitionBy(*PAIR))
     return (
@@ -167,12 +161,12 @@ def decayed_weights(rollup: DataFrame, action_dim: DataFrame, as_of, rate: float
 def action_tfidf_matrix(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
     """Dense TF-IDF: every action of the dimension for every pair whose counts total more than 0.
 
-    The action ids (a small dimension, size-checked) become a literal array
+    The action ids become a literal array
     exploded per pair; the pair's counts are joined on the same (user, item)
     partitioning, so the dense grid costs no extra shuffle.
     """
-    ids = bounded_values(action_dim, "action_id")
-    counts = materialized(counts)
+    ids = dimension_values(action_dim, "action_id")
+    counts = stored(counts, "action_counts")
     idf = checked_broadcast(action_idf(counts, action_dim).select("action_id", "idf"))
     pairs = counts.groupBy(*PAIR).agg(F.sum("n").alias("total")).where(F.col("total") > 0)
     grid = pairs.select(*PAIR, "total", F.explode(F.array(*[F.lit(i) for i in ids])).alias("action_id"))

@@ -6,6 +6,8 @@ family, normalised), as the tag feed upsert maintains them.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,8 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_feed_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge the tag feed into the stored current-tag table (restart-safe) and return it."""
-    run = new_run_dir(spark, "tag_feed")
-    table = table or f"{run}/current_tags"
-    run_feed_upsert(spark, data_dir, table, f"{run}/_checkpoint")
+    table = (table or f"{new_run_dir(spark, 'tag_feed')}/current_tags").rstrip("/")
+    run_feed_upsert(spark, data_dir, table, f"{table}_progress/{zlib.crc32(data_dir.rstrip('/').encode()):08x}")
     return read_current(spark, table)
 
 
@@ -69,7 +70,7 @@ def audience_build_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     definitions = A.parse_definitions(t.crowds)
     definitions.where("rejected").select("crowd_id").write.mode("overwrite").parquet(f"{out_dir}/rejected")
     members = A.build_members(feed_terms(t.user_tag_feed), definitions)
-    members.repartition("crowd_id").write.mode("overwrite").partitionBy("crowd_id").parquet(f"{out_dir}/members")
+    members.hint("rebalance", "crowd_id").write.mode("overwrite").partitionBy("crowd_id").parquet(f"{out_dir}/members")
     return read_members(spark, f"{out_dir}/members")
 
 
@@ -123,7 +124,7 @@ def merge_member_batch(spark: SparkSession, store_path: str, batch: DataFrame) -
 
     merged = checkpointed(A.add_members(stored, batch))
     (
-        merged.repartition("crowd_id")
+        merged.hint("rebalance", "crowd_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("crowd_id")

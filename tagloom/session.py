@@ -65,10 +65,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def storage_root(spark: SparkSession) -> str:
     """Folder under which jobs keep their tables when the caller names none.
 
-    ``tagloom.storage.dir`` wins when set; otherwise a ``tagloom`` folder
+    ``spark.tagloom.storage.dir`` wins when set; otherwise a ``tagloom`` folder
     inside the shared checkpoint folder is used.
     """
-    root = _conf(spark, "tagloom.storage.dir")
+    root = _conf(spark, "spark.tagloom.storage.dir")
     if root:
         return root.rstrip("/")
     return os.path.join(ensure_checkpoint_dir(spark).rstrip("/"), "tagloom")

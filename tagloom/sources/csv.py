@@ -18,14 +18,18 @@ BOM = "﻿"
 _NULL_MARK = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
-    """Read CSV with ``schema``; values that do not parse as their type become NULL."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True, multi_line: bool = False) -> DataFrame:
+    """Read CSV with ``schema``; values that do not parse as their type become NULL.
+
+    ``multi_line`` allows line breaks within quoted values; each file is then read by one task.
+    """
     as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
     raw = (
         spark.read.schema(as_text)
         .option("header", header)
         .option("nullValue", _NULL_MARK)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", multi_line)
         .csv(path)
     )
     first = schema.fields[0].name
@@ -40,4 +44,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool =
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write CSV: NULL as an empty field, an empty string as ``""``."""
-    df.write.mode("overwrite").option("header", header).csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", header)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.session import ensure_checkpoint_dir, new_run_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -30,27 +32,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file, as a commit or progress marker."""
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
-    out = fs.create(hpath, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, hpath, jvm = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared run folder and read it back.
+
+    This cuts the lineage: what follows neither repeats the work nor needs the executors that did it.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- snapshots
@@ -164,8 +158,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     Used before a result replaces the files it was computed from, and to keep
     long plans from being recomputed after a lost executor.
     """
-    from tagloom.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 

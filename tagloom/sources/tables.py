@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom import schemas
+from tagloom.sources.store import is_folder
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -22,15 +23,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one raw table of ``base_dir`` as a file stream with its fixed schema.
+    """Read one raw Parquet table of ``base_dir`` as a file stream with its fixed schema.
 
-    New files of the table that land in the folder become new micro-batches.
+    A table stored as a folder streams its part files, and new files that land there become new micro-batches. A
+    table stored as a single file is picked out of ``base_dir`` by its exact name, and so are numbered deliveries beside it (``name_001.parquet``).
     """
-    reader = (
-        spark.readStream.schema(schemas.TABLES[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}{{,_[0-9]*}}.parquet").parquet(base_dir)

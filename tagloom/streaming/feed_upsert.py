@@ -1,10 +1,9 @@
 """Streaming upsert of the imported tag feed into the current-tag table.
 
 Each micro-batch is normalised and merged with the current table by user and
-family (latest stamp wins, ties all kept). Batch n is written as snapshot n+1,
-computed from the newest committed snapshot below it, so re-running a batch
-after a stop rewrites the same snapshot with the same content: a restart
-neither loses nor applies a batch twice. Spark's checkpoint keeps the file
+family (latest stamp wins, ties all kept) into a new snapshot. Merging the same
+batch again changes nothing, so a restart neither loses a batch nor counts one
+twice. Spark's checkpoint keeps the file
 offsets, so files already applied are not read again.
 """
 
@@ -12,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom import schemas
 from tagloom.operators.feed import CURRENT_COLUMNS, merge_current, normalise_feed
 from tagloom.sources import store
+from tagloom.sources.tables import read_stream
 
 CURRENT_SCHEMA = "user_id string, tag_family string, tag_value string, updated_at timestamp"
 
@@ -34,14 +33,13 @@ def apply_feed_batch(batch: DataFrame, table: str, snapshot_id: int) -> None:
 
 
 def run_feed_upsert(spark: SparkSession, feed_dir: str, table: str, checkpoint: str, name: str = "user_tag_feed") -> None:
-    """Apply every feed file not yet applied (``availableNow``) and stop."""
-    feed = (
-        spark.readStream.schema(schemas.USER_TAG_FEED)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(feed_dir)
-    )
+    """Apply every feed file not yet applied (``availableNow``) and stop.
+
+    Each source folder of a table has a ``checkpoint`` of its own; all merge into the table's newest snapshot.
+    """
+    feed = read_stream(spark, feed_dir, name)
     query = (
-        feed.writeStream.foreachBatch(lambda df, batch_id: apply_feed_batch(df, table, batch_id + 1))
+        feed.writeStream.foreachBatch(lambda df, _: apply_feed_batch(df, table, (store.latest_snapshot(spark, table) or 0) + 1))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.validity import date_of_text, strict_timestamp
-from tagloom.operators.tagging import bounded_values
+from tagloom.operators.tagging import dimension_values
 from tagloom.sources import store
 from tagloom.sources.tables import read_stream
 
@@ -23,6 +23,8 @@ FACT_SCHEMA = (
     "arrived_at timestamp, event_date date"
 )
 FACT_COLUMNS = ["user_id", "item_id", "event_time", "event_date", "action_type", "cate", "brand", "arrived_at"]
+# A day of any size is written by up to this many tasks in each batch.
+FILES_PER_DAY = 8
 ROW_KEY = ["user_id", "item_id", "event_time", "action_type", "cate", "brand", "arrived_at"]
 
 
@@ -59,13 +61,13 @@ def apply_ingest_batch(batch: DataFrame, batch_id: int, fact_path: str, quaranti
         )
         cond = [valid[c].eqNullSafe(existing[c]) for c in ROW_KEY]
         new = valid.join(existing, cond, "left_anti")
-    new.select(*FACT_COLUMNS).repartition("event_date").write.mode("append").partitionBy("event_date").parquet(fact_path)
+    new.select(*FACT_COLUMNS).repartition("event_date", F.pmod(F.xxhash64("user_id"), F.lit(FILES_PER_DAY))).write.mode("append").partitionBy("event_date").parquet(fact_path)
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, action_dim: DataFrame, fact_path: str,
                quarantine_path: str, checkpoint: str) -> None:
     """Process everything available (``availableNow``) and stop; rerun to continue."""
-    action_ids = bounded_values(action_dim, "action_id")
+    action_ids = dimension_values(action_dim, "action_id")
     query = (
         stream.writeStream.foreachBatch(
             lambda df, batch_id: apply_ingest_batch(df, batch_id, fact_path, quarantine_path, action_ids)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.validity import strict_timestamp
-from tagloom.operators.tagging import bounded_values
+from tagloom.operators.tagging import dimension_values
 from tagloom.sources.tables import read_stream
 from tagloom.streaming.sinks import upsert_partitioned
 
@@ -37,7 +37,7 @@ def hourly_counts(stream: DataFrame, action_ids: list[int], lateness: str = "1 d
 
 
 def run_hourly_counts(spark: SparkSession, stream: DataFrame, action_dim: DataFrame, sink: str, checkpoint: str) -> None:
-    counts = hourly_counts(stream, bounded_values(action_dim, "action_id"))
+    counts = hourly_counts(stream, dimension_values(action_dim, "action_id"))
     query = (
         counts.writeStream.outputMode("update")
         .foreachBatch(lambda df, _id: upsert_partitioned(df, sink, KEYS, "window_date", COUNT_SCHEMA))

@@ -21,7 +21,7 @@ def spark():
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
-            "tagloom.storage.dir": os.path.join(scratch, "storage"),
+            "spark.tagloom.storage.dir": os.path.join(scratch, "storage"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
