@@ -122,7 +122,7 @@ def _count_bits(common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, TABLE_STARTS[-1]), np.uint32)
         letters = np.zeros(SPELLING_SLOTS, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=1 << 22):
             found = words(batch.column("text"), lower=True)
             letters += _spelling_counts(found, np.unique(found.hashes, return_index=True)[1])
             hashes, first = tokens(found)
