@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm.arrays import PUNCTUATION, signed, slices, words
-from tagloom.llm.corpus import read_corpus, read_documents, stored
+from tagloom.llm.corpus import read_corpus, read_documents
 
 EXAMPLES = 20_000  # labelled rows that are learnt from, chosen by a hash of their ids
 TERMS = 5_000
@@ -107,18 +107,19 @@ def learn(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            text, term, count = term_counts(batch.column("text"))
-            columns = [batch.column(c).take(pa.array(text)) for c in ("doc_id", "toxic")]
-            yield pa.RecordBatch.from_arrays([*columns, signed(term), pa.array(count)], ["doc_id", "toxic", "term", "n"])
+    def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=1 << 22):
+            text, term, _ = term_counts(batch.column("text"))
+            distinct, which = np.unique(term, return_inverse=True)
+            toxic = batch.column("toxic").to_numpy() == 1
+            counts = np.bincount(which, minlength=len(distinct)), np.bincount(which, weights=toxic[text], minlength=len(distinct))
+            yield pa.RecordBatch.from_arrays([signed(distinct), *(pa.array(x.astype(np.int64)) for x in counts)], ["term", "df", "a"])
 
-    used = stored(sample.mapInArrow(run, "doc_id long, toxic int, term long, n long"), "terms")
     label = chosen.select("doc_id", "toxic").toPandas().sort_values("doc_id", ignore_index=True)
     n, n_toxic = len(label), int((label["toxic"] == 1).sum())
     if not 0 < n_toxic < n:
         return Index(np.zeros(0, np.uint64), np.zeros(0), np.zeros((0, 0)), np.zeros(0), np.zeros(0, np.int64), n_toxic / n if n else 0.0)
-    uses = used.groupBy("term").agg(F.count("*").alias("df"), F.sum((F.col("toxic") == 1).cast("long")).alias("a"))
+    uses = sample.mapInArrow(count_uses, "term long, df long, a long").groupBy("term").agg(F.sum("df").alias("df"), F.sum("a").alias("a"))
 
     def part(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
@@ -131,7 +132,13 @@ def learn(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
     terms = best["term"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(terms)
     terms, idf = terms[order], np.log(1 + n / best["df"].to_numpy(float)[order])
-    rows = used.join(F.broadcast(used.sparkSession.createDataFrame(best[["term"]], "term long")), "term").select("doc_id", "term", "n").toPandas()
+
+    def count_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            text, term, count = term_counts(batch.column("text"), terms)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), signed(term), pa.array(count)], ["doc_id", "term", "n"])
+
+    rows = sample.mapInArrow(count_known, "doc_id long, term long, n long").toPandas().groupby(["doc_id", "term"], as_index=False)["n"].sum()
     ids, example = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
     weights = np.zeros((len(ids), len(terms)), np.float32)
     column = np.searchsorted(terms, rows["term"].to_numpy(np.int64).view(np.uint64))
