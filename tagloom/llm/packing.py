@@ -31,6 +31,7 @@ SEPARATOR = 0
 SLICE_BYTES = 1 << 21  # larger slices repeat fewer strings
 GROUP_PIECES = 20_000
 SEARCH_ROUNDS = 200
+EMPTIEST = 4  # sequences that a round tries to empty, one after another
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -82,16 +83,19 @@ def local_search(lengths: list[int], bins: list[list[int]], capacity: int, round
         open_bins = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=fill.__getitem__)
         if sum(f > 0 for f in fill) <= least or len(open_bins) < 2:
             break
-        low, changed = open_bins[0], False
-        for high in reversed(open_bins[1:]):
-            found = _better(lengths, bins[low], bins[high], capacity - fill[high])
-            if found:
-                give, take = found
-                bins[low] = [i for i in bins[low] if i not in give] + take
-                bins[high] = [i for i in bins[high] if i not in take] + give
-                moved = sum(lengths[i] for i in give) - sum(lengths[i] for i in take)
-                fill[low], fill[high], changed = fill[low] - moved, fill[high] + moved, True
-            if not fill[low]:
+        changed = False
+        for place, low in enumerate(open_bins[:EMPTIEST]):
+            for high in reversed(open_bins[place + 1 :]):
+                found = _better(lengths, bins[low], bins[high], capacity - fill[high])
+                if found:
+                    give, take = found
+                    bins[low] = [i for i in bins[low] if i not in give] + take
+                    bins[high] = [i for i in bins[high] if i not in take] + give
+                    moved = sum(lengths[i] for i in give) - sum(lengths[i] for i in take)
+                    fill[low], fill[high], changed = fill[low] - moved, fill[high] + moved, True
+                if not fill[low]:
+                    break
+            if changed:
                 break
         if not changed:
             break
