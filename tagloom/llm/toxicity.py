@@ -54,22 +54,24 @@ def term_counts(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.nd
 class Index:
     terms: np.ndarray
     idf: np.ndarray
-    weights: np.ndarray  # a row per example, a column per term; examples with equal vectors are together
+    row: np.ndarray  # with column and weight: the examples' vectors, entry by entry
+    column: np.ndarray
+    weight: np.ndarray
     toxic: np.ndarray
     doc_id: np.ndarray
     prior: float
 
     def __post_init__(self):
-        n = len(self.toxic)
-        # Postings by block and term, and the largest weight of each.
-        self.starts = np.arange(0, n, BLOCK)
-        self.largest = np.array([self.weights[s : s + BLOCK].max(axis=0) for s in self.starts]).reshape(len(self.starts), len(self.terms))
-        self.postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        for b, start in enumerate(self.starts):
-            part = self.weights[start : start + BLOCK]
-            for t in np.flatnonzero(self.largest[b]):
-                rows = np.flatnonzero(part[:, t])
-                self.postings[b, int(t)] = rows, part[rows, t]
+        """Sort the entries into postings by block and term, and note the largest weight of each."""
+        width = len(self.terms)
+        blocks = -(-len(self.toxic) // BLOCK)
+        posting = self.row // BLOCK * width + self.column
+        order = np.lexsort((self.row, posting))
+        self.row, self.weight = self.row[order] % BLOCK, self.weight[order]
+        self.start = np.searchsorted(posting[order], np.arange(blocks * width + 1))
+        self.largest = np.zeros((blocks, width))
+        np.maximum.at(self.largest.reshape(-1), posting[order], self.weight)
+        self.column = self.column[:0]
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The examples with the highest cosine, and the cosines; ties go to earlier examples."""
@@ -80,11 +82,10 @@ class Index:
                 break
             scores = np.zeros(BLOCK)
             for t, weight in zip(terms.tolist(), weights, strict=True):
-                if (b, t) in self.postings:
-                    at, values = self.postings[b, t]
-                    scores[at] += weight * values
+                posting = slice(*self.start[b * len(self.terms) + t :][:2])
+                scores[self.row[posting]] += weight * self.weight[posting]
             hit = np.flatnonzero(scores)
-            rows, cosines = np.append(rows, self.starts[b] + hit), np.append(cosines, scores[hit])
+            rows, cosines = np.append(rows, b * BLOCK + hit), np.append(cosines, scores[hit])
             best = np.lexsort((rows, -cosines))[:NEIGHBOURS]
             rows, cosines = rows[best], cosines[best]
         return rows, cosines
@@ -118,7 +119,8 @@ def learn(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
     label = chosen.select("doc_id", "toxic").toPandas().sort_values("doc_id", ignore_index=True)
     n, n_toxic = len(label), int((label["toxic"] == 1).sum())
     if not 0 < n_toxic < n:
-        return Index(np.zeros(0, np.uint64), np.zeros(0), np.zeros((0, 0)), np.zeros(0), np.zeros(0, np.int64), n_toxic / n if n else 0.0)
+        none = np.zeros(0, np.int64)
+        return Index(none.view(np.uint64), none, none, none, none, none, none, n_toxic / n if n else 0.0)
     uses = sample.mapInArrow(count_uses, "term long, df long, a long").groupBy("term").agg(F.sum("df").alias("df"), F.sum("a").alias("a"))
 
     def part(observed: Column, expected: Column) -> Column:
@@ -140,14 +142,19 @@ def learn(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
 
     rows = sample.mapInArrow(count_known, "doc_id long, term long, n long").toPandas().groupby(["doc_id", "term"], as_index=False)["n"].sum()
     ids, example = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
-    weights = np.zeros((len(ids), len(terms)), np.float32)
     column = np.searchsorted(terms, rows["term"].to_numpy(np.int64).view(np.uint64))
-    weights[example, column] = (1 + np.log(rows["n"].to_numpy(float))) * idf[column]
-    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    weight = (1 + np.log(rows["n"].to_numpy(float))) * idf[column]
+    weight /= np.sqrt(np.bincount(example, weight**2))[example]
     toxic = (label.set_index("doc_id")["toxic"] == 1).astype(float)
     rest = toxic.drop(ids)
-    order = np.lexsort((ids, weights.argmax(axis=1)))
-    return Index(terms, idf, weights[order], toxic.loc[ids].to_numpy()[order], ids[order], float((rest.sum() + 0.5) / (len(rest) + 1)))
+    # Examples with the same heaviest term go to the same blocks, so that other blocks have low bounds.
+    heaviest = np.zeros(len(ids), np.int64)
+    heaviest[example[np.argsort(weight, kind="stable")]] = column[np.argsort(weight, kind="stable")]
+    order = np.lexsort((ids, heaviest))
+    place = np.argsort(order)
+    prior = float((rest.sum() + 0.5) / (len(rest) + 1))
+    return Index(terms, idf, place[example], column, weight, toxic.loc[ids].to_numpy()[order], ids[order], prior)
+
 
 
 RESULT = "score double, predicted int, nearest_doc_id long, similarity double"

@@ -213,7 +213,7 @@ def test_nearest_examples_are_exact():
     weights = weights[weights.any(axis=1)]
     weights /= np.linalg.norm(weights, axis=1, keepdims=True)
     n = len(weights)
-    index = toxicity.Index(np.arange(12, dtype=np.uint64), np.ones(12), weights, np.zeros(n), np.arange(n), 0.1)
+    index = toxicity.Index(np.arange(12, dtype=np.uint64), np.ones(12), *np.nonzero(weights), weights[weights > 0], np.zeros(n), np.arange(n), 0.1)
     for _ in range(30):
         terms = np.sort(draw.choice(12, 3, replace=False))
         query = draw.random(3)
