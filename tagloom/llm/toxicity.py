@@ -1,8 +1,8 @@
 """Toxicity scores by the nearest labelled examples.
 
 Texts are compared by the cosine of their TF-IDF vectors over words and word beginnings.
-Only terms whose use differs clearly between toxic and other examples have a place in the
-vectors, so neighbours agree in what matters for the label and not in topic or language.
+Only terms that clearly lean towards toxic examples have a place in the vectors, so neighbours
+agree in what matters for the label and not in topic or language.
 The examples lie in an inverted index in blocks: for each block and term, the largest weight
 bounds every score in the block, and blocks are read until none left can change the nearest
 ones. So the search is exact. The neighbours vote by similarity, against a prior that is the
@@ -129,7 +129,7 @@ def learn(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
     a, df = F.col("a"), F.col("df")
     evidence = part(a, df * n_toxic / n) + part(df - a, df * (n - n_toxic) / n)
     evidence += part(n_toxic - a, (n - df) * n_toxic / n) + part(n - df - n_toxic + a, (n - df) * (n - n_toxic) / n)
-    best = uses.where("df > 2").withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
+    best = uses.where((df > 2) & (a / df > n_toxic / n)).withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
     best = best.orderBy(F.desc("evidence"), "term").limit(TERMS).select("term", "df").toPandas()
     terms = best["term"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(terms)
