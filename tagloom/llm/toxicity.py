@@ -29,6 +29,7 @@ BEGINNINGS = (4, 5, 6)
 NEIGHBOURS = 16
 PRIOR_VOTES = 0.5
 BLOCK = 128
+ROWS = 1024  # texts that are compared with the index at a time
 
 
 def held_out(doc_id: Column, folds: int = 5, fold: int = 0) -> Column:
@@ -41,6 +42,10 @@ def term_counts(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.nd
     parts = [(np.arange(len(found.hashes)), found.hashes), *(found.beginnings(size) for size in BEGINNINGS)]
     text, term = np.concatenate([found.text[at] for at, _ in parts]), np.concatenate([x for _, x in parts])
     if known is not None:
+        low = np.zeros(1 << 16, bool)
+        low[known.astype(np.uint16)] = True
+        kept = low[term.astype(np.uint16)]  # most terms end here, without a search
+        text, term = text[kept], term[kept]
         place = np.minimum(np.searchsorted(known, term), len(known) - 1)
         kept = known[place] == term if len(known) else np.zeros(len(term), bool)
         text, term = text[kept], term[kept]
@@ -52,54 +57,73 @@ def term_counts(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.nd
 
 @dataclass
 class Index:
+    """Examples as unit vectors in an inverted index of blocks."""
+
     terms: np.ndarray
     idf: np.ndarray
-    row: np.ndarray  # with column and weight: the examples' vectors, entry by entry
-    column: np.ndarray
-    weight: np.ndarray
+    largest: np.ndarray  # of each block and term, the largest weight
+    blocks: list[tuple[np.ndarray, np.ndarray]]  # the terms of each block, and their weights in its examples
     toxic: np.ndarray
     doc_id: np.ndarray
     prior: float
 
-    def __post_init__(self):
-        """Sort the entries into postings by block and term, and note the largest weight of each."""
-        width = len(self.terms)
-        blocks = -(-len(self.toxic) // BLOCK)
-        posting = self.row // BLOCK * width + self.column
-        order = np.lexsort((self.row, posting))
-        self.row, self.weight = self.row[order] % BLOCK, self.weight[order]
-        self.start = np.searchsorted(posting[order], np.arange(blocks * width + 1))
-        self.largest = np.zeros((blocks, width))
-        np.maximum.at(self.largest.reshape(-1), posting[order], self.weight)
-        self.column = self.column[:0]
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The examples with the highest cosine, and the cosines; ties go to earlier examples."""
-        bound = self.largest[:, terms] @ weights
-        rows, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(rows) == NEIGHBOURS and bound[b] <= cosines[-1]:
-                break
-            scores = np.zeros(BLOCK)
-            for t, weight in zip(terms.tolist(), weights, strict=True):
-                posting = slice(*self.start[b * len(self.terms) + t :][:2])
-                scores[self.row[posting]] += weight * self.weight[posting]
-            hit = np.flatnonzero(scores)
-            rows, cosines = np.append(rows, b * BLOCK + hit), np.append(cosines, scores[hit])
-            best = np.lexsort((rows, -cosines))[:NEIGHBOURS]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
-
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, int | None, float]:
-        """The score of a text, its nearest example and how near that is."""
-        if not len(terms):
-            return self.prior, None, 0.0
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        rows, cosines = self.nearest(terms, weights / np.linalg.norm(weights))
-        if not len(rows):
-            return self.prior, None, 0.0
-        votes = (cosines @ self.toxic[rows] + PRIOR_VOTES * self.prior) / (cosines.sum() + PRIOR_VOTES)
-        return float(votes), int(self.doc_id[rows[0]]), float(min(1.0, cosines[0]))
+    def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples with the highest cosine to each vector, and the cosines; -1 and 0 where there are fewer.
+
+        Each vector first reads the block with the highest bound, then the others in order, as long as their bound is
+        above the cosines found. Of equal cosines, those read first stay.
+        """
+        n = len(vectors)
+        bound = np.round(vectors @ self.largest.T, 9)
+        rows, cosines = np.full((n, NEIGHBOURS), -1), np.zeros((n, NEIGHBOURS))
+
+        def read(block: int, which: np.ndarray) -> None:
+            terms, weights = self.blocks[block]
+            scores = np.round(vectors[np.ix_(which, terms)] @ weights, 9)
+            known = np.hstack([cosines[which], scores])
+            names = np.hstack([rows[which], np.broadcast_to(block * BLOCK + np.arange(scores.shape[1]), scores.shape)])
+            best = np.argsort(-known, axis=1, kind="stable")[:, :NEIGHBOURS]
+            cosines[which], rows[which] = np.take_along_axis(known, best, 1), np.take_along_axis(names, best, 1)
+
+        first = bound.argmax(axis=1)
+        for block in np.unique(first):
+            read(block, np.flatnonzero(first == block))
+        for block in range(len(self.blocks)):
+            which = np.flatnonzero((bound[:, block] > cosines[:, -1]) & (first != block))
+            if len(which):
+                read(block, which)
+        return np.where(cosines > 0, rows, -1), cosines
+
+    def score(self, text: np.ndarray, place: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Scores of ``n`` texts, the row of each one's nearest example (-1: none) and how near that is."""
+        score, nearest, near = np.full(n, self.prior), np.full(n, -1), np.zeros(n)
+        known, row = np.unique(text, return_inverse=True)
+        for start in range(0, len(known), ROWS):
+            some = known[start : start + ROWS]
+            of = (row >= start) & (row < start + ROWS)
+            vectors = np.zeros((len(some), len(self.terms)))
+            vectors[row[of] - start, place[of]] = (1 + np.log(counts[of])) * self.idf[place[of]]
+            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            rows, cosines = self.nearest(vectors)
+            votes = (cosines * self.toxic[rows]).sum(axis=1) + PRIOR_VOTES * self.prior
+            score[some] = votes / (cosines.sum(axis=1) + PRIOR_VOTES)
+            nearest[some], near[some] = rows[:, 0], np.minimum(1, cosines[:, 0])
+        return score, nearest, near
+
+
+def build_index(terms: np.ndarray, idf: np.ndarray, row: np.ndarray, column: np.ndarray, weight: np.ndarray, toxic: np.ndarray, ids: np.ndarray, prior: float) -> Index:
+    """The index of examples whose vectors have ``weight`` at ``row`` and ``column``."""
+    largest, blocks = np.zeros((-(-len(ids) // BLOCK), len(terms))), []
+    order = np.argsort(row, kind="stable")
+    cut = np.searchsorted(row[order], np.arange(len(largest) + 1) * BLOCK)
+    for block, (start, end) in enumerate(zip(cut[:-1], cut[1:], strict=True)):
+        of = order[start:end]
+        found, place = np.unique(column[of], return_inverse=True)
+        weights = np.zeros((len(found), min(BLOCK, len(ids) - block * BLOCK)))
+        weights[place, row[of] - block * BLOCK] = weight[of]
+        largest[block, found] = weights.max(axis=1)
+        blocks.append((found, weights))
+    return Index(terms, idf, largest, blocks, toxic, ids, prior)
 
 
 def learn(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Index:
@@ -120,7 +144,7 @@ def learn(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
     n, n_toxic = len(label), int((label["toxic"] == 1).sum())
     if not 0 < n_toxic < n:
         none = np.zeros(0, np.int64)
-        return Index(none.view(np.uint64), none, none, none, none, none, none, n_toxic / n if n else 0.0)
+        return build_index(none.view(np.uint64), *[none] * 6, n_toxic / n if n else 0.0)
     uses = sample.mapInArrow(count_uses, "term long, df long, a long").groupBy("term").agg(F.sum("df").alias("df"), F.sum("a").alias("a"))
 
     def part(observed: Column, expected: Column) -> Column:
@@ -153,8 +177,7 @@ def learn(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
     order = np.lexsort((ids, heaviest))
     place = np.argsort(order)
     prior = float((rest.sum() + 0.5) / (len(rest) + 1))
-    return Index(terms, idf, place[example], column, weight, toxic.loc[ids].to_numpy()[order], ids[order], prior)
-
+    return build_index(terms, idf, place[example], column, weight, toxic.loc[ids].to_numpy()[order], ids[order], prior)
 
 
 RESULT = "score double, predicted int, nearest_doc_id long, similarity double"
@@ -173,12 +196,10 @@ def score_toxicity(documents: DataFrame, index: Index, keep: Sequence[str] = ("d
         index = sent.value
         for batch in slices(batches):
             text, term, count = term_counts(batch.column("text"), index.terms)
-            cut = np.searchsorted(text, np.arange(batch.num_rows + 1))
-            place = np.searchsorted(index.terms, term)
-            found = [index.score(place[a:b], count[a:b]) for a, b in zip(cut[:-1], cut[1:], strict=True)]
-            score, nearest, near = zip(*found, strict=True)
-            columns = [pa.array(score, pa.float64()), pa.array([int(x >= 0.5) for x in score], pa.int32())]
-            columns += [pa.array(nearest, pa.int64()), pa.array(near, pa.float64())]
+            score, nearest, near = index.score(text, np.searchsorted(index.terms, term), count, batch.num_rows)
+            none = nearest < 0
+            ids = pa.array(np.append(index.doc_id, 0)[nearest], pa.int64(), mask=none)
+            columns = [pa.array(score), pa.array((score >= 0.5).astype(np.int32)), ids, pa.array(near)]
             yield pa.RecordBatch.from_arrays([*map(batch.column, keep), *columns], [*keep, *names])
 
     fields = [f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in keep]
