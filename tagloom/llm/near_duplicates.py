@@ -18,6 +18,7 @@ The join works on distinct sets, so exact copies cost nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 LEAST_PART = 8  # similar sets have more than this part of the smaller one in common among their leading shingles
 FRAGMENTS = 8
+PICK_BITS = 26  # documents that go on are marked in a bitmap of 8 MB; those marked by chance only cost time
 HUBS = 4
 COMMON_SHARE = 0.005  # shingles in more of the documents than this come last; at most (mean set size / share) of them
 
@@ -74,16 +76,57 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _leading(common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies within a task count once
         for batch in slices(batches):
             shingles, text = shingle_sets(batch.column("text"), common)
             size, name = set_names(shingles, text, batch.num_rows)
+            fresh = np.array([x not in seen and not seen.add(x) for x in name.tolist()], bool)
             place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
-            leads = place < (size - (size * PERCENT + 99) // 100 + 1 + size // LEAST_PART)[text]
+            leads = fresh[text] & (place < (size - (size * PERCENT + 99) // 100 + 1 + size // LEAST_PART)[text])
             yield pa.RecordBatch.from_arrays([signed(shingles[leads]), signed(name[text[leads]])], ["shingle", "node"])
 
     return run
 
 
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shingle, node, met = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            shingle, node = (np.append(x, batch.column(c).to_numpy()) for x, c in ((shingle, "shingle"), (node, "node")))
+        if not len(shingle):
+            continue
+        new = np.append(True, (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1]))
+        shingle, node = shingle[new], node[new]
+        same = shingle[1:] == shingle[:-1]
+        before, after = np.append(met, same), np.append(same, False)
+        # Whether the last row has company is known only with the next batch.
+        out = np.flatnonzero((before | after)[: len(shingle) - (batch is not None)])
+        yield pa.RecordBatch.from_arrays([pa.array(shingle[out]), pa.array(node[out])], ["shingle", "node"])
+        shingle, node, met = shingle[-1:], node[-1:], bool(before[-1])
+
+
+def _shared(rows: DataFrame) -> DataFrame:
+    """The distinct ``rows (shingle, node)`` whose shingle another node has too, found in one pass over sorted rows."""
+    return rows.repartition("shingle").sortWithinPartitions("shingle", "node").mapInArrow(_met, "shingle long, node long")
+
+
+def _picked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` is among ``ids``, and a few others, without a shuffle of texts."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << PICK_BITS))
+    marks = ids.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
+    marks = marks.agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toPandas()
+    words_of_bits = np.zeros(1 << (PICK_BITS - 6), np.int64)
+    words_of_bits[marks["word"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
+    sent = texts.sparkSession.sparkContext.broadcast(words_of_bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("bit").to_numpy()
+            yield batch.select(["text"]).filter(pa.array((sent.value[at >> 6] >> (at & 63)) & 1 == 1))
+
+    return texts.select("text", bit.alias("bit")).mapInArrow(run, "text string")
+
+
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         shingles, text = shingle_sets(batch.column("text"))
@@ -98,13 +141,17 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _similar(pairs: DataFrame, fragments: DataFrame, sizes: DataFrame) -> DataFrame:
     """Those of ``pairs (a, b)`` that link: overlaps are counted in each fragment and summed."""
     def side(name: str) -> DataFrame:
-        return fragments.select(F.col("node").alias(name), "fragment", F.col("shingles").alias(f"in_{name}"))
+        return parts.withColumnsRenamed({"part": f"part_{name}", "shingles": f"in_{name}"})
 
+    # One key for set and fragment, so that both sides read one shuffle of the fragments.
+    parts = fragments.select(F.xxhash64("node", "fragment").alias("part"), "shingles").repartition("part")
     size_a, size_b = (sizes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
     possible = pairs.join(size_a, "a").join(size_b, "b").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT)
+    each = possible.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
     return (
-        possible.join(side("a"), "a")
-        .join(side("b"), ["b", "fragment"])
+        each.withColumns({f"part_{x}": F.xxhash64(x, "fragment") for x in "ab"})
+        .join(side("a"), "part_a")
+        .join(side("b"), "part_b")
         .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("in_a", "in_b")).alias("common"))
         .groupBy("a", "b", "n_a", "n_b")
         .agg(F.sum("common").alias("common"))
@@ -119,10 +166,9 @@ def _linkable(leads: DataFrame, fragments: DataFrame, sizes: DataFrame) -> DataF
     Only shingles that another set has too can be common to a pair. So they bound the size of a partner from above:
     ``largest``. A set whose bound lies below its own smallest partner is dropped.
     """
-    each = fragments.select("node", F.explode("shingles").alias("shingle"))
-    shared = each.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
+    shared = _shared(fragments.select(F.explode("shingles").alias("shingle"), "node"))
     known = (
-        each.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("n_shared")).join(sizes, "node")
+        shared.groupBy("node").agg(F.count("*").alias("n_shared")).join(sizes, "node")
         .withColumn("largest", F.floor(F.col("n_shared") * (100 + PERCENT) / PERCENT) - F.col("n_shingles"))
         .where(F.col("largest") * 100 >= F.col("n_shingles") * PERCENT)
         .select("node", "n_shingles", "largest")
@@ -131,7 +177,7 @@ def _linkable(leads: DataFrame, fragments: DataFrame, sizes: DataFrame) -> DataF
 
 
 def _across(leads: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs that share a leading shingle, lie in different components and have sizes that allow a link."""
+    """Pairs that share enough leading shingles, lie in different components and have sizes that allow a link."""
     placed = leads.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stored(placed, "placed")
     each = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
@@ -140,10 +186,13 @@ def _across(leads: DataFrame, labels: DataFrame) -> DataFrame:
     few = mixed.where("component != main").select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("node", "component", "n_shingles", "largest")))
     pairs = mixed.join(few, "shingle").where(
         (F.col("component") != F.col("component_2"))
+        & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("node_2")))  # each shared shingle once
         & (F.col("n_shingles") <= F.col("largest_2"))
         & (F.col("n_shingles_2") <= F.col("largest"))
     )
-    return pairs.select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")).distinct()
+    smaller = F.least("n_shingles", "n_shingles_2").alias("smaller")
+    pairs = pairs.groupBy(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b"), smaller).agg(F.count("*").alias("n"))
+    return pairs.where(F.col("n") > F.floor(F.col("smaller") / LEAST_PART)).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -163,17 +212,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     common = np.array([row[0] for row in common.collect()], np.int64).view(np.uint64)
     sets = described.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
 
-    leads = texts.mapInArrow(_leading(common), "shingle long, node long")
-    shared = leads.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    leads = stored(leads.join(shared, "shingle").distinct(), "leading_shingles")
-    # Copies of one set counted as several until here.
-    leads = leads.join(leads.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle"), "shingle")
+    leads = stored(_shared(texts.mapInArrow(_leading(common), "shingle long, node long")), "leading_shingles")
     least_partner = F.ceil(F.col("n_shingles") * PERCENT / 100)
     enough = F.col("n_leads") > F.floor(least_partner / LEAST_PART)
     n_leads = leads.groupBy("node").agg(F.count("*").alias("n_leads"))
     sizes = stored(sets.join(n_leads, "node").where(enough).drop("n_leads"), "sizes")
-    chosen = texts.join(sizes.select("doc_id").distinct(), "doc_id")
-    fragments = chosen.mapInArrow(_fragments, "node long, fragment int, shingles array<long>").dropDuplicates(["node", "fragment"])
+    fragments = _picked(texts, sizes).mapInArrow(_fragments, "node long, fragment int, shingles array<long>").dropDuplicates(["node", "fragment"])
     fragments = stored(fragments, "fragments")
     leads = stored(_linkable(leads, fragments, sizes.select("node", "n_shingles")), "linkable")
 
