@@ -34,13 +34,9 @@ ORDER_CHECKS = [
 def order_input_audit(orders: DataFrame, users: DataFrame, as_of: str) -> DataFrame:
     """Raw order rows by problem; every row counts, repeats included, except in ``repeated_rows``.
 
-    Copies share ``order_sk``, so rows are first grouped by it with their copy
-    count; each check then adds copy counts.
+    Equal rows are first grouped with their copy count; each check then adds copy counts.
     """
-    grouped = orders.groupBy("order_sk").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        *[F.first(c).alias(c) for c in orders.columns if c != "order_sk"],
-    )
+    grouped = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_copies"))
     joined = grouped.join(known_keys(users, "user_id", "_known"), F.col("user_id") == F.col("__known_key"), "left")
     d = strict_date("finish_time")
     a = F.lit(dt.date.fromisoformat(as_of))

@@ -109,8 +109,9 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def train_sentiment(labelled: DataFrame, max_iter: int = SVM_ITERATIONS) -> PipelineModel:
-    return sentiment_pipeline(max_iter).fit(labelled.where(~F.col("is_test")))
+def train_sentiment(labelled: DataFrame, max_iter: int = SVM_ITERATIONS, stop_words: list[str] | None = None) -> PipelineModel:
+    """The stored model carries its stop words, so scoring drops the same ones."""
+    return sentiment_pipeline(max_iter, stop_words=stop_words).fit(labelled.where(~F.col("is_test")))
 
 
 def evaluate_classifier(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

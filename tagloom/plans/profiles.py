@@ -66,9 +66,9 @@ def profile_page(spark: SparkSession, data_dir: str, page: int = 0, size: int =
 
 def profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All profile cells of the users who wrote a dissatisfied review."""
-    keys = Tables(spark, data_dir).goods_reviews.where(F.col("label") == 0).select("user_id")
-    cells = P.profile_cells(profiles(spark, data_dir))
-    return cells.join(keys.distinct(), "user_id", "left_semi")
+    keys = Tables(spark, data_dir).goods_reviews.where(F.col("label") == 0).select("user_id").distinct()
+    rows = profile_tag_rows(spark, data_dir).join(keys, "user_id", "left_semi")
+    return P.profile_cells(P.build_profiles(rows))
 
 
 def profile_range_scan_export(

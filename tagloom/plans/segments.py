@@ -52,12 +52,6 @@ def spending_tagging(spark: SparkSession, data_dir: str, as_of: str = AS_OF, tag
 
 def churned_high_spenders(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Win-back audience: high spenders whose loyalty tag is churned, with spend and last order date."""
-    t = Tables(spark, data_dir)
-    summary = O.user_order_summary(O.valid_orders(t.shop_orders), as_of)
-    high = S.spending_tags(summary, t.tag_dict).where(F.col("tag_value") == "high").select("user_id")
-    churned = O.loyalty_tags(summary, t.tag_dict).where(F.col("tag_value") == "churned").select("user_id")
-    return (
-        summary.join(high, "user_id", "left_semi")
-        .join(churned, "user_id", "left_semi")
-        .select("user_id", "m", "last_order_date")
-    )
+    summary = O.user_order_summary(O.valid_orders(Tables(spark, data_dir).shop_orders), as_of)
+    high, churned = S.spending_rule(F.col("m")) == S.HIGH, O.loyalty_rule() == O.CHURNED_RULE
+    return summary.where(high & churned).select("user_id", "m", "last_order_date")

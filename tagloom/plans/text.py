@@ -40,34 +40,40 @@ def review_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return RV.vector_cells(model.transform(corpus), "features", "tfidf")
 
 
-def train_and_store_sentiment(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+def train_and_store_sentiment(spark: SparkSession, data_dir: str, model_dir: str, stop_words: list[str] | None = None) -> DataFrame:
     """Fit the sentiment pipeline on the training reviews, store it, and evaluate held-out reviews."""
     labelled = store.checkpointed(RV.labelled_reviews(Tables(spark, data_dir).goods_reviews))
-    model = RV.train_sentiment(labelled)
+    model = RV.train_sentiment(labelled, stop_words=stop_words)
     model.write().overwrite().save(f"{model_dir}/model")
     stored = PipelineModel.load(f"{model_dir}/model")
     return RV.split_report(stored.transform(labelled))
 
 
-def sentiment_model_training(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Train and store the review sentiment classifier; report held-out accuracy."""
+def sentiment_model_training(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, stop_words: list[str] | None = None
+) -> DataFrame:
+    """Train and store the review sentiment classifier, without ``stop_words``; report held-out accuracy."""
     model_dir = model_dir or new_run_dir(spark, "sentiment_model")
-    report = train_and_store_sentiment(spark, data_dir, model_dir)
+    report = train_and_store_sentiment(spark, data_dir, model_dir, stop_words)
     report.write.mode("overwrite").json(f"{model_dir}/report")
     return spark.read.schema("train_rows bigint, test_rows bigint, majority_share double, test_accuracy double").json(f"{model_dir}/report")
 
 
 def sentiment_tagging(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, tag_table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    tag_table: str | None = None,
+    stop_words: list[str] | None = None,
 ) -> DataFrame:
     """Score every review with the stored sentiment model and store (user, item) sentiment tags.
 
-    Without a stored model, one is trained and stored first.
+    Without a stored model, one is trained and stored first, without ``stop_words``.
     """
     run = new_run_dir(spark, "sentiment_tags")
     if model_dir is None:
         model_dir = f"{run}/model_store"
-        sentiment_model_training(spark, data_dir, model_dir)
+        sentiment_model_training(spark, data_dir, model_dir, stop_words)
     tag_table = tag_table or f"{run}/tags"
     t = Tables(spark, data_dir)
     model = PipelineModel.load(f"{model_dir}/model")

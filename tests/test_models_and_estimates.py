@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tagloom.operators.reviews import train_sentiment
 from tagloom.operators.tagging import name_coded_tags
 from tagloom.plans import audiences, customer_value, models, segments, text
 from tests import compare as C
@@ -33,6 +34,15 @@ def test_sentiment_beats_majority_and_reloads(spark, mid, scratch):
     assert first == again
 
 
+def test_stored_sentiment_model_drops_its_stop_words(spark):
+    # Reviews made up for the test.
+    rows = [(f"u{i}", "1", f"{word} parcel number{i}", label) for i in range(20) for word, label in (("good", 1.0), ("bad", 0.0))]
+    labelled = spark.createDataFrame(rows, "user_id string, item_id string, content string, label double").withColumn("is_test", F.lit(False))
+    model = train_sentiment(labelled, stop_words=["parcel"])
+    tokens = [r.tokens for r in model.transform(labelled).select("tokens").collect()]
+    assert all("parcel" not in t and len(t) == 2 for t in tokens)
+
+
 def test_gender_prediction_beats_majority(spark, mid, scratch):
     tags = models.gender_prediction(spark, mid, scratch)
     report = spark.read.json(f"{scratch}/report").first()
