@@ -213,12 +213,12 @@ def test_nearest_examples_are_exact():
     weights = weights[weights.any(axis=1)]
     weights /= np.linalg.norm(weights, axis=1, keepdims=True)
     n = len(weights)
-    index = toxicity.Index(np.arange(12, dtype=np.uint64), np.ones(12), *np.nonzero(weights), weights[weights > 0], np.zeros(n), np.arange(n), 0.1)
-    for _ in range(30):
-        terms = np.sort(draw.choice(12, 3, replace=False))
-        query = draw.random(3)
-        _, cosines = index.nearest(terms, query)
-        assert np.allclose(cosines, np.sort(weights[:, terms] @ query)[::-1][: toxicity.NEIGHBOURS])
+    index = toxicity.build_index(np.arange(12, dtype=np.uint64), np.ones(12), *np.nonzero(weights), weights[weights > 0], np.zeros(n), np.arange(n), 0.1)
+    queries = draw.random((30, 12)) * (draw.random((30, 12)).argsort(axis=1) < 3)
+    rows, cosines = index.nearest(queries)
+    for query, found, near in zip(queries, rows, cosines, strict=True):
+        assert np.allclose(near, np.sort(weights @ query)[::-1][: toxicity.NEIGHBOURS])
+        assert np.allclose(near, weights[found] @ query)
 
 
 def test_unigram_base_and_better_model(docs, none, texts):
