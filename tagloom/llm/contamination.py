@@ -109,11 +109,13 @@ def find_passages(texts: pa.Array, passages: Passages) -> list[tuple[int, int, i
     for key, i in zip(keys[keep].tolist(), item[keep].tolist(), strict=True):
         t, width = (key >> 32) // len(sizes), 2 * (int(passages.edits[i]) + 1)
         begin = (key & 0xFFFFFFFF) * (width // 2) - int(sizes[i])
-        begin, width = max(0, begin), width + min(0, begin)
-        if width > 0:
-            edits = edits_in_band(passages.texts[i], data[offsets[t] + begin : offsets[t + 1]], width)
-            if edits <= passages.edits[i]:
-                best[t, i] = min(best.get((t, i), (edits, begin)), (edits, begin))
+        end = min(offsets[t + 1], offsets[t] + begin + sizes[i] + width)
+        # A passage that lost some of its first letters may begin before the text does; zeros match no letter.
+        near = np.append(np.zeros(max(0, -begin), np.uint8), data[offsets[t] + max(0, begin) : end])
+        edits = edits_in_band(passages.texts[i], near, width)
+        if edits <= passages.edits[i]:
+            found = edits, max(0, begin)
+            best[t, i] = min(best.get((t, i), found), found)
     return [(t, i, *found) for (t, i), found in best.items()]
 
 

@@ -182,6 +182,15 @@ def test_benchmark_passages_with_edits(spark, docs, none):
     assert contamination.benchmark_passages(docs, none.selectExpr("doc_id item_id", "text")).count() == 0
 
 
+def test_benchmark_passages_at_the_start_of_a_text(spark):
+    item = "The quick brown fox jumps over the lazy dog while seven wizards quietly brew a bitter potion of thyme and rue."
+    # Damaged on purpose for this test: letters are missing near the start or the end.
+    texts = [item, item[1:], item[:9] + item[10:], item[3:], item[:40] + item[41:], item[:-1], item[1:] + " and more", item[20:]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contamination.benchmark_passages(rows, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.edits, r.near_byte) for r in found) == [(0, 0, 0), (1, 1, 0), (2, 1, 0), (3, 3, 0), (4, 1, 0), (5, 1, 0), (6, 1, 0)]
+
+
 def labelled(spark):
     """300 texts; those with a word of abuse are toxic, and shouted ones are poor."""
     draw, rows = random.Random(3), []
