@@ -11,6 +11,8 @@ smaller id. Suffixes of the texts are compared in trees that hold only what can
    words, and in crowded groups by longer prefixes. A group is sorted into one tree of the words from the
    anchor on and one of the words before it, read backwards. Two suffixes share a window when they lie below
    a common node in both trees and the depths of the two nodes make 50 words.
+4. Where too many suffixes share a longer prefix too, as with a passage that very many documents quote, no tree
+   is built: the smallest document of each whole window is an aggregate, which no task has to hold.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.arrays import Words, signed, slices, words
+from tagloom.llm.arrays import PowerSums, Words, mix, signed, slices, words
 from tagloom.llm.corpus import read_documents, stored
 
 WINDOW = 50
@@ -33,6 +35,8 @@ BEFORE = WINDOW - PREFIX
 LONG_AFTER, LONG_BEFORE = 29, 22  # a window has 29 words from its anchor on, or 22 words before it
 GROUP_SUFFIXES = 20_000
 
+_SUMS = PowerSums(0x9FB21C651E98DF25)
+
 
 def anchors(found: Words) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors of all windows."""
@@ -123,6 +127,31 @@ def _grow_trees(rows: pd.DataFrame) -> pd.DataFrame:
     return out[end > 0]
 
 
+def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every whole window around each anchor, with a hash of its words."""
+    for batch in batches:
+        for from_row in range(0, batch.num_rows, 4096):
+            rows = batch.slice(from_row, 4096)
+            codes = np.frombuffer(b"".join(rows.column("context").to_pylist()), ">u4").reshape(rows.num_rows, BEFORE + WINDOW)
+            least, most = (rows.column(c).to_numpy()[:, None] for c in ("least", "most"))
+            left = np.arange(BEFORE + 1)
+            real = (least <= left) & (left <= most) & ((codes[:, BEFORE:] != 0).sum(axis=1)[:, None] >= WINDOW - left)
+            row, left = np.nonzero(real & ((codes[:, :BEFORE] != 0).sum(axis=1)[:, None] >= left))
+            begin = row * codes.shape[1] + BEFORE - left
+            hashes = _SUMS.between(_SUMS.sums(mix(codes.ravel().astype(np.uint64))), begin, begin + WINDOW)
+            columns = [rows.column(c).take(pa.array(row)) for c in ("key", "doc_id", "version")]
+            start = rows.column("at").to_numpy()[row] - left
+            yield pa.RecordBatch.from_arrays([*columns, signed(hashes), pa.array(start)], ["key", "doc_id", "version", "window", "start"])
+
+
+def _compare_windows(suffixes: DataFrame) -> DataFrame:
+    """The windows around the anchors of ``suffixes`` that a smaller document has too, each found by its hash."""
+    windows = suffixes.mapInArrow(_window_rows, "key long, doc_id long, version long, window long, start long")
+    firsts = windows.groupBy("key", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    hits = windows.join(firsts, ["key", "window"]).where("doc_id > first")
+    return hits.select("doc_id", "version", "start", (F.col("start") + WINDOW).alias("end"))
+
+
 def repeated_stretches(texts: DataFrame, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """``doc_id, version, start, end``: words that lie in windows which also start in a smaller document."""
     found = stored(texts.where("doc_id is not null").mapInArrow(_anchor_rows, "prefix long, doc_id long, version long, at long"), "anchors")
@@ -149,8 +178,11 @@ def repeated_stretches(texts: DataFrame, group_suffixes: int = GROUP_SUFFIXES) -
     dealt = suffixes.join(sizes, "short_key").withColumn("part", F.explode(F.when(F.col("n") > group_suffixes // 10, crowded).otherwise(usual)))
     dealt = stored(dealt.select("doc_id", "version", "at", "context", "part.*"), "suffixes")
     groups = max(1, -(-dealt.count() // group_suffixes))
-    dealt = dealt.withColumn("tree", F.pmod(F.xxhash64("key"), F.lit(groups)))
-    return dealt.groupBy("tree").applyInPandas(_grow_trees, "doc_id long, version long, start long, end long").union(copies)
+    # At most one key for every ``group_suffixes`` rows, so this side of the joins is small.
+    large = F.broadcast(dealt.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > group_suffixes).select("key"))
+    trees = dealt.join(large, "key", "left_anti").withColumn("tree", F.pmod(F.xxhash64("key"), F.lit(groups)))
+    found = trees.groupBy("tree").applyInPandas(_grow_trees, "doc_id long, version long, start long, end long")
+    return found.union(_compare_windows(dealt.join(large, "key", "left_semi"))).union(copies)
 
 
 def _whole_contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -82,6 +82,26 @@ def test_repeats_equal_brute_force(docs, none, texts):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_a_passage_in_most_texts_stays_out_of_the_trees(spark, monkeypatch):
+    quoted, limit = words(120, 7, 10_000), 100
+    found = {i: words(60, 2000 + i, 10_000) + quoted[i % 3 :] + words(60, 3000 + i, 10_000) for i in range(400)}
+    first, want = {}, set()
+    for i, w in found.items():
+        for j in range(len(w) - 49):
+            if first.setdefault(tuple(w[j : j + 50]), i) < i:
+                want.update((i, k) for k in range(j, j + 50))
+    grow = repeats._grow_trees
+
+    def grow_small(rows):
+        assert len(rows) <= 5 * limit, f"{len(rows)} suffixes in one group"
+        return grow(rows)
+
+    monkeypatch.setattr(repeats, "_grow_trees", grow_small)
+    texts = spark.createDataFrame([(i, 0, " ".join(w)) for i, w in found.items()], "doc_id long, version long, text string")
+    got = repeats.repeated_stretches(texts, group_suffixes=limit).collect()
+    assert {(r.doc_id, k) for r in got for k in range(r.start, r.end)} == want
+
+
 def test_packing_keeps_every_token_once(docs, none, texts):
     from tokenizers import Tokenizer
 
