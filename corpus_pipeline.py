@@ -2,6 +2,9 @@
 
 Each stage reads what the stage before it kept. The table between two stages is written as
 Parquet, so a lost executor or a restart costs at most one stage.
+
+Ids may be missing or repeated, so the first stage gives each row a ``row_id``, in the order of the
+ids and with missing ones last. The stages after it decide by that.
 """
 
 from __future__ import annotations
@@ -21,29 +24,35 @@ from tagloom.llm.toxicity import learn, score_toxicity
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+ROW_AS_ID, ID_AGAIN = {"doc_id": "own_id", "row_id": "doc_id"}, {"doc_id": "row_id", "own_id": "doc_id"}
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the labelled examples don't show to be toxic."""
     index = learn(docs, read_corpus(spark, sf_dir, "labels"))
-    return score_toxicity(docs, index, keep=docs.columns).where("predicted = 0").select(*docs.columns)
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    clean = score_toxicity(ordered, index, keep=docs.columns).where("predicted = 0")
+    return clean.select(*docs.columns, F.monotonically_increasing_id().alias("row_id"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id; rows without an id stay."""
-    groups = near_duplicates(docs)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Of each group of near duplicates, the document with the smallest id."""
+    groups = near_duplicates(docs.withColumnsRenamed(ROW_AS_ID))
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("row_id"))
+    return docs.join(dropped, "row_id", "left_anti").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those that lose all their words go."""
-    left = remove_repeats(docs).where("n_removed < n_words or n_words = 0")
+    left = remove_repeats(docs.withColumnsRenamed(ROW_AS_ID)).where("n_removed < n_words or n_words = 0").withColumnsRenamed(ID_AGAIN)
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark passage."""
-    leaks = benchmark_passages(docs, read_corpus(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(leaks, "leaks"), "doc_id", "left_anti")
+    leaks = benchmark_passages(docs.withColumnsRenamed(ROW_AS_ID), read_corpus(spark, sf_dir, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("row_id")).distinct()
+    return docs.join(stored(leaks, "leaks"), "row_id", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tagloom.llm import contamination, fingerprints, language_model, near_duplicates, packing, quality, repeats, sharding, token_counts, toxicity
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -268,3 +269,18 @@ def test_unigram_base_and_better_model(docs, none, texts):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (*want[r.doc_id][:2], n)
         assert r.base_score == pytest.approx(want[r.doc_id][2]) and r.score < 0
     assert language_model.score_texts(none.withColumn("learns", F.lit(True))).count() == 0
+
+
+def test_pipeline_decides_by_row_where_ids_are_missing_or_repeated(spark, scratch):
+    leak = " ".join(words(30, 20, 10_000))
+    a, b, c, d, e, f = (" ".join(words(80, 30 + i, 10_000)) for i in range(6))
+    rows = [(None, a), (None, a), (3, a), (5, b), (5, f"{c} {leak}"), (7, d), (7, d), (None, f"{leak} {e}"), (None, f)]
+    documents = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(3, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = documents
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, scratch), name.replace(" ", "_"))
+    left = Counter((r.doc_id, r.text) for r in docs.collect())
+    assert left == Counter([(3, a), (5, b), (7, d), (None, f)])
