@@ -35,6 +35,9 @@ def norm_text(value: str) -> str:
     return value.strip().lower()
 
 
+HAN_RUN = r"^\p{IsHan}"
+TEXT_RUNS = r"(\p{IsHan}+|[\p{L}\p{N}&&[^\p{IsHan}]]+)"
+
 # A token run is either a maximal run of Han characters or a maximal run of
 # other letters and digits; everything else only separates. The tokenizer is
 # one SQL expression so that a saved ML pipeline (SQLTransformer) can carry it.

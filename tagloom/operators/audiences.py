@@ -8,7 +8,9 @@ compares strings by their UTF-8 bytes, which orders code points).
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import combinations
+from operator import and_, or_
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -75,6 +77,22 @@ def compare(terms: DataFrame, op: str, bound: str, family: str | None = None) ->
     return terms.where(cond).select("user_id").distinct()
 
 
+def search_documents(docs: DataFrame, search: str, match: str = "all") -> DataFrame:
+    """The search documents that hold all terms of ``search``, or any of them.
+
+    Terms ``family:value`` are joined by ``|``; case, order, repeats and white space around them do not
+    matter. Whole terms are compared. A search without terms finds nobody.
+    """
+    if match not in ("all", "any"):
+        raise ValueError(f"match must be all or any, not {match!r}")
+    wanted = [term for term in _distinct_terms(search.split("|")) if term]
+    if not wanted:
+        return docs.limit(0)
+    terms = F.split(F.lower("user_tags"), r"\|", -1)
+    held = [F.array_contains(terms, term) for term in wanted]
+    return docs.where(reduce(and_ if match == "all" else or_, held))
+
+
 # ------------------------------------------------------------ definitions
 
 def parse_definitions(crowds: DataFrame) -> DataFrame:
@@ -155,6 +173,18 @@ def audience_sizes(members: DataFrame, crowds: DataFrame) -> DataFrame:
     )
 
 
+def member_digests(members: DataFrame) -> DataFrame:
+    """``crowd_id, members, digest_1, digest_2``: equal for equal member sets, whatever the order of the rows.
+
+    ``members`` must be distinct.
+    """
+    return members.groupBy("crowd_id").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.bit_xor(F.xxhash64("user_id")).alias("digest_1"),
+        F.bit_xor(F.xxhash64(F.lit(1), "user_id")).alias("digest_2"),
+    )
+
+
 def approx_audience_sizes(members: DataFrame, crowds: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of every audience size (0 exactly when empty).
 

@@ -43,3 +43,11 @@ def number_rows(df: DataFrame, order: Sequence[str], within: Sequence[str] = (),
     if total:
         found = found.withColumn(total, F.col("_total"))
     return found.select(*[c for c in df.columns if c not in (position, total)], position, *([total] if total else []))
+
+
+def number_pages(df: DataFrame, order: str, size: int) -> DataFrame:
+    """``position`` and ``page``, from 0 and with ``size`` rows each, of every row, followed by its own columns."""
+    if size <= 0:
+        raise ValueError("size must be > 0")
+    page = F.floor((F.col("position") - 1) / size).cast("long")
+    return number_rows(df, [order]).select("position", page.alias("page"), *[c for c in df.columns if c not in ("position", "page")])

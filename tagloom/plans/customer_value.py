@@ -12,7 +12,7 @@ from tagloom.operators.segments import spending_rule
 from tagloom.operators.tagging import name_coded_tags
 from tagloom.plans.common import AS_OF, Tables
 from tagloom.session import new_run_dir
-from tagloom.sources import store
+from tagloom.sources.tag_table import read_tag_table, write_tag_families
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +92,8 @@ def order_behavior_tagging(
     t = Tables(spark, data_dir)
     O.rejected_orders(t.shop_orders).write.mode("overwrite").parquet(f"{run}/rejected_orders")
     families = ["loyalty", "order_daypart"]
-    store.write_tag_families(order_behavior_tag_rows(spark, data_dir, as_of), tag_table, families)
-    return store.read_tag_table(spark, tag_table, families)
+    write_tag_families(order_behavior_tag_rows(spark, data_dir, as_of), tag_table, families)
+    return read_tag_table(spark, tag_table, families)
 
 
 def rfm_tag_rows(
@@ -107,8 +107,8 @@ def rfm_tag_rows(
 def rfm_tagging(spark: SparkSession, data_dir: str, as_of: str = AS_OF, tag_table: str | None = None) -> DataFrame:
     """Score every buyer on RFM and store the customer-value tier (family rfm)."""
     tag_table = tag_table or f"{new_run_dir(spark, 'rfm')}/tags"
-    store.write_tag_families(rfm_tag_rows(spark, data_dir, as_of), tag_table, ["rfm"])
-    return store.read_tag_table(spark, tag_table, ["rfm"])
+    write_tag_families(rfm_tag_rows(spark, data_dir, as_of), tag_table, ["rfm"])
+    return read_tag_table(spark, tag_table, ["rfm"])
 
 
 def top_rfm_tier_audience(

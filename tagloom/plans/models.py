@@ -13,6 +13,7 @@ from tagloom.operators.reviews import split_report
 from tagloom.plans.common import Tables
 from tagloom.session import new_run_dir
 from tagloom.sources import store
+from tagloom.sources.tag_table import read_tag_table, write_tag_families
 
 # Boosting rounds of the reference settings; early stopping on the
 # validation slice usually ends the fit far sooner.
@@ -45,8 +46,8 @@ def gender_prediction(spark: SparkSession, data_dir: str, out_dir: str | None =
     model = PipelineModel.load(f"{out_dir}/model")
     report = split_report(model.transform(G.training_rows(features)))
     report.write.mode("overwrite").json(f"{out_dir}/report")
-    store.write_tag_families(G.gender_tags(model, features, t.tag_dict), f"{out_dir}/tags", ["gender"])
-    return store.read_tag_table(spark, f"{out_dir}/tags", ["gender"])
+    write_tag_families(G.gender_tags(model, features, t.tag_dict), f"{out_dir}/tags", ["gender"])
+    return read_tag_table(spark, f"{out_dir}/tags", ["gender"])
 
 
 def propensity_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

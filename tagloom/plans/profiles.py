@@ -16,17 +16,17 @@ PROFILE_SCHEMA = "user_id string, user_tags map<string, array<string>>"
 DOC_SCHEMA = "user_id string, user_tags string"
 
 
-def profile_tag_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Tag rows of the order, RFM and spending jobs plus the current feed (repeats allowed:
-    profiles gather values as sets)."""
-    feed = current_tags(normalise_feed(Tables(spark, data_dir).user_tag_feed))
+def profile_tag_rows(spark: SparkSession, data_dir: str, feed: DataFrame | None = None, as_of: str = AS_OF) -> DataFrame:
+    """Tag rows of the order, RFM and spending jobs plus the current tags of ``feed``, by default the
+    whole imported one (repeats allowed: profiles gather values as sets)."""
+    feed = current_tags(normalise_feed(Tables(spark, data_dir).user_tag_feed if feed is None else feed))
     jobs = order_tag_rows(spark, data_dir, as_of, families=("loyalty", "order_daypart", "rfm", "spending"))
     cols = ["user_id", "tag_family", "tag_value"]
     return jobs.select(*cols).unionByName(feed.select(*cols))
 
 
-def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.build_profiles(profile_tag_rows(spark, data_dir))
+def profiles(spark: SparkSession, data_dir: str, feed: DataFrame | None = None) -> DataFrame:
+    return P.build_profiles(profile_tag_rows(spark, data_dir, feed))
 
 
 def profile_build(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from tagloom.operators import segments as S
 from tagloom.plans.common import AS_OF, Tables
 from tagloom.session import new_run_dir
 from tagloom.sources import store
+from tagloom.sources.tag_table import read_tag_table, write_tag_families
 
 
 def _rfm(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
@@ -46,8 +47,8 @@ def spending_tagging(spark: SparkSession, data_dir: str, as_of: str = AS_OF, tag
     clustered.select("user_id", "cluster").write.mode("overwrite").parquet(f"{run}/segments")
     averages = S.cluster_averages(clustered, by="user")
     tags = S.spending_tags(averages, t.tag_dict, col="avg_m")
-    store.write_tag_families(tags, tag_table, ["spending"])
-    return store.read_tag_table(spark, tag_table, ["spending"])
+    write_tag_families(tags, tag_table, ["spending"])
+    return read_tag_table(spark, tag_table, ["spending"])
 
 
 def churned_high_spenders(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:

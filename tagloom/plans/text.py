@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators import reviews as RV
+from tagloom.operators.lexicon import dictionary_words
 from tagloom.operators.tagging import tag_by_rule
 from tagloom.plans.common import Tables
 from tagloom.session import new_run_dir
 from tagloom.sources import store
+from tagloom.sources.tag_table import read_tag_table, write_tag_families
 
 
 def review_tokens(spark: SparkSession, data_dir: str, stop_words: list[str] | None = None) -> DataFrame:
@@ -18,6 +20,12 @@ def review_tokens(spark: SparkSession, data_dir: str, stop_words: list[str] | No
     return RV.review_tokens(Tables(spark, data_dir).goods_reviews, stop_words)
 
 
+def review_dictionary_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word tokens of every distinct review, with Chinese text cut into words of the review lexicon."""
+    tables = Tables(spark, data_dir)
+    return dictionary_words(tables.goods_reviews, tables.review_lexicon)
+
+
 def review_term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inverse document frequency of every review token over the whole corpus."""
     return RV.term_idf(Tables(spark, data_dir).goods_reviews)
@@ -79,5 +87,5 @@ def sentiment_tagging(
     model = PipelineModel.load(f"{model_dir}/model")
     scored = RV.score_reviews(model, t.goods_reviews).select("user_id", "item_id", "tag_rule")
     tags = tag_by_rule(scored, t.tag_dict, "item_sentiment", keep=["item_id"]).distinct()
-    store.write_tag_families(tags, tag_table, ["item_sentiment"])
-    return store.read_tag_table(spark, tag_table, ["item_sentiment"], with_item=True)
+    write_tag_families(tags, tag_table, ["item_sentiment"])
+    return read_tag_table(spark, tag_table, ["item_sentiment"], with_item=True)

@@ -120,6 +120,9 @@ TAG_CHANGES = _struct(
     ("changed_at", TimestampType()),
 )
 
+REVIEW_LEXICON = _struct(("word", StringType()), ("cost", IntegerType()))
+REVIEW_STOP_WORDS = _struct(("word", StringType()))
+
 # Tag rows, the canonical output of every tagging job.
 TAG_ROWS = _struct(
     ("user_id", StringType()),
@@ -140,4 +143,6 @@ TABLES = {
     "action_dim": ACTION_DIM,
     "crowds": CROWDS,
     "tag_changes": TAG_CHANGES,
+    "review_lexicon": REVIEW_LEXICON,
+    "review_stop_words": REVIEW_STOP_WORDS,
 }

@@ -1,15 +1,6 @@
-"""Tables the jobs maintain: the shared tag table and versioned snapshots.
-
-Two update styles are used:
-
-* Partitioned replacement. The shared tag table is partitioned by family and
-  a job replaces exactly its own families in one dynamic-overwrite write.
-  A family that gets no new rows still has to end up empty, so every write
-  carries one marker row (NULL user) per owned family; readers drop markers.
-* Snapshots. Tables that are merged with new input (current tags, member
-  sets, the catalogue) are written as numbered snapshot folders and never
-  over the snapshot being read. The newest folder with a ``_SUCCESS`` marker
-  is the current one.
+"""Snapshots: tables written as numbered folders, never over the one being read.
+
+The newest folder with a ``_SUCCESS`` marker is the current one.
 """
 
 from __future__ import annotations
@@ -37,6 +28,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly inside a folder."""
+    fs, hpath, _ = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared run folder and read it back.
 
@@ -109,49 +106,6 @@ def write_snapshot(
     return snapshot_id
 
 
-# --------------------------------------------------------------- tag table
-
-TAG_TABLE_SCHEMA = "user_id string, item_id string, tag_value string, tag_family string"
-
-
-def write_tag_families(tag_rows: DataFrame, path: str, families: list[str]) -> None:
-    """Store ``tag_rows`` in the shared tag table, replacing exactly ``families``.
-
-    The table is partitioned by ``tag_family``; one dynamic-overwrite write
-    replaces the owned families' partitions and leaves every other family as
-    it was. A row of a family the job does not own fails the write job
-    (checked inside the same pass, not by a separate scan). Item-level
-    tags (such as review sentiment) carry an ``item_id``; user-level tags
-    leave it NULL.
-    """
-    spark = tag_rows.sparkSession
-    item = F.col("item_id") if "item_id" in tag_rows.columns else F.lit(None).cast("string")
-    owned = F.when(F.col("tag_family").isin(families), F.col("tag_family")).otherwise(
-        F.raise_error(F.concat(F.lit("tag row outside the owned families: "), F.coalesce(F.col("tag_family"), F.lit("NULL"))))
-    )
-    rows = tag_rows.select("user_id", item.alias("item_id"), "tag_value", owned.cast("string").alias("tag_family"))
-    markers = spark.createDataFrame([(None, None, None, f) for f in families], TAG_TABLE_SCHEMA)
-    (
-        rows.unionByName(markers)
-        .repartition("tag_family", "user_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("tag_family")
-        .parquet(path)
-    )
-
-
-def read_tag_table(
-    spark: SparkSession, path: str, families: list[str] | None = None, with_item: bool = False
-) -> DataFrame:
-    """Tag rows of the shared tag table, optionally only some families (partition-pruned)."""
-    df = spark.read.schema(TAG_TABLE_SCHEMA).parquet(path)
-    if families is not None:
-        df = df.where(F.col("tag_family").isin(families))
-    cols = ["user_id", "item_id", "tag_family", "tag_value"] if with_item else ["user_id", "tag_family", "tag_value"]
-    return df.where(F.col("user_id").isNotNull()).select(*cols)
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder, cutting its lineage.
 
@@ -160,4 +114,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-

@@ -13,7 +13,7 @@ from tagloom.operators import catalogue as CAT
 from tagloom.operators.feed import current_tags, merge_current, normalise_feed
 from tagloom.plans import profiles as PR
 from tagloom.plans.common import Tables
-from tagloom.sources import store
+from tagloom.sources.tag_table import read_tag_table, write_tag_families
 from tagloom.sources.csv import BOM, read_csv
 from tagloom.streaming import ingest, item_counts
 from tests import compare as C
@@ -107,12 +107,12 @@ def test_family_write_replaces_only_owned_and_empties_missing(spark, scratch):
         [("u1", "rfm", "key_value"), ("u1", "recency", "over_30d"), ("u2", "loyalty", "repeat")],
         "user_id string, tag_family string, tag_value string",
     )
-    store.write_tag_families(rows, path, ["rfm", "recency", "loyalty"])
+    write_tag_families(rows, path, ["rfm", "recency", "loyalty"])
     new = spark.createDataFrame([("u3", "loyalty", "churned")], "user_id string, tag_family string, tag_value string")
-    store.write_tag_families(new, path, ["loyalty", "recency"])
-    once = sorted(store.read_tag_table(spark, path).collect())
-    store.write_tag_families(new, path, ["loyalty", "recency"])
-    assert sorted(store.read_tag_table(spark, path).collect()) == once
+    write_tag_families(new, path, ["loyalty", "recency"])
+    once = sorted(read_tag_table(spark, path).collect())
+    write_tag_families(new, path, ["loyalty", "recency"])
+    assert sorted(read_tag_table(spark, path).collect()) == once
     assert [tuple(r) for r in once] == [("u1", "rfm", "key_value"), ("u3", "loyalty", "churned")]
 
 
