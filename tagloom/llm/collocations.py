@@ -1,20 +1,23 @@
 """Collocations: phrases of two to four words that occur together more often than their parts suggest.
 
-Frequent phrases are found by partitioning. Each shard of the corpus is mined completely, with the
-support lowered to the shard's share of all words: a phrase frequent in the corpus must reach that
-in some shard. A first pass counts words; a second mines the pairs of frequent words; the last counts
-everything that may still be frequent in the whole corpus exactly, by its text. A phrase can't be more
-frequent than the pairs in it, so longer phrases are counted only where all their pairs are candidates.
-What the passes learn reaches the tasks as bit tables of a fixed size. These never miss a frequent
-phrase; on huge corpora they only exclude fewer of the rare ones, which the exact counts then do.
+Frequent phrases are found by partitioning. The corpus is cut into a few shards, and each is mined
+completely with the support lowered to one shard's share: a phrase that is frequent in the corpus must
+reach that in some shard. What is frequent in any shard is then counted exactly over the whole corpus,
+by its text. Shards are mined for words first, then for pairs of frequent words, then for longer
+phrases whose pairs are all frequent, since no phrase is more frequent than what it contains.
+
+Texts are dealt to the shards in turn, so copies that lie side by side don't gather in one. A shard may
+be far larger than a task's memory: tasks count hashes of its phrases in chunks and send them on
+packed, and each range of hashes is added up by itself. What one step finds
+reaches the next as a bit table of fixed size. The table never misses a frequent phrase; the
+more phrases a corpus has, the more rare ones slip through, and the exact counts exclude those.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +32,13 @@ SUPPORT = 30
 LONGEST = 4
 TOP = 2000
 INCLUDED = 80  # a phrase is dropped if a longer one has at least this share of its occurrences, in hundredths
-SHARD_WORDS = 3_000_000
-SHARD_PHRASES = 200_000
-FILTER_BITS = 27
+SHARDS = 2
+CHUNK_WORDS = 1_500_000  # words whose phrases a task counts before it sends them on
+CHUNK_PHRASES = 250_000
+BATCH_ROWS = 20_000
+RANGE_PHRASES = 1_000_000  # about so many counts of one shard are added up at once
+KEY_BITS = 40  # of a phrase's hash, while candidates are sought
+TABLE_BITS = 27
 
 _PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _BETWEEN = _PIECE_ENDS | np.isin(np.arange(256), [0x20, 0x09])
@@ -42,13 +49,14 @@ NAMES, KINDS = ["lang", "phrase", "size", "n"], [pa.string(), pa.string(), pa.in
 class Phrases:
     """The phrases of a batch of texts, by the hash of their words and language."""
 
-    def __init__(self, batch: pa.RecordBatch):
+    def __init__(self, batch: pa.RecordBatch, first_row: int = 0):
         self.words = words(batch["text"], lower=True, between=_BETWEEN)
         self.piece = np.cumsum(_PIECE_ENDS[self.words.data])[self.words.start]
         langs = batch["lang"].dictionary_encode()
         self.langs, self.lang = langs.dictionary.to_pylist(), np.asarray(langs.indices)[self.words.text]
         salts = [int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in self.langs]
         self.salt = np.array(salts, np.uint64)[self.lang] if salts else np.zeros(0, np.uint64)
+        self.shard = ((first_row + self.words.text) % SHARDS).astype(np.uint64)
 
     def of(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every phrase of ``size`` words."""
@@ -62,97 +70,141 @@ class Phrases:
 
 
 def _held(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys & np.uint64((1 << FILTER_BITS) - 1)
+    at = keys >> np.uint64(64 - KEY_BITS) & np.uint64((1 << TABLE_BITS) - 1)
     return (table[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def bit_table(keys: DataFrame) -> np.ndarray:
     """One bit for each possible ending of a key, set if a row of ``keys (key)`` has it: 16 MB at most."""
-    at = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
+    at = F.col("key").bitwiseAND((1 << TABLE_BITS) - 1)
     parts = keys.select(F.shiftright(at, 6).alias("part"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bits"))
     found = parts.groupBy("part").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    table = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
     table[np.asarray(found["part"])] = np.asarray(found["bits"]).view(np.uint64)
     return table
 
 
-def mine(batches: Iterator[pa.RecordBatch], size: int, candidates: np.ndarray | None, share: float) -> Iterator[pa.RecordBatch]:
-    """Hashes and counts of the phrases of ``size`` words that are frequent in a shard.
+def packed(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Sorted keys as the steps between them, lowest bytes first, so that they compress well; and their counts."""
+    steps = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
+    return steps[:, : KEY_BITS // 8].T.tobytes(), counts.astype(np.uint8).tobytes()
+
+
+def unpacked(steps: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    wide = np.zeros((len(counts), 8), np.uint8)
+    wide[:, : KEY_BITS // 8] = np.frombuffer(steps, np.uint8).reshape(KEY_BITS // 8, -1).T
+    return np.cumsum(wide.view(np.uint64)[:, 0]), np.frombuffer(counts, np.uint8)
 
-    ``share`` is the support for each word of the corpus. A shard leaves out what it counts fewer times than
-    that allows it, and as many occurrences of everything else. It says how many under a null key, so that
-    the sum over all shards, with these, never falls short of a phrase's true count.
-    """
-    held: list[np.ndarray] = []
-    n = 0
 
-    def mined() -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        hidden = max(0, math.ceil(share * n) - 1)
-        keys, counts = keys[counts > hidden], counts[counts > hidden] - hidden
-        return pa.RecordBatch.from_arrays([pa.concat_arrays([signed(keys), pa.nulls(1, pa.int64())]), pa.array([*counts, hidden], pa.int64())], ["key", "n"])
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the hashes of all words."""
+    for keys in _chunks(batches, lambda phrases: phrases.of(1)[1]):
+        keys, counts = np.unique(keys, return_counts=True)
+        yield pa.RecordBatch.from_arrays([signed(keys), pa.array(counts, pa.int64())], ["key", "n"])
 
+
+def mine(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], parts: np.ndarray, ranges: int, support: int) -> Iterator[pa.RecordBatch]:
+    """Packed counts of the phrases of these sizes whose words, or pairs if they have more than two, are all in ``parts``."""
+    def candidates(phrases: Phrases) -> np.ndarray:
+        part = 1 if sizes == (2,) else 2
+        known = np.zeros(len(phrases.piece) + LONGEST, bool)
+        at, keys = phrases.of(part)
+        known[at] = _held(parts, keys)
+        found = []
+        for size in sizes:
+            at, keys = phrases.of(size)
+            whole = np.all([known[at + i] for i in range(size - part + 1)], axis=0)
+            found.append(phrases.shard[at[whole]] << np.uint64(KEY_BITS) | keys[whole] >> np.uint64(64 - KEY_BITS))
+        return np.concatenate(found)
+
+    step = (1 << KEY_BITS) // ranges
+    starts = np.array([(shard << KEY_BITS) + i * step for shard in range(SHARDS) for i in range(ranges)], np.uint64)
+    for keys in _chunks(batches, candidates):
+        keys, counts = np.unique(keys, return_counts=True)
+        counts = np.minimum(counts, support)
+        cuts = [*np.searchsorted(keys, starts), len(keys)]
+        rows = [(i, *packed(keys[a:b] & np.uint64((1 << KEY_BITS) - 1), counts[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["part", "steps", "counts"])
+
+
+def frequent_keys(chunks: pa.Table, support: int) -> pa.Table:
+    """The keys that the chunks of one shard and range together count at least ``support`` times."""
+    keys, counts = map(np.concatenate, zip(*(unpacked(s.as_py(), n.as_py()) for s, n in zip(chunks["steps"], chunks["counts"]))))
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[0]]))
+    totals = np.add.reduceat(counts[order], first, dtype=np.int64)
+    return pa.table({"key": signed(keys[order][first[totals >= support]])})
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], keys_of: Callable[[Phrases], np.ndarray]) -> Iterator[np.ndarray]:
+    held, n, row = [], 0, 0
     for batch in slices(batches):
-        phrases = Phrases(batch)
-        at, keys = phrases.of(size)
-        if candidates is not None:
-            known = _held(candidates, phrases.of(1)[1])
-            keys = keys[np.all([known[at + i] for i in range(size)], axis=0)]
-        held.append(keys)
-        n += len(phrases.piece)
-        if n >= SHARD_WORDS:
-            yield mined()
+        phrases = Phrases(batch, row)
+        held.append(keys_of(phrases))
+        n, row = n + len(phrases.piece), row + batch.num_rows
+        if n >= CHUNK_WORDS:
+            yield np.concatenate(held)
             held, n = [], 0
     if held:
-        yield mined()
+        yield np.concatenate(held)
+
 
+def _table(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), KINDS)], NAMES)
 
-def count_exactly(batches: Iterator[pa.RecordBatch], known_words: np.ndarray, known_pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of all phrases that may be frequent, by text, and of all words of each language under a null phrase."""
+
+def count_exactly(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counts by text of the phrases in ``tables``, which hold words, pairs and longer ones, and of all words of each language under a null phrase."""
     found: dict[int, tuple[str, str, int]] = {}
-    counts: Counter[int] = Counter()
+    counts: list[tuple[np.ndarray, np.ndarray]] = []
     totals: Counter[str] = Counter()
 
-    def counted() -> pa.RecordBatch:
-        rows = [(*found[key], n) for key, n in counts.items()] + [(lang, None, 0, n) for lang, n in totals.items()]
+    def counted() -> Iterator[pa.RecordBatch]:
+        keys, inverse = np.unique(np.concatenate([k for k, _ in counts]), return_inverse=True)
+        sums = np.zeros(len(keys), np.int64)
+        np.add.at(sums, inverse, np.concatenate([n for _, n in counts]))
+        for a in range(0, len(keys), BATCH_ROWS):
+            yield _table([(*found[key], n) for key, n in zip(keys[a : a + BATCH_ROWS].tolist(), sums[a : a + BATCH_ROWS].tolist())])
+        yield _table([(lang, None, 0, n) for lang, n in totals.items()])
         for held in (found, counts, totals):
             held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), KINDS)], NAMES)
 
     for batch in slices(batches):
         phrases = Phrases(batch)
         totals.update(dict(zip(phrases.langs, np.bincount(phrases.lang, minlength=len(phrases.langs)).tolist())))
-        paired = np.zeros(len(phrases.piece) + LONGEST, bool)
-        at, keys = phrases.of(2)
-        paired[at] = _held(known_pairs, keys)
         for size in range(1, LONGEST + 1):
             at, keys = phrases.of(size)
-            known = np.all([paired[at + i] for i in range(size - 1)], axis=0) if size > 1 else _held(known_words, keys)
+            known = _held(tables[min(size, 3) - 1], keys)
             keys, first, n = np.unique(keys[known], return_index=True, return_counts=True)
-            for key, i, times in zip(keys.tolist(), at[known][first].tolist(), n.tolist()):
+            counts.append((keys, n))
+            at = at[known][first]
+            for i, key in enumerate(keys.tolist()):
                 if key not in found:
-                    found[key] = (phrases.langs[phrases.lang[i]], phrases.text(i, size), size)
-                counts[key] += times
-        if len(found) >= SHARD_PHRASES:
-            yield counted()
+                    found[key] = (phrases.langs[phrases.lang[at[i]]], phrases.text(at[i], size), size)
+        if len(found) >= CHUNK_PHRASES or sum(len(n) for _, n in counts) >= CHUNK_WORDS:
+            yield from counted()
     if totals:
-        yield counted()
+        yield from counted()
 
 
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, size, n`` of all phrases of one to four words with at least ``support`` occurrences, and ``lang, n`` of all words."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    context = docs.sparkSession.sparkContext
 
-    def candidates(size: int, parts: np.ndarray | None, share: float):
-        mined = texts.mapInArrow(lambda batches: mine(batches, size, parts and parts.value, share), "key long, n long")
-        found = stored(mined.groupBy("key").agg(F.sum("n").alias("n")), "phrases")
-        total, hidden = found.agg(F.sum("n"), F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0))).first()
-        return context.broadcast(bit_table(found.where(F.col("key").isNotNull() & (F.col("n") >= support - hidden)).select("key"))), total or 0
+    def share(keys: DataFrame):
+        return docs.sparkSession.sparkContext.broadcast(bit_table(keys))
+
+    local = -(-support // SHARDS)
 
-    known_words, total = candidates(1, None, 0)
-    known_pairs, _ = candidates(2, known_words, support / max(total, 1))
-    counted = texts.mapInArrow(lambda batches: count_exactly(batches, known_words.value, known_pairs.value), COUNTS)
+    words_found = stored(texts.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
+    ranges = 1 + (words_found.agg(F.sum("n")).first()[0] or 0) // (SHARDS * RANGE_PHRASES)
+    tables = [share(words_found.where(F.col("n") >= support).select(F.shiftright("key", 64 - KEY_BITS).alias("key")))]
+    for sizes in ((2,), tuple(range(3, LONGEST + 1))):
+        parts = tables[-1]
+        mined = texts.mapInArrow(lambda batches: mine(batches, sizes, parts.value, ranges, local), "part int, steps binary, counts binary")
+        tables.append(share(mined.groupBy("part").applyInArrow(lambda chunks: frequent_keys(chunks, local), "key long")))
+    counted = texts.mapInArrow(lambda batches: count_exactly(batches, [t.value for t in tables]), COUNTS)
     counted = stored(counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= support) | F.col("phrase").isNull()), "phrases")
     return counted.where("phrase is not null"), counted.where("phrase is null and n > 0").select("lang", "n")
 
