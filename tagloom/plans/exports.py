@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import audiences as A
 from tagloom.operators import profiles as P
+from tagloom.operators.feed import feed_terms
 from tagloom.operators.numbering import number_pages
+from tagloom.operators.reach import SUMMARY_SCHEMA, audience_summaries, group_reach
 from tagloom.plans.audiences import audience_sizes
 from tagloom.plans.common import Tables
 from tagloom.plans.profiles import PROFILE_SCHEMA, documents
 from tagloom.session import new_run_dir
 from tagloom.sources import store
-from tagloom.sources.versions import read_parts, read_rows, upsert_rows, write_parts
+from tagloom.sources.versions import last_write, read_parts, read_rows, upsert_rows, write_parts
 
 MEMBER_SCHEMA = "crowd_id int, user_id string"
 
@@ -65,3 +67,21 @@ def audience_catalog_refresh(spark: SparkSession, data_dir: str, size: int = 5,
     listed = number_pages(listed, "crowd_id", size)
     store.write_snapshot(listed, table)
     return store.read_snapshot(spark, table, listed.schema)
+
+
+def store_summaries(members: DataFrame, table: str) -> None:
+    """Store one small summary for each audience in ``members``; those of other audiences stay as they are."""
+    summaries = store.stored(audience_summaries(members), "audience_summaries")
+    write_parts(summaries, table, "crowd_id", [row.crowd_id for row in summaries.select("crowd_id").collect()])
+
+
+def audience_group_reach(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """How many users each group of audiences reaches, from the stored summaries in ``table``.
+
+    Without stored summaries, those of all audiences are written first.
+    """
+    table = table or f"{new_run_dir(spark, 'audience_summaries')}/summaries"
+    tables = Tables(spark, data_dir)
+    if not last_write(spark, table):
+        store_summaries(A.build_members(feed_terms(tables.user_tag_feed), A.parse_definitions(tables.crowds)), table)
+    return group_reach(tables.crowds, read_parts(spark, table, SUMMARY_SCHEMA, "crowd_id"))

@@ -114,3 +114,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+ROWS_PER_FILE = 1_000_000
+
+
+def dealt_by_size(df: DataFrame, column: str, key: str, counted: DataFrame | None = None) -> DataFrame:
+    """``df`` dealt out for a write partitioned by ``column``: a small partition goes to one task, and so into
+    one file, and a large one to as many as its rows need.
+
+    ``counted`` may give rows that are cheaper to count than ``df`` and at least as many. One row for
+    each partition is sent to all tasks.
+    """
+    files = F.ceil(F.count(F.lit(1)) / ROWS_PER_FILE).cast("int").alias("_files")
+    sizes = (df if counted is None else counted).groupBy(column).agg(files)
+    spread = df.join(F.broadcast(sizes), column)
+    return spread.repartition(column, F.pmod(F.xxhash64(key), F.col("_files"))).select(*df.columns)

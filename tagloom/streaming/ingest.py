@@ -23,8 +23,6 @@ FACT_SCHEMA = (
     "arrived_at timestamp, event_date date"
 )
 FACT_COLUMNS = ["user_id", "item_id", "event_time", "event_date", "action_type", "cate", "brand", "arrived_at"]
-# A day of any size is written by up to this many tasks in each batch.
-FILES_PER_DAY = 8
 ROW_KEY = ["user_id", "item_id", "event_time", "action_type", "cate", "brand", "arrived_at"]
 
 
@@ -38,8 +36,8 @@ def validity(action_ids: list[int]) -> F.Column:
 def apply_ingest_batch(batch: DataFrame, batch_id: int, fact_path: str, quarantine_path: str, action_ids: list[int]) -> None:
     """Quarantine the batch's invalid rows and append its new valid rows to the fact table.
 
-    The batch is read twice (once per output) from its fixed file offsets,
-    which is cheaper than caching every column. Existing facts are looked up
+    The batch is read once for each output, and its times once more to count the days' rows, from its
+    fixed file offsets, which is cheaper than caching every column. Existing facts are looked up
     only in the event-date partitions the batch touches: the semi join on the
     batch's dates lets dynamic partition pruning skip every other day.
     """
@@ -61,7 +59,8 @@ def apply_ingest_batch(batch: DataFrame, batch_id: int, fact_path: str, quaranti
         )
         cond = [valid[c].eqNullSafe(existing[c]) for c in ROW_KEY]
         new = valid.join(existing, cond, "left_anti")
-    new.select(*FACT_COLUMNS).repartition("event_date", F.pmod(F.xxhash64("user_id"), F.lit(FILES_PER_DAY))).write.mode("append").partitionBy("event_date").parquet(fact_path)
+    days = batch.where(ok).select(date_of_text("time").alias("event_date"))
+    store.dealt_by_size(new.select(*FACT_COLUMNS), "event_date", "user_id", days).write.mode("append").partitionBy("event_date").parquet(fact_path)
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, action_dim: DataFrame, fact_path: str,

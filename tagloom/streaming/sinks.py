@@ -10,7 +10,6 @@ the same merged rows, so the upsert is idempotent.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tagloom.sources import store
 
@@ -24,10 +23,6 @@ def upsert_partitioned(updates: DataFrame, path: str, keys: list[str], partition
         updates.unpersist()
 
 
-# A partition of any size is written by up to this many tasks.
-FILES_PER_PARTITION = 8
-
-
 def _upsert(spark, updates: DataFrame, path: str, keys: list[str], partition_col: str, schema: str) -> None:
     if store.path_exists(spark, path):
         # only the partitions the updates touch: the semi join lets dynamic partition pruning skip the rest
@@ -38,7 +33,7 @@ def _upsert(spark, updates: DataFrame, path: str, keys: list[str], partition_col
         merged = updates
     merged = store.checkpointed(merged)
     (
-        merged.repartition(partition_col, F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_PARTITION)))
+        store.dealt_by_size(merged, partition_col, keys[0])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

@@ -8,7 +8,7 @@ from tagloom.operators import audiences as A
 from tagloom.operators.numbering import number_pages, number_rows
 from tagloom.plans.exports import merge_profiles, refresh_export
 from tagloom.plans.profiles import PROFILE_SCHEMA
-from tagloom.sources import tag_table, versions
+from tagloom.sources import store, tag_table, versions
 
 TAGS = "user_id string, tag_family string, tag_value string"
 
@@ -116,6 +116,19 @@ def test_row_numbers_and_pages(spark):
     assert number_pages(df.limit(0), "id", 30).count() == 0
 
 
+def test_only_large_partitions_are_split(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_FILE", 100)
+    df = spark.range(1010).selectExpr("id", "if(id < 10, 'small', 'large') day").repartition(6)
+    # so small a table would go to one task in any case
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.dealt_by_size(df, "day", "id").write.partitionBy("day").parquet(f"{scratch}/days")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    small, large = (len(files(f"{scratch}/days/day={day}")) for day in ("small", "large"))
+    assert small == 1 and 2 <= large <= 10 and spark.read.parquet(f"{scratch}/days").count() == 1010
+
+
 def test_searched_documents_hold_whole_terms(spark):
     docs = [("u1", "job:Service|rank:owner"), ("u2", "job:service_lead|rank:owner"), ("u3", "rank:owner"), ("u4", "")]
     df = spark.createDataFrame(docs, "user_id string, user_tags string")
