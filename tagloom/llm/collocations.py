@@ -33,10 +33,10 @@ LONGEST = 4
 TOP = 2000
 INCLUDED = 80  # a phrase is dropped if a longer one has at least this share of its occurrences, in hundredths
 SHARDS = 2
-CHUNK_WORDS = 1_500_000  # words whose phrases a task counts before it sends them on
+CHUNK_WORDS = 750_000  # words whose phrases a task counts before it sends them on
 CHUNK_PHRASES = 250_000
 BATCH_ROWS = 20_000
-RANGE_PHRASES = 1_000_000  # about so many counts of one shard are added up at once
+RANGE_PHRASES = 500_000  # about so many counts of one shard are added up at once
 KEY_BITS = 40  # of a phrase's hash, while candidates are sought
 TABLE_BITS = 27
 
