@@ -132,8 +132,8 @@ def split_report(predictions: DataFrame, label: str = "label", prediction: str =
     return predictions.agg(
         F.count_if(~test).alias("train_rows"),
         n_test.alias("test_rows"),
-        (F.greatest(pos, n_test - pos) / n_test).alias("majority_share"),
-        (F.count_if(test & (F.col(label) == F.col(prediction))) / n_test).alias("test_accuracy"),
+        F.try_divide(F.greatest(pos, n_test - pos), n_test).alias("majority_share"),
+        F.try_divide(F.count_if(test & (F.col(label) == F.col(prediction))), n_test).alias("test_accuracy"),
     )
 
 

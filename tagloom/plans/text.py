@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.functions.text import tokenize
 from tagloom.operators import reviews as RV
 from tagloom.operators.lexicon import dictionary_words
 from tagloom.operators.tagging import tag_by_rule
@@ -67,6 +68,21 @@ def sentiment_model_training(
     return spark.read.schema("train_rows bigint, test_rows bigint, majority_share double, test_accuracy double").json(f"{model_dir}/report")
 
 
+def sentiment_with_stop_list(spark: SparkSession, data_dir: str, stop_list: str, model_dir: str | None = None) -> DataFrame:
+    """Train and store the sentiment classifier without the words of a text file, one a line in any case.
+
+    Reports how many tokens the labelled reviews have, how many of them were removed, and the held-out accuracy.
+    The stored model removes the same words when it scores reviews.
+    """
+    words = [word.lower() for word in RV.read_stop_words(spark, stop_list)]
+    report = train_and_store_sentiment(spark, data_dir, model_dir or new_run_dir(spark, "sentiment_model"), words).first()
+    labelled = RV.labelled_reviews(Tables(spark, data_dir).goods_reviews)
+    tokens, kept = F.size(tokenize("content")), F.size(tokenize("content", words))
+    figures = [F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(name) for n, name in ((tokens, "token_count"), (tokens - kept, "removed_count"))]
+    shares = [F.lit(report[name]).cast("double").alias(name) for name in ("majority_share", "test_accuracy")]
+    return labelled.agg(*figures).select("*", F.lit(report.test_rows).cast("bigint").alias("test_rows"), *shares)
+
+
 def sentiment_tagging(
     spark: SparkSession,
     data_dir: str,
