@@ -43,14 +43,16 @@ def _grams(data: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Passages:
-    """Benchmark items with an index of their q-grams."""
+    """Benchmark items with an index of their q-grams, in the order of the items."""
 
     ids: list[int]
     texts: list[np.ndarray]
     edits: np.ndarray
-    grams: np.ndarray
-    item: np.ndarray
-    at: np.ndarray
+    need: np.ndarray  # q-grams that an item keeps whatever the edits are
+    first: np.ndarray  # where each item's q-grams begin
+    distinct: np.ndarray  # all q-grams, sorted
+    gram: np.ndarray  # for each place in an item, the number of its q-gram in distinct
+    once: np.ndarray  # whether the item has this q-gram only there
     seen: np.ndarray
 
     @classmethod
@@ -59,15 +61,79 @@ class Passages:
         kept = [i for i, text in enumerate(texts) if len(text) >= Q]
         ids, texts = [items[i][0] for i in kept], [texts[i] for i in kept]
         size = np.array([len(text) for text in texts], np.int64)
-        grams = [_grams(text) for text in texts]
-        item = np.repeat(np.arange(len(texts)), [len(x) for x in grams])
-        at = np.concatenate([np.arange(len(x)) for x in grams]) if grams else np.zeros(0, np.int64)
-        grams = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
-        order = np.argsort(grams)
+        grams = np.concatenate([np.zeros(0, np.uint64), *map(_grams, texts)])
+        distinct, gram = np.unique(grams, return_inverse=True)
+        item = np.repeat(np.arange(len(texts)), size + 1 - Q)
+        _, which, times = np.unique(item * len(distinct) + gram, return_inverse=True, return_counts=True)
         seen = np.zeros(1 << _FILTER_BITS, bool)
-        seen[grams >> np.uint64(64 - _FILTER_BITS)] = True
+        seen[distinct >> np.uint64(64 - _FILTER_BITS)] = True
         edits = np.minimum((size * EDIT_SHARE).astype(np.int64), (size - Q) // Q)
-        return cls(ids, texts, edits, grams[order], item[order], at[order], seen)
+        first = np.append(0, np.cumsum(size + 1 - Q))
+        return cls(ids, texts, edits, size + 1 - Q - edits * Q, first, distinct, gram, times[which] == 1, seen)
+
+    def likely(self, grams: np.ndarray) -> list[int]:
+        """The items of which enough q-grams are among ``grams`` (numbers in distinct), wherever these lie."""
+        present = np.zeros(len(self.distinct), bool)
+        present[grams] = True
+        shared = np.append(0, np.cumsum(present[self.gram]))[self.first]
+        return np.flatnonzero(np.diff(shared) >= self.need).tolist()
+
+
+@dataclass
+class Hits:
+    """The q-grams of a slice of texts that occur in some benchmark item, sorted by q-gram."""
+
+    gram: np.ndarray
+    at: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, offsets: np.ndarray, passages: Passages) -> Hits:
+        grams = _grams(data)
+        at = np.flatnonzero(passages.seen[grams >> np.uint64(64 - _FILTER_BITS)])
+        gram = np.searchsorted(passages.distinct, grams[at])
+        real = np.flatnonzero(gram < len(passages.distinct))
+        real = real[passages.distinct[gram[real]] == grams[at[real]]]
+        real = real[at[real] + Q <= offsets[np.searchsorted(offsets, at[real], "right")]]
+        order = real[np.argsort(gram[real], kind="stable")]
+        return cls(gram[order], at[order], offsets)
+
+    def places(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each of ``grams`` occurs, and which of them it is."""
+        low, high = (np.searchsorted(self.gram, grams, side) for side in ("left", "right"))
+        times = high - low
+        return self.at[np.repeat(low - (np.cumsum(times) - times), times) + np.arange(times.sum())], np.repeat(np.arange(len(grams)), times)
+
+    def bands(self, passages: Passages, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """Text and number of each band of diagonals that shares enough q-grams with item ``i``.
+
+        Q-grams that the item has more than once would meet each other everywhere in a repetitive text. They are left out
+        and the bound is lowered by their number. If that leaves no bound, the item is mostly repetition itself:
+        then every place in the stretch of text below the band counts once, which can't be fewer than the pairs needed.
+        """
+        gram, once = (x[passages.first[i] : passages.first[i + 1]] for x in (passages.gram, passages.once))
+        size, step = len(passages.texts[i]), int(passages.edits[i]) + 1
+        bound = passages.need[i] - np.count_nonzero(~once)
+        if bound > 0:
+            own = np.flatnonzero(once)
+            at, which = self.places(gram[own])
+            text = np.searchsorted(self.offsets, at, "right") - 1
+            band = (at - self.offsets[text] - own[which] + size) // step
+            # Each diagonal belongs to the band that begins at its step and to the one before.
+            keys, counts = np.unique(np.concatenate([text << 32 | band, text << 32 | np.maximum(band - 1, 0)]), return_counts=True)
+            keys = keys[counts >= bound]
+            return keys >> 32, keys & 0xFFFFFFFF
+        at = np.sort(self.places(np.unique(gram))[0])
+        texts, counts = np.unique(np.searchsorted(self.offsets, at, "right") - 1, return_counts=True)
+        out = [np.zeros((2, 0), np.int64)]
+        for text in texts[counts >= passages.need[i]].tolist():
+            begin = np.arange(self.offsets[text] - size, self.offsets[text + 1], step)
+            inside = at[slice(*np.searchsorted(at, self.offsets[text : text + 2]))]
+            shared = np.searchsorted(inside, begin + size + 2 * step) - np.searchsorted(inside, begin)
+            band = np.flatnonzero(shared >= passages.need[i])
+            out.append(np.stack([np.full(len(band), text), band]))
+        text, band = np.concatenate(out, axis=1)
+        return text, band
 
 
 def edits_in_band(passage: np.ndarray, text: np.ndarray, band: int) -> int:
@@ -87,36 +153,27 @@ def find_passages(texts: pa.Array, passages: Passages) -> list[tuple[int, int, i
     """Text number, item number, edits and place of each passage found; the best place of each item in a text."""
     data, offsets = utf8(texts)
     data = plain(data)
-    grams = _grams(data)
-    at = np.flatnonzero(passages.seen[grams >> np.uint64(64 - _FILTER_BITS)])
-    low, high = (np.searchsorted(passages.grams, grams[at], side) for side in ("left", "right"))
-    times = high - low
-    hit = np.repeat(low - (np.cumsum(times) - times), times) + np.arange(times.sum())
-    at = np.repeat(at, times)
-    text = np.searchsorted(offsets, at, "right") - 1
-    inside = at + Q <= offsets[text + 1]
-    at, text, hit = at[inside], text[inside], hit[inside]
-    item = passages.item[hit]
-    sizes = np.array([len(x) for x in passages.texts], np.int64)
-    step = passages.edits[item] + 1
-    band = (at - offsets[text] - passages.at[hit] + sizes[item]) // step
-    pair = text * len(sizes) + item
-    # Each diagonal belongs to the band that begins at its step and to the one before.
-    keys, counts = np.unique(np.concatenate([pair << 32 | band, pair << 32 | np.maximum(band - 1, 0)]), return_counts=True)
-    item = (keys >> 32) % max(1, len(sizes))
-    keep = counts >= sizes[item] + 1 - Q - passages.edits[item] * Q
-    best: dict[tuple[int, int], tuple[int, int]] = {}
-    for key, i in zip(keys[keep].tolist(), item[keep].tolist(), strict=True):
-        t, width = (key >> 32) // len(sizes), 2 * (int(passages.edits[i]) + 1)
-        begin = (key & 0xFFFFFFFF) * (width // 2) - int(sizes[i])
-        end = min(offsets[t + 1], offsets[t] + begin + sizes[i] + width)
+    hits = Hits.of(data, offsets, passages)
+    sums = _SUMS.sums(_VALUES[data])
+    out = []
+    for i in passages.likely(hits.gram):
+        size, step = len(passages.texts[i]), int(passages.edits[i]) + 1
+        text, band = hits.bands(passages, i)
+        begin = band * step - size
         # A passage that lost some of its first letters may begin before the text does; zeros match no letter.
-        near = np.append(np.zeros(max(0, -begin), np.uint8), data[offsets[t] + max(0, begin) : end])
-        edits = edits_in_band(passages.texts[i], near, width)
-        if edits <= passages.edits[i]:
-            found = edits, max(0, begin)
-            best[t, i] = min(best.get((t, i), found), found)
-    return [(t, i, *found) for (t, i), found in best.items()]
+        before = np.maximum(0, -begin)
+        start = offsets[text] + begin + before
+        end = np.minimum(offsets[text + 1], offsets[text] + begin + size + 2 * step)
+        # Copies and repetitive texts show the same stretch again and again; each is aligned once.
+        stretch = _SUMS.between(sums, start, end) ^ mix((before << 32 | end - start).astype(np.uint64))
+        _, one, which = np.unique(stretch, return_index=True, return_inverse=True)
+        padded = (np.append(np.zeros(before[j], np.uint8), data[start[j] : end[j]]) for j in one.tolist())
+        edits = np.array([edits_in_band(passages.texts[i], near, 2 * step) for near in padded], np.int64)[which]
+        near_enough = np.flatnonzero(edits <= passages.edits[i])
+        order = near_enough[np.lexsort((begin[near_enough], edits[near_enough], text[near_enough]))]
+        best = order[np.unique(text[order], return_index=True)[1]]
+        out += zip(text[best].tolist(), [i] * len(best), edits[best].tolist(), np.maximum(0, begin[best]).tolist(), strict=True)
+    return out
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

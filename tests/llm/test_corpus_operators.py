@@ -5,10 +5,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -212,6 +214,50 @@ def test_benchmark_passages_at_the_start_of_a_text(spark):
     assert sorted((r.doc_id, r.edits, r.near_byte) for r in found) == [(0, 0, 0), (1, 1, 0), (2, 1, 0), (3, 3, 0), (4, 1, 0), (5, 1, 0), (6, 1, 0)]
 
 
+def fewest_edits(passage, text):
+    """Edit distance of ``passage`` to the part of ``text`` that is nearest to it."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(passage):
+        new = [i + 1]
+        for j, other in enumerate(text):
+            new.append(min(row[j] + (letter != other), row[j + 1] + 1, new[j] + 1))
+        row = new
+    return min(row)
+
+
+def test_benchmark_passages_equal_plain_alignment():
+    draw = random.Random(5)
+    items = [
+        "name the capital of each country: france ____________ peru ____________ chad",
+        "_" * 60,
+        "true or false? " * 5,
+        " ".join(words(20, 8)) + " end",
+        "which of the following is the largest planet of the solar system",
+    ]
+    texts = ["_" * 300, "true or false? " * 20, "which of the following " * 12, "", "short"]
+    for n in range(60):  # Damaged on purpose for this test: letters are lost, changed and added.
+        letters = list(items[n % 5])
+        for _ in range(draw.randrange(8)):
+            at = draw.randrange(len(letters))
+            letters[at : at + 1] = draw.choice([[], ["z"], [letters[at], "q"]])
+        texts.append(draw.choice(["", "before it ", "_" * 30]) + "".join(letters) + draw.choice(["", " and after", "_" * 20]))
+    passages = contamination.Passages.of(list(enumerate(items)))
+    got = {(t, i): edits for t, i, edits, _ in contamination.find_passages(pa.array(texts), passages)}
+    want = {(t, i): fewest_edits(item, text) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    assert got == {key: edits for key, edits in want.items() if edits <= passages.edits[key[1]]}
+
+
+def test_a_very_long_repetitive_text_is_searched_in_bounded_memory():
+    items = [(i, f"question {i}: the answer is " + "_" * (20 + 10 * i) + f" because of reason {i}") for i in range(20)]
+    text = "_" * 1_000_000 + items[3][1]
+    tracemalloc.start()
+    found = contamination.find_passages(pa.array([text]), contamination.Passages.of(items))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(i, edits) for _, i, edits, _ in found if i == 3] == [(3, 0)]
+    assert peak < 400_000_000
+
+
 def labelled(spark):
     """300 texts; those with a word of abuse are toxic, and shouted ones are poor."""
     draw, rows = random.Random(3), []
