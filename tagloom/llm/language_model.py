@@ -1,13 +1,14 @@
 """Log probabilities of whole texts under a model that mixes context predictors bit by bit.
 
-A text is a sequence of words and one end token. Each token falls into one of 4,096 classes by
+A text is a sequence of words and one end token. First comes whether the next token is known from training: the more
+unknown ones the text has had, the likelier is another. A known token falls into one of 4,096 classes by
 its hash. The 12 bits of the class are predicted one after another: every predictor has counted,
 over all training texts, how often a bit was set after its own hashed context and the bits before
 it. Their predictions are combined in the logistic domain by weights that a gate selects (the place of the
 bit), and the result is corrected by an adaptive map from predicted to observed probability. Weights and map
-are refined online, by training texts only, while the texts of a chunk are scored. Within its class a known
-token has its share of the class's count, and an unknown one is spelt out by a model of its
-letters.
+are refined online, by training texts only, while the texts of a chunk are scored. Within its class a token
+has its share of the class's count. An unknown word is spelt out by a model of its letters. Last, tokens that the text has had
+already become likelier, at the cost of all others. So the probabilities of all possible next tokens add up to at most 1.
 
 Token counts cover the whole corpus. They never meet in one place: the words of a chunk of documents are
 joined with their totals and brought back to that chunk.
@@ -29,6 +30,8 @@ CHUNK_BYTES = 16_000_000
 BITS = 12
 CONTEXT_BITS = (0, 6, 8, 8)
 TABLE_STARTS = np.cumsum([0, *(1 << (bits + BITS) for bits in CONTEXT_BITS)])
+MODEL_TRUST = 3000.0  # best on a validation fold of the training texts
+NOVELTY_TRUST = 20  # tokens of a text that weigh as much as the corpus in the share of unknown ones
 SPELLING_BITS = 13
 SPELLING_SLOTS = 256 << SPELLING_BITS
 PIECE = 4096
@@ -118,30 +121,35 @@ def _count_words(batches: pa.Table) -> pa.Table:
     return pa.table([chunk, signed(distinct), pa.array(counts)], ["chunk", "word", "n"])
 
 
-def _count_bits(common: np.ndarray):
+def _count_classes(common: np.ndarray):
+    """Counts of every class after every context, and of letters, as the non-empty pieces of one long table."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, TABLE_STARTS[-1]), np.uint32)
-        letters = np.zeros(SPELLING_SLOTS, np.int64)
+        counts = np.zeros(TABLE_STARTS[-1] + SPELLING_SLOTS, np.int64)
         for batch in slices(batches, limit=1 << 22):
             found = words(batch.column("text"), lower=True)
-            letters += _spelling_counts(found, np.unique(found.hashes, return_index=True)[1])
+            counts[TABLE_STARTS[-1] :] += _spelling_counts(found, np.unique(found.hashes, return_index=True)[1])
             hashes, first = tokens(found)
+            own = (hashes >> np.uint64(64 - BITS)).astype(np.int64)
             for context, begin, end in zip(contexts(hashes, first, common), TABLE_STARTS[:-1], TABLE_STARTS[1:], strict=True):
-                for bit in range(BITS):
-                    slot = (context << BITS) + _nodes(hashes, bit)
-                    for value in (0, 1):
-                        chosen = slot[_bits(hashes, bit) == value]
-                        if len(chosen):
-                            found_slots = np.bincount(chosen)
-                            counts[value, begin : begin + len(found_slots)] += found_slots.astype(np.uint32)
-        both = np.concatenate([counts.ravel(), letters.astype(np.uint32)]).reshape(-1, PIECE)
-        used = np.flatnonzero(both.any(axis=1))
+                counts[begin:end] += np.bincount((context << BITS) + own, minlength=end - begin)
+        pieces = counts.astype(np.uint32).reshape(-1, PIECE)
+        used = np.flatnonzero(pieces.any(axis=1))
         for some in np.array_split(used, max(1, len(used) // 256)):
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([both[i].tobytes() for i in some], pa.binary())], ["piece", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([pieces[i].tobytes() for i in some], pa.binary())], ["piece", "counts"])
 
     return run
 
 
+def log_odds(classes: np.ndarray) -> np.ndarray:
+    """For each context, a row of class counts becomes a row of log odds of the next bit, one for each run of bits before it."""
+    out = np.zeros(classes.shape, np.float32)
+    for bit in range(BITS):
+        off, on = np.moveaxis(classes.reshape(len(classes), 1 << bit, 2, -1).sum(axis=3), 2, 0)
+        out[:, 1 << bit : 2 << bit] = np.log((on + 0.4) / (off + 0.4))
+    return out
+
+
 def _add_pieces(table: pa.Table) -> pa.Table:
     total = np.zeros(PIECE, np.uint64)
     for counts in table.column("counts"):
@@ -184,9 +192,29 @@ class Mixer:
         return out
 
 
-def _score_chunk(sent, common: np.ndarray, total: int, distinct: int):
+def novelty(new: np.ndarray, first: np.ndarray, share: float) -> np.ndarray:
+    """The natural log probability that each token is new, or known, as it is, judged by the tokens of its text before it."""
+    before = np.append(0, np.cumsum(new))[:-1]
+    start = np.repeat(first[:-1], np.diff(first))
+    p = (before - before[start] + NOVELTY_TRUST * share) / (np.arange(len(new)) - start + NOVELTY_TRUST)
+    return np.log(np.where(new, p, 1 - p))
+
+
+def earlier(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, how often its text has had it before, and how many tokens its text has had before."""
+    place = np.arange(len(hashes))
+    start = np.repeat(first[:-1], np.diff(first))
+    key = mix(hashes + start.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    order = np.argsort(key, kind="stable")
+    fresh = np.append(True, key[order[1:]] != key[order[:-1]])[: len(key)]
+    times = np.zeros(len(key), np.int64)
+    times[order] = place - np.maximum.accumulate(np.where(fresh, place, 0))
+    return times, place - start
+
+
+def _score_chunk(sent, common: np.ndarray, total: int, distinct: int, new_share: float, trust: float):
     def run(texts: pa.Table, known: pa.Table) -> pa.Table:
-        odds, class_total, class_new, letter_cost = sent.value
+        odds, class_total, letter_cost = sent.value
         mixer = Mixer(odds)
         word = known.column("word").to_numpy().view(np.uint64)
         order = np.argsort(word)
@@ -200,12 +228,14 @@ def _score_chunk(sent, common: np.ndarray, total: int, distinct: int):
             c = count[np.searchsorted(word, hashes)]
             base = np.log10((c + 1) / (total + distinct + 1))
             own = (hashes >> np.uint64(64 - BITS)).astype(np.int64)
-            log = mixer.bits(hashes, first, common, learns)
-            log += np.log(np.where(c > 0, c, class_new[own]) / (class_total[own] + class_new[own]))
+            log = np.where(c > 0, mixer.bits(hashes, first, common, learns) + np.log(np.maximum(c, 1) / np.maximum(class_total[own], 1)), 0)
+            log += novelty(c == 0, first, new_share)
             spelt = np.append(0.0, np.cumsum(letter_cost[_letters(found)]))
             new = np.flatnonzero(c[np.arange(len(found.hashes)) + found.text] == 0)
-            # A spelling fixes the class, which has been paid for already.
-            log[new + found.text[new]] += spelt[found.end[new] + 1] - spelt[found.start[new]] + BITS * np.log(2)
+            log[new + found.text[new]] += spelt[found.end[new] + 1] - spelt[found.start[new]]
+            times, before = earlier(hashes, first)
+            with np.errstate(divide="ignore"):
+                log = np.logaddexp(np.log(times), np.log(trust) + log) - np.log(before + trust)
             columns = [batch.column("doc_id"), pa.array(~batch.column("learns").to_numpy(zero_copy_only=False)), pa.array(size)]
             columns += [pa.array(np.add.reduceat((c > 0).astype(np.int64), first[:-1])), pa.array(np.full(len(size), total))]
             columns += [pa.array(np.add.reduceat(x, first[:-1])) for x in (base, log / np.log(10))]
@@ -223,11 +253,12 @@ _KINDS = {"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64()}
 EMPTY = pa.schema([(part.split()[0], _KINDS[part.split()[1]]) for part in SCORES.split(", ")])
 
 
-def score_texts(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def score_texts(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES, trust: float = MODEL_TRUST) -> DataFrame:
     """A row for every row of ``documents (doc_id, text, learns)``: log10 probabilities of its text.
 
     The model and the unigram ``base_score`` learn from the rows where ``learns`` is true. A null text is empty: it has the
-    end token only. ``chunk_bytes`` of text are scored together, and bound what a task holds.
+    end token only. ``chunk_bytes`` of text are scored together, and bound what a task holds. ``trust`` is how many tokens of
+    a text weigh as much as the model.
     """
     spark = documents.sparkSession
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "learns").withColumn("version", F.xxhash64("text"))
@@ -242,24 +273,24 @@ def score_texts(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFra
     once = counted.where("first and total > 0")
     own = F.shiftrightunsigned("word", 64 - BITS)
     classes = once.groupBy(own.alias("class")).agg(F.sum("total"), F.count("*"), F.sum((F.col("total") == 1).cast("long"))).toPandas().to_numpy()
-    class_total, class_new = np.zeros(1 << BITS), np.full(1 << BITS, 0.5)
-    class_total[classes[:, 0].astype(int)], class_new[classes[:, 0].astype(int)] = classes[:, 1], classes[:, 3] + 0.5
-    total, distinct = int(classes[:, 1].sum()), int(classes[:, 2].sum())
+    class_total = np.zeros(1 << BITS)
+    class_total[classes[:, 0].astype(int)] = classes[:, 1]
+    total, distinct, single = (int(classes[:, i].sum()) for i in (1, 2, 3))
     common = [row[0] for row in once.orderBy(F.desc("total"), "word").limit(COMMON_WORDS).select("word").collect()]
     common = np.sort(np.array(common, np.int64).view(np.uint64))
 
-    pieces = rows.where("learns").select("text").mapInArrow(_count_bits(common), "piece long, counts binary")
-    flat = np.zeros((2 * int(TABLE_STARTS[-1]) + SPELLING_SLOTS) // PIECE * PIECE).reshape(-1, PIECE)
+    pieces = rows.where("learns").select("text").mapInArrow(_count_classes(common), "piece long, counts binary")
+    flat = np.zeros((int(TABLE_STARTS[-1]) + SPELLING_SLOTS) // PIECE * PIECE).reshape(-1, PIECE)
     for row in pieces.groupBy("piece").applyInArrow(_add_pieces, "piece long, counts binary").toLocalIterator():
         flat[row[0]] = np.frombuffer(row[1], np.uint64)
     flat = flat.ravel()
-    off, on = flat[: 2 * TABLE_STARTS[-1]].reshape(2, -1)
-    odds = np.log((on + 0.4) / (off + 0.4)).astype(np.float32)
-    letters = flat[2 * TABLE_STARTS[-1] :].reshape(-1, 256) + 0.01
+    odds = log_odds(flat[: TABLE_STARTS[-1]].reshape(-1, 1 << BITS)).ravel()
+    letters = flat[TABLE_STARTS[-1] :].reshape(-1, 256) + 0.01
     letter_cost = np.log(letters / letters.sum(axis=1, keepdims=True)).ravel().astype(np.float32)
-    sent = spark.sparkContext.broadcast((odds, class_total, class_new, letter_cost))
+    sent = spark.sparkContext.broadcast((odds, class_total, letter_cost))
+    new_share = (single + 1) / (total + 2)
     scored = rows.groupBy("chunk").cogroup(counted.select("chunk", "word", "total").groupBy("chunk"))
-    return scored.applyInArrow(_score_chunk(sent, common, total, distinct), SCORES)
+    return scored.applyInArrow(_score_chunk(sent, common, total, distinct, new_share, trust), SCORES)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

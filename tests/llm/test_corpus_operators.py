@@ -330,3 +330,13 @@ def test_pipeline_decides_by_row_where_ids_are_missing_or_repeated(spark, scratc
         docs = corpus_pipeline.stored(stage(spark, docs, scratch), name.replace(" ", "_"))
     left = Counter((r.doc_id, r.text) for r in docs.collect())
     assert left == Counter([(3, a), (5, b), (7, d), (None, f)])
+
+
+def test_probabilities_of_all_short_texts_add_up_to_at_most_one(spark):
+    draw = random.Random(4)
+    known, new = "abcdefgh", "ijklmnopqrstuvwxyz"
+    learnt = [(1000 + i, " ".join(draw.choice(known) for _ in range(draw.randrange(4))), True) for i in range(300)]
+    every = ["", *known, *new, *(f"{a} {b}" for a in known + new for b in known + new)]
+    rows = spark.createDataFrame([*((i, t, False) for i, t in enumerate(every)), *learnt], "doc_id long, text string, learns boolean")
+    total = sum(10**r.score for r in language_model.score_texts(rows).where("held_out").collect())
+    assert 0.3 < total <= 1
