@@ -109,7 +109,7 @@ def _spelling_counts(found: Words, chosen: np.ndarray) -> np.ndarray:
 def _count_words(batches: pa.Table) -> pa.Table:
     """The distinct tokens of a chunk and how often each occurs in training texts."""
     seen, times = [], []
-    for batch in slices(batches.to_batches(), limit=1 << 22):
+    for batch in slices(batches.to_batches()):
         hashes, first = tokens(words(batch.column("text"), lower=True))
         learns = np.repeat(batch.column("learns").to_numpy(zero_copy_only=False), np.diff(first))
         distinct, which = np.unique(hashes, return_inverse=True)
@@ -126,7 +126,7 @@ def _count_classes(common: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(TABLE_STARTS[-1] + SPELLING_SLOTS, np.int64)
-        for batch in slices(batches, limit=1 << 22):
+        for batch in slices(batches):
             found = words(batch.column("text"), lower=True)
             counts[TABLE_STARTS[-1] :] += _spelling_counts(found, np.unique(found.hashes, return_index=True)[1])
             hashes, first = tokens(found)
