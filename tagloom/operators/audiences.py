@@ -7,20 +7,14 @@ compares strings by their UTF-8 bytes, which orders code points).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import combinations
 from operator import and_, or_
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.shipping import ship_by_value
 from tagloom.functions.text import norm, norm_text, strip_ws
-from tagloom.operators.tagging import checked_broadcast
-
-ship_by_value(__name__)
 
 
 def _distinct_terms(terms: Iterable[str]) -> list[str]:
@@ -130,12 +124,10 @@ def definition_terms(definitions: DataFrame) -> DataFrame:
 def build_members(terms: DataFrame, definitions: DataFrame) -> DataFrame:
     """Members of every accepted definition in one pass: users holding all its terms.
 
-    The definitions (an audience catalogue, far smaller than the tag rows) are
-    broadcast after a size check; tag rows are matched once and counted per
-    (audience, user) with a map-side partial aggregation.
+    Tag rows are matched once and counted per (audience, user) with a map-side
+    partial aggregation.
     """
-    wanted = checked_broadcast(definition_terms(definitions))
-    matched = terms.select("user_id", "term").join(wanted, "term")
+    matched = terms.select("user_id", "term").join(definition_terms(definitions), "term")
     return (
         matched.groupBy("crowd_id", "user_id")
         .agg(F.count_distinct("term").alias("_n"), F.first("n_terms").alias("_need"))
@@ -188,8 +180,7 @@ def member_digests(members: DataFrame) -> DataFrame:
 def approx_audience_sizes(members: DataFrame, crowds: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of every audience size (0 exactly when empty).
 
-    Each task keeps a fixed-size sketch per audience instead of shuffling
-    distinct (audience, user) pairs.
+    Each task sends on one sketch of fixed size per audience.
     """
     est = members.groupBy("crowd_id").agg(F.approx_count_distinct("user_id", rsd).alias("est"))
     return (
@@ -200,26 +191,13 @@ def approx_audience_sizes(members: DataFrame, crowds: DataFrame, rsd: float = 0.
     )
 
 
-def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    acc: dict[tuple[int, int], int] = {}
-    for pdf in batches:
-        for crowds, weight in zip(pdf["pattern"], pdf["weight"]):
-            for a, b in combinations(sorted(crowds), 2):
-                acc[(a, b)] = acc.get((a, b), 0) + int(weight)
-    if acc:
-        keys = list(acc)
-        yield pd.DataFrame(
-            {"crowd_a": [k[0] for k in keys], "crowd_b": [k[1] for k in keys], "n": list(acc.values())}
-        )
-
-
 def overlap_matrix(members: DataFrame) -> DataFrame:
     """Shared members, combined members and Jaccard ratio of every pair of non-empty audiences.
 
     Users are first grouped by their membership pattern (the sorted audience
     ids they belong to), so the pair counting works on distinct patterns with
-    weights; each task folds its patterns into one table of pair counts before
-    the shuffle. Pairs with no shared member get 0.
+    weights, whose pairs are added up before the shuffle. Pairs with no shared
+    member get 0.
     """
     members = members.select("crowd_id", "user_id").distinct()
     sizes = members.groupBy("crowd_id").agg(F.count(F.lit(1)).alias("size"))
@@ -230,13 +208,13 @@ def overlap_matrix(members: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("weight"))
     )
     both = (
-        patterns.mapInPandas(_pair_counts, "crowd_a int, crowd_b int, n long")
+        patterns.select("weight", "pattern", F.explode("pattern").alias("crowd_a"))
+        .select("weight", "crowd_a", F.explode(F.filter("pattern", lambda crowd: crowd > F.col("crowd_a"))).alias("crowd_b"))
         .groupBy("crowd_a", "crowd_b")
-        .agg(F.sum("n").alias("both_size"))
+        .agg(F.sum("weight").alias("both_size"))
     )
-    small = checked_broadcast(sizes)
-    a = small.select(F.col("crowd_id").alias("crowd_a"), F.col("size").alias("size_a"))
-    b = small.select(F.col("crowd_id").alias("crowd_b"), F.col("size").alias("size_b"))
+    a = sizes.select(F.col("crowd_id").alias("crowd_a"), F.col("size").alias("size_a"))
+    b = sizes.select(F.col("crowd_id").alias("crowd_b"), F.col("size").alias("size_b"))
     pairs = a.join(b, F.col("crowd_a") < F.col("crowd_b"))
     both_size = F.coalesce(F.col("both_size"), F.lit(0)).cast("bigint")
     either = (F.col("size_a") + F.col("size_b") - both_size).cast("bigint")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.validity import strict_date, strict_timestamp
-from tagloom.operators.tagging import checked_broadcast
 
 
 def checks_to_rows(row: DataFrame, names: list[str]) -> DataFrame:
@@ -68,11 +67,9 @@ def action_input_audit(actions: DataFrame, users: DataFrame, goods: DataFrame, a
     mismatches (the item is in goods, but no goods row of it has the row's category) and
     late arrivals (valid time more than an hour before arrival)."""
     grouped = actions.groupBy(*ACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    goods_items = checked_broadcast(goods.select(F.col("item_id").alias("_g_item")).distinct())
-    goods_pairs = checked_broadcast(
-        goods.select(F.col("item_id").alias("_p_item"), F.col("cate").alias("_p_cate")).distinct().withColumn("_pair", F.lit(True))
-    )
-    ids = checked_broadcast(known_keys(action_dim, "action_id", "_known_action"))
+    goods_items = goods.select(F.col("item_id").alias("_g_item")).distinct()
+    goods_pairs = goods.select(F.col("item_id").alias("_p_item"), F.col("cate").alias("_p_cate")).distinct().withColumn("_pair", F.lit(True))
+    ids = known_keys(action_dim, "action_id", "_known_action")
     joined = (
         grouped.join(known_keys(users, "user_id", "_known_user"), F.col("user_id") == F.col("__known_user_key"), "left")
         .join(goods_items, F.col("item_id") == F.col("_g_item"), "left")

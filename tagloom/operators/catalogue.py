@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.text import strip_ws
-from tagloom.operators.tagging import checked_broadcast
 
 CATALOGUE_COLUMNS = [
     "tag_id", "tag_rule", "tag_name", "tag_name_cn", "tag_level", "tag_level_second", "tag_id_string", "tag_status",
@@ -91,7 +90,7 @@ def describe_tags(tag_rows: DataFrame, tag_dict: DataFrame, tag_ids=None, level_
         meta = meta.where(F.col("tag_id").isin(list(tag_ids)))
     elif level_second is not None:
         meta = meta.where(F.col("tag_level_second") == level_second)
-    return tag_rows.join(checked_broadcast(meta), ["tag_family", "tag_value"]).select(
+    return tag_rows.join(meta, ["tag_family", "tag_value"]).select(
         "user_id", "tag_family", "tag_value", "tag_id", "tag_id_string", "tag_level_second"
     )
 
@@ -129,7 +128,7 @@ def tag_hierarchy(described: DataFrame, types: DataFrame) -> DataFrame:
     grp = types.where(F.col("type_parent_id") == 0).select(
         F.col("type_id").alias("group_type_id"), F.col("type_name").alias("group_name")
     )
-    tree = checked_broadcast(fam.join(grp, "group_type_id", "left"))
+    tree = fam.join(grp, "group_type_id", "left")
     return described.join(tree, "tag_family", "left").select(
         *described.columns, "family_type_id", F.col("tag_family").alias("family_name"), "group_type_id", "group_name"
     )

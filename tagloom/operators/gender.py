@@ -23,25 +23,20 @@ SMOOTHING = 1.0
 def purchase_totals(lines: DataFrame) -> DataFrame:
     """Per user over distinct lines: exact spend, line count, and the top category with its lines.
 
-    The top category (ties to the smallest id) is an aggregation, ``min_by``,
-    over per-category counts, so no window spans a heavy buyer.
+    Lines are grouped by user and category, and these few rows are folded per user, so neither a
+    heavy buyer nor a window gathers lines. Ties go to the smallest category id. Users whose lines all
+    lack a category are left out.
     """
-    distinct = lines.distinct()
-    totals = distinct.groupBy("user_id").agg(
-        F.sum(F.col("price").cast(MONEY)).cast(MONEY).alias("total_amount"),
-        F.count(F.lit(1)).alias("total_order"),
+    per_category = lines.distinct().groupBy("user_id", "category_id").agg(
+        F.sum(F.col("price").cast(MONEY)).alias("spent"), F.count(F.lit(1)).alias("n")
     )
-    per_cat = (
-        distinct.where(F.col("category_id").isNotNull())
-        .groupBy("user_id", "category_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    order = F.struct((-F.col("n")).alias("neg_n"), F.col("category_id"))
-    top = per_cat.groupBy("user_id").agg(
-        F.min_by("category_id", order).alias("top_category"),
-        F.max("n").alias("top_category_count"),
+    known = F.when(F.col("category_id").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), F.col("category_id")))
+    return (
+        per_category.groupBy("user_id")
+        .agg(F.sum("spent").cast(MONEY).alias("total_amount"), F.sum("n").alias("total_order"), F.min(known).alias("top"))
+        .where("top IS NOT NULL")
+        .select("user_id", "total_amount", "total_order", F.col("top.category_id").alias("top_category"), (-F.col("top.neg_n")).alias("top_category_count"))
     )
-    return totals.join(top, "user_id")
 
 
 def purchase_features(users: DataFrame, lines: DataFrame) -> DataFrame:

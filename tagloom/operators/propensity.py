@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.split import is_test, split_bucket
-from tagloom.operators.tagging import checked_broadcast
 
 FEATURES = ["gender", "age", "user_lv_cd", "a1", "a2", "a3", "cate", "brand"]
 PURCHASE = 4
@@ -24,16 +23,13 @@ def training_table(actions: DataFrame, users: DataFrame, goods: DataFrame) -> Da
     """Distinct actions left-joined to users (by id) and goods (by item, category and brand).
 
     Missing goods attributes and ``item_sk`` become 0; label is 1 for a
-    purchase action. Goods is a fixed catalogue and is broadcast after a size
-    check; users join by key (adaptive execution splits a hot user's rows).
+    purchase action. Users join by key (adaptive execution splits a hot user's rows).
     """
     acts = actions.select("user_id", "item_id", "time", "action_type", "cate", "brand", "arrived_at").distinct()
     u = users.select("user_id", "gender", "age", "user_lv_cd")
-    g = checked_broadcast(
-        goods.select(
-            F.col("item_id").alias("_g_item"), F.col("cate").alias("_g_cate"), F.col("brand").alias("_g_brand"),
-            "item_sk", "a1", "a2", "a3",
-        )
+    g = goods.select(
+        F.col("item_id").alias("_g_item"), F.col("cate").alias("_g_cate"), F.col("brand").alias("_g_brand"),
+        "item_sk", "a1", "a2", "a3",
     )
     joined = acts.join(u, "user_id", "left").join(
         g,

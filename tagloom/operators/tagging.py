@@ -1,4 +1,4 @@
-"""Rule codes → tag rows, and the small-dimension join helper every job uses.
+"""Rule codes → tag rows.
 
 A tagging job first computes a rule code per user (``apply_rules``), then
 names it through the tag dictionary (``tag_by_rule``): the dictionary rows of
@@ -15,43 +15,6 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.bands import first_match
 
-# Largest estimated size (bytes) of a side we hint for broadcast when the
-# session sets no automatic-broadcast threshold.
-BROADCAST_BYTES = 10 * 1024 * 1024
-
-
-def _broadcast_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
-    try:
-        limit = int(str(value).rstrip("bB"))
-    except (TypeError, ValueError):
-        limit = BROADCAST_BYTES
-    return limit if limit > 0 else 0
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes and plan statistics), no job run."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def checked_broadcast(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    """Hint ``df`` for broadcast only when its estimated size is within the broadcast limit.
-
-    The estimate is the one Spark's own broadcast decision uses; it needs no
-    job. A side over the limit is left to the planner: a shuffle join, or a
-    broadcast chosen by adaptive execution once the real size is known.
-    """
-    limit = _broadcast_limit(df) if max_bytes is None else max_bytes
-    if limit and estimated_bytes(df) <= limit:
-        return F.broadcast(df)
-    return df
-
-
-def dimension_values(df: DataFrame, column: str) -> list:
-    """Distinct values of a dimension's key column, to use as literals in place of a join."""
-    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
-
 
 def apply_rules(df: DataFrame, rules: Sequence[tuple[Column, int]], out: str = "tag_rule") -> DataFrame:
     """Add a rule code: the first matching condition wins; no match gives NULL."""
@@ -67,12 +30,9 @@ def name_coded_tags(coded: DataFrame, tag_dict: DataFrame) -> DataFrame:
     """Tag rows from ``(user_id, tag_family, tag_rule, literal)`` rows of several families at once.
 
     Rows with a rule code are named through the dictionary (unknown codes
-    drop out); rows with a literal value keep it. One broadcast join serves
-    every family.
+    drop out); rows with a literal value keep it. One join serves every family.
     """
-    names = checked_broadcast(
-        tag_dict.select(F.col("tag_name_cn").alias("tag_family"), F.col("tag_rule").alias("_rule"), "tag_name")
-    )
+    names = tag_dict.select(F.col("tag_name_cn").alias("tag_family"), F.col("tag_rule").alias("_rule"), "tag_name")
     joined = coded.join(
         names, (coded["tag_family"] == names["tag_family"]) & (coded["tag_rule"] == names["_rule"]), "left"
     )
@@ -92,7 +52,7 @@ def tag_by_rule(
 
     Returns ``user_id, tag_family, tag_value`` plus any ``keep`` columns.
     """
-    names = checked_broadcast(family_rows(tag_dict, family))
+    names = family_rows(tag_dict, family)
     joined = coded.where(F.col(rule_col).isNotNull()).join(
         names, coded[rule_col] == names["tag_rule"], "inner"
     )

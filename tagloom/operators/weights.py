@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.validity import strict_timestamp
-from tagloom.operators.tagging import checked_broadcast, dimension_values
 from tagloom.sources.store import stored
 from tagloom.operators.topn import top_n_per_group
 
@@ -29,7 +28,7 @@ def valid_actions(actions: DataFrame, action_dim: DataFrame) -> DataFrame:
 
     Adds ``event_time`` (the time read as UTC) and ``action_id``.
     """
-    ids = checked_broadcast(action_dim.select(F.col("action_id").alias("_aid")))
+    ids = action_dim.select(F.col("action_id").alias("_aid"))
     return (
         actions.where(F.col("user_id").isNotNull())
         .withColumn("event_time", strict_timestamp("time"))
@@ -93,7 +92,7 @@ def usable_counts(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
     Maps cannot be compared, so a row's identity for de-duplication is its
     sorted entry list. Only actions of the dimension count.
     """
-    ids = checked_broadcast(action_dim.select(F.col("action_id")))
+    ids = action_dim.select("action_id")
     rows = (
         counts.where(_usable(counts))
         .select(*PAIR, F.array_sort(F.map_entries("tags")).alias("entries"))
@@ -128,7 +127,7 @@ def action_idf(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
 def with_tf_idf(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
     """Adds ``tf``, ``idf`` and ``action_weight`` to (user, item, action, n) rows with n > 0."""
     counts = stored(counts, "action_counts")
-    idf = checked_broadcast(action_idf(counts, action_dim))
+    idf = action_idf(counts, action_dim)
     pair_total = F.sum("n").over(Window.partitionBy(*PAIR))
     return (
         counts.where(F.col("n") > 0)
@@ -161,19 +160,17 @@ def decayed_weights(rollup: DataFrame, action_dim: DataFrame, as_of, rate: float
 def action_tfidf_matrix(counts: DataFrame, action_dim: DataFrame) -> DataFrame:
     """Dense TF-IDF: every action of the dimension for every pair whose counts total more than 0.
 
-    The action ids become a literal array
-    exploded per pair; the pair's counts are joined on the same (user, item)
-    partitioning, so the dense grid costs no extra shuffle.
+    A pair's counts are gathered in one map, which has at most one entry for each action, and the
+    pair then gets a row for every action: one shuffle and no join.
     """
-    ids = dimension_values(action_dim, "action_id")
     counts = stored(counts, "action_counts")
-    idf = checked_broadcast(action_idf(counts, action_dim).select("action_id", "idf"))
-    pairs = counts.groupBy(*PAIR).agg(F.sum("n").alias("total")).where(F.col("total") > 0)
-    grid = pairs.select(*PAIR, "total", F.explode(F.array(*[F.lit(i) for i in ids])).alias("action_id"))
-    dense = grid.join(counts.select(*PAIR, "action_id", "n"), [*PAIR, "action_id"], "left").join(idf, "action_id", "left")
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    tfidf = F.when(n > 0, n / F.col("total") * F.coalesce(F.col("idf"), F.lit(0.0))).otherwise(F.lit(0.0))
-    return dense.select(*PAIR, F.col("action_id").cast("int"), n.alias("n"), tfidf.alias("tfidf"))
+    action = F.struct(F.col("action_id").cast("int").alias("id"), "idf")
+    actions = action_idf(counts, action_dim).agg(F.collect_list(action)).scalar()
+    entry = F.struct(F.col("action_id").cast("int"), F.col("n").cast("bigint"))
+    pairs = counts.groupBy(*PAIR).agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(entry)).alias("counts"))
+    dense = pairs.where("total > 0").select(*PAIR, "total", "counts", F.explode(actions).alias("action"))
+    n = F.coalesce(F.try_element_at("counts", F.col("action.id")), F.lit(0).cast("bigint"))
+    return dense.select(*PAIR, F.col("action.id").alias("action_id"), n.alias("n"), (n / F.col("total") * F.col("action.idf")).alias("tfidf"))
 
 
 def item_preference(weights: DataFrame, weight_col: str = "tag_weight") -> DataFrame:

@@ -15,6 +15,7 @@ from tagloom.operators import audiences as A
 from tagloom.operators.feed import feed_terms
 from tagloom.plans.common import Tables
 from tagloom.session import new_run_dir
+from tagloom.sources import store
 from tagloom.streaming.feed_upsert import read_current, run_feed_upsert
 
 DEFAULT_TERMS = ("job:service", "rank:owner")
@@ -99,10 +100,14 @@ def audience_union(spark: SparkSession, data_dir: str, a: int = 1, b: int = 2) -
     return A.union(A.members_of(members, a), A.members_of(members, b))
 
 
-def audience_members_of(spark: SparkSession, data_dir: str, crowd: int = 1) -> DataFrame:
-    """All members of one audience, read from the member store with partition pruning."""
-    out_dir = new_run_dir(spark, "member_store")
-    audience_build_export(spark, data_dir, out_dir)
+def audience_members_of(spark: SparkSession, data_dir: str, crowd: int = 1, out_dir: str | None = None) -> DataFrame:
+    """All members of one audience, read from the part of the member store that holds them.
+
+    ``out_dir`` is the folder of an earlier :func:`audience_build_export`; without one there, all audiences are built first.
+    """
+    out_dir = out_dir or new_run_dir(spark, "member_store")
+    if not store.path_exists(spark, f"{out_dir}/members/_SUCCESS"):
+        audience_build_export(spark, data_dir, out_dir)
     return read_members(spark, f"{out_dir}/members", crowd).select("user_id").distinct()
 
 
@@ -120,9 +125,7 @@ def merge_member_batch(spark: SparkSession, store_path: str, batch: DataFrame) -
     batch = batch.select(F.col("crowd_id").cast("int"), "user_id")
     touched = batch.select("crowd_id").distinct()
     stored = read_members(spark, store_path).join(touched, "crowd_id", "left_semi")
-    from tagloom.sources.store import checkpointed
-
-    merged = checkpointed(A.add_members(stored, batch))
+    merged = store.checkpointed(A.add_members(stored, batch))
     (
         merged.hint("rebalance", "crowd_id")
         .write.mode("overwrite")

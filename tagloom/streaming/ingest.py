@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.validity import date_of_text, strict_timestamp
-from tagloom.operators.tagging import dimension_values
 from tagloom.sources import store
 from tagloom.sources.tables import read_stream
 
@@ -26,14 +25,14 @@ FACT_COLUMNS = ["user_id", "item_id", "event_time", "event_date", "action_type",
 ROW_KEY = ["user_id", "item_id", "event_time", "action_type", "cate", "brand", "arrived_at"]
 
 
-def validity(action_ids: list[int]) -> F.Column:
-    return F.coalesce(
-        F.col("user_id").isNotNull() & strict_timestamp("time").isNotNull() & F.col("action_type").isin(action_ids),
-        F.lit(False),
-    )
+def with_validity(batch: DataFrame, action_dim: DataFrame) -> DataFrame:
+    """``batch`` with a flag ``_valid``: the row has a user, a real time and a known action."""
+    known = action_dim.select(F.col("action_id").alias("_action")).distinct()
+    ok = F.col("user_id").isNotNull() & strict_timestamp("time").isNotNull() & F.col("_action").isNotNull()
+    return batch.join(known, F.col("action_type") == F.col("_action"), "left").withColumn("_valid", ok).drop("_action")
 
 
-def apply_ingest_batch(batch: DataFrame, batch_id: int, fact_path: str, quarantine_path: str, action_ids: list[int]) -> None:
+def apply_ingest_batch(batch: DataFrame, batch_id: int, fact_path: str, quarantine_path: str, action_dim: DataFrame) -> None:
     """Quarantine the batch's invalid rows and append its new valid rows to the fact table.
 
     The batch is read once for each output, and its times once more to count the days' rows, from its
@@ -42,10 +41,10 @@ def apply_ingest_batch(batch: DataFrame, batch_id: int, fact_path: str, quaranti
     batch's dates lets dynamic partition pruning skip every other day.
     """
     spark = batch.sparkSession
-    ok = validity(action_ids)
-    batch.where(~ok).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+    batch = with_validity(batch, action_dim)
+    batch.where("NOT _valid").drop("_valid").write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
     valid = (
-        batch.where(ok)
+        batch.where("_valid")
         .select(
             "user_id", "item_id", strict_timestamp("time").alias("event_time"), "action_type", "cate", "brand",
             "arrived_at", date_of_text("time").alias("event_date"),
@@ -59,17 +58,16 @@ def apply_ingest_batch(batch: DataFrame, batch_id: int, fact_path: str, quaranti
         )
         cond = [valid[c].eqNullSafe(existing[c]) for c in ROW_KEY]
         new = valid.join(existing, cond, "left_anti")
-    days = batch.where(ok).select(date_of_text("time").alias("event_date"))
+    days = batch.where("_valid").select(date_of_text("time").alias("event_date"))
     store.dealt_by_size(new.select(*FACT_COLUMNS), "event_date", "user_id", days).write.mode("append").partitionBy("event_date").parquet(fact_path)
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, action_dim: DataFrame, fact_path: str,
                quarantine_path: str, checkpoint: str) -> None:
     """Process everything available (``availableNow``) and stop; rerun to continue."""
-    action_ids = dimension_values(action_dim, "action_id")
     query = (
         stream.writeStream.foreachBatch(
-            lambda df, batch_id: apply_ingest_batch(df, batch_id, fact_path, quarantine_path, action_ids)
+            lambda df, batch_id: apply_ingest_batch(df, batch_id, fact_path, quarantine_path, action_dim)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.validity import strict_timestamp
-from tagloom.operators.tagging import dimension_values
 from tagloom.sources.tables import read_stream
 from tagloom.streaming.sinks import upsert_partitioned
 
@@ -21,10 +20,9 @@ COUNT_SCHEMA = "window_start timestamp, item_id string, action_type int, n bigin
 KEYS = ["window_start", "item_id", "action_type"]
 
 
-def hourly_counts(stream: DataFrame, action_ids: list[int], lateness: str = "1 day") -> DataFrame:
-    valid = stream.where(
-        F.col("user_id").isNotNull() & F.col("action_type").isin(action_ids)
-    ).withColumn("event_time", strict_timestamp("time")).where(F.col("event_time").isNotNull())
+def hourly_counts(stream: DataFrame, action_dim: DataFrame, lateness: str = "1 day") -> DataFrame:
+    known = stream.join(action_dim.select(F.col("action_id").alias("action_type")), "action_type", "left_semi")
+    valid = known.where(F.col("user_id").isNotNull()).withColumn("event_time", strict_timestamp("time")).where(F.col("event_time").isNotNull())
     return (
         valid.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour").alias("w"), "item_id", "action_type")
@@ -37,7 +35,7 @@ def hourly_counts(stream: DataFrame, action_ids: list[int], lateness: str = "1 d
 
 
 def run_hourly_counts(spark: SparkSession, stream: DataFrame, action_dim: DataFrame, sink: str, checkpoint: str) -> None:
-    counts = hourly_counts(stream, dimension_values(action_dim, "action_id"))
+    counts = hourly_counts(stream, action_dim)
     query = (
         counts.writeStream.outputMode("update")
         .foreachBatch(lambda df, _id: upsert_partitioned(df, sink, KEYS, "window_date", COUNT_SCHEMA))
