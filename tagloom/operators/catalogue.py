@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.text import strip_ws
+from tagloom.sources.store import stored
 
 CATALOGUE_COLUMNS = [
     "tag_id", "tag_rule", "tag_name", "tag_name_cn", "tag_level", "tag_level_second", "tag_id_string", "tag_status",
@@ -132,3 +133,33 @@ def tag_hierarchy(described: DataFrame, types: DataFrame) -> DataFrame:
     return described.join(tree, "tag_family", "left").select(
         *described.columns, "family_type_id", F.col("tag_family").alias("family_name"), "group_type_id", "group_name"
     )
+
+
+def catalogue_tree(types: DataFrame, tag_dict: DataFrame, tag_rows: DataFrame) -> DataFrame:
+    """The type tree with the tags, unused tags and distinct users under each branch.
+
+    Branches are the first-level types, their second-level types, and the families with tags in the
+    latter; ``path`` joins their ids and the family with ``/``. Types without tags have zeros; tags whose
+    type isn't in the tree count nowhere. ``tag_rows`` may repeat.
+    """
+    kinds = types.where("type_group = 'type'")
+    first = kinds.where("type_parent_id = 0").select(F.col("type_id").cast("string").alias("top"), "type_name")
+    second = kinds.select(F.col("type_parent_id").cast("string").alias("top"), "type_id", F.col("type_name").alias("name"))
+    second = second.join(first.select("top"), "top").withColumn("path", F.concat_ws("/", "top", "type_id"))
+
+    tags = tag_dict.join(second.select("top", "path", "type_id"), F.col("tag_level_second") == F.col("type_id"))
+    family = F.concat_ws("/", "path", "tag_name_cn")
+    tags = tags.select("tag_id", "tag_name", "tag_name_cn", F.array("top", "path", family).alias("paths"), family.alias("path"))
+    branches = first.select(F.col("top").alias("path"), F.col("type_name").alias("name")).unionByName(second.select("path", "name"))
+    branches = branches.unionByName(tags.select("path", F.col("tag_name_cn").alias("name")).distinct())
+
+    holders = tag_rows.select("user_id", F.col("tag_family").alias("tag_name_cn"), F.col("tag_value").alias("tag_name"))
+    held = stored(holders.join(tags, ["tag_name_cn", "tag_name"]).select("user_id", "tag_id", "paths").distinct(), "held_tags")
+    users = held.select("user_id", F.explode("paths").alias("path")).distinct().groupBy("path").agg(F.count(F.lit(1)).alias("users"))
+    used = held.select("tag_id").distinct().withColumn("used", F.lit(True))
+    counts = (
+        tags.select("tag_id", F.explode("paths").alias("path")).distinct().join(used, "tag_id", "left")
+        .groupBy("path").agg(F.count(F.lit(1)).alias("tags"), F.count_if(F.col("used").isNull()).alias("unused_tags"))
+    )
+    zero = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tags", "unused_tags", "users")]
+    return branches.join(counts, "path", "left").join(users, "path", "left").select("path", "name", *zero)

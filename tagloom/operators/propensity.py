@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import FMClassifier, GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import MaxAbsScaler, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,14 +116,18 @@ def purchase_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.groupBy("user_id", "item_id").agg(F.max(p).alias("probability"))
 
 
-def fm_pipeline(factors: int = 5, iterations: int = 5, step: float = 0.01, init_std: float = 0.01, seed: int = 11) -> Pipeline:
-    """Second-order factorization machine on max-abs scaled features (labels 0/1 inside)."""
+def fm_pipeline(factors: int = 5, iterations: int = 20, step: float = 0.03, init_std: float = 0.01, seed: int = 11,
+                width: int = 4096) -> Pipeline:
+    """Second-order factorization machine over categories (labels 0/1 inside).
+
+    Every feature is a code, not an amount, so each of its values gets a weight and factors of its own; values
+    are hashed into ``width`` places. More iterations soon fit single brands and users.
+    """
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw"),
-            MaxAbsScaler(inputCol="raw", outputCol="features"),
+            FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=width),
             FMClassifier(featuresCol="features", labelCol="label01", factorSize=factors, maxIter=iterations,
-                         stepSize=step, initStd=init_std, solver="gd", seed=seed),
+                         stepSize=step, initStd=init_std, solver="adamW", seed=seed),
         ]
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import audiences as A
 from tagloom.operators.feed import feed_terms
+from tagloom.operators.lookalikes import lookalikes
 from tagloom.plans.common import Tables
 from tagloom.session import new_run_dir
 from tagloom.sources import store
@@ -115,6 +116,11 @@ def audience_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.overlap_matrix(_members(spark, data_dir))
 
 
+def lookalike_audience(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
+    """For every stored audience, the ``size`` users outside it who resemble its members most."""
+    return lookalikes(_terms(spark, data_dir), A.parse_definitions(Tables(spark, data_dir).crowds), size)
+
+
 def merge_member_batch(spark: SparkSession, store_path: str, batch: DataFrame) -> DataFrame:
     """Add a batch of (crowd_id, user_id) rows to the member store in place, without duplicates.
 

@@ -9,6 +9,7 @@ from tagloom.operators import catalogue as C
 from tagloom.operators.profiles import paginate
 from tagloom.plans.common import AS_OF, Tables
 from tagloom.plans.customer_value import order_tag_rows
+from tagloom.plans.profiles import profile_tag_rows
 from tagloom.session import new_run_dir
 from tagloom.sources import store
 
@@ -49,3 +50,9 @@ def tag_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     described = C.describe_tags(computed_tag_rows(spark, data_dir), t.tag_dict, None, None)
     return C.tag_hierarchy(described, C.tag_types(t.tag_dict))
+
+
+def tag_catalog_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tag catalogue as its type tree, with the tags, unused tags and users under each branch."""
+    t = Tables(spark, data_dir)
+    return C.catalogue_tree(t.tags_type, t.tag_dict, profile_tag_rows(spark, data_dir))

@@ -120,6 +120,12 @@ TAG_CHANGES = _struct(
     ("changed_at", TimestampType()),
 )
 
+TAGS_TYPE = _struct(
+    ("type_id", LongType()),
+    ("type_name", StringType()),
+    ("type_parent_id", LongType()),
+    ("type_group", StringType()),
+)
 REVIEW_LEXICON = _struct(("word", StringType()), ("cost", IntegerType()))
 REVIEW_STOP_WORDS = _struct(("word", StringType()))
 
@@ -143,6 +149,7 @@ TABLES = {
     "action_dim": ACTION_DIM,
     "crowds": CROWDS,
     "tag_changes": TAG_CHANGES,
+    "tags_type": TAGS_TYPE,
     "review_lexicon": REVIEW_LEXICON,
     "review_stop_words": REVIEW_STOP_WORDS,
 }

@@ -66,8 +66,9 @@ def test_propensity_training_and_scoring(spark, mid, scratch):
     assert C.rows_of_spark(scores) == C.rows_of_spark(again)
 
 
-def test_fm_close_to_majority(spark, mid, scratch):
+def test_fm_ranks_unseen_users(spark, mid, scratch):
     report = models.fm_training(spark, mid, scratch).first()
+    assert spark.read.json(f"{scratch}/auc").first().test_auc > 0.58
     assert report.test_rows > 0 and report.test_accuracy >= 0.9 * report.majority_share
 
 
