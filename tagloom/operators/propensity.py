@@ -14,6 +14,7 @@ from tagloom.functions.split import is_test, split_bucket
 
 FEATURES = ["gender", "age", "user_lv_cd", "a1", "a2", "a3", "cate", "brand"]
 PURCHASE = 4
+MOST_COPIES = 100  # rows that one weighted training row may stand for
 ROW_COLUMNS = [
     "user_id", "item_id", "action_type", "gender", "age", "user_lv_cd", "item_sk", "a1", "a2", "a3", "cate", "brand", "label",
 ]
@@ -83,21 +84,33 @@ def propensity_pipeline(max_iter: int = 300, step: float = 0.023, depth: int = 5
     gbt = GBTClassifier(
         featuresCol="features", labelCol="label_d", maxIter=max_iter, stepSize=step, maxDepth=depth,
         subsamplingRate=sampling, featureSubsetStrategy=str(sampling), seed=seed, lossType="logistic",
-        validationIndicatorCol="is_validation", validationTol=0.0, maxBins=max_bins,
+        validationIndicatorCol="is_validation", validationTol=0.0, maxBins=max_bins, weightCol="weight",
     )
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), gbt])
 
 
 def prepare(rows: DataFrame) -> DataFrame:
-    return with_splits(complete_rows(rows)).withColumn("label_d", F.col("label").cast("double"))
+    """Distinct combinations of features, label and split among the complete rows, with ``weight`` for their number.
+
+    The features are codes, so a growing log repeats combinations far more often than it adds new ones, and
+    every boosting round reads each only once. One with over ``MOST_COPIES`` copies comes as several rows,
+    so that row sampling never leaves out a large share of the log at once.
+    """
+    kinds = with_splits(complete_rows(rows)).groupBy(*FEATURES, "label", "is_test", "is_validation").agg(F.count(F.lit(1)).alias("copies"))
+    parts = F.ceil(F.col("copies") / MOST_COPIES).cast("int")
+    return kinds.select(
+        *FEATURES, F.col("label").cast("double").alias("label_d"), "is_test", "is_validation",
+        F.explode(F.array_repeat(F.col("copies") / parts, parts)).alias("weight"),
+    )
 
 
 def train_propensity(prepared: DataFrame, **params) -> PipelineModel:
     return propensity_pipeline(**params).fit(prepared.where(~F.col("is_test")))
 
 
-def roc_auc(predictions: DataFrame, label: str = "label_d") -> float:
-    return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0).evaluate(predictions)
+def roc_auc(predictions: DataFrame, label: str = "label_d", weight: str | None = "weight") -> float:
+    evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0)
+    return (evaluator.setWeightCol(weight) if weight else evaluator).evaluate(predictions)
 
 
 def feature_ranking(model: PipelineModel, spark) -> DataFrame:

@@ -61,15 +61,15 @@ def training_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return PP.null_audit(propensity_training_rows(spark, data_dir))
 
 
-def train_and_store_propensity(spark: SparkSession, data_dir: str, out_dir: str, rounds: int = PROPENSITY_ROUNDS) -> PipelineModel:
-    rows = store.checkpointed(propensity_training_rows(spark, data_dir))
+def train_and_store_propensity(rows: DataFrame, out_dir: str, rounds: int = PROPENSITY_ROUNDS) -> PipelineModel:
+    """Fit the boosted trees to stored training rows; keeps the model, the row counts and the held-out AUC."""
+    spark = rows.sparkSession
     PP.null_audit(rows).write.mode("overwrite").json(f"{out_dir}/row_counts")
-    prepared = PP.prepare(rows).persist()
+    prepared = store.stored(PP.prepare(rows), "propensity_combinations")
     model = PP.train_propensity(prepared, max_iter=rounds)
     model.write().overwrite().save(f"{out_dir}/model")
     auc = PP.roc_auc(model.transform(prepared.where(F.col("is_test"))))
     spark.createDataFrame([(float(auc),)], "test_auc double").write.mode("overwrite").json(f"{out_dir}/auc")
-    prepared.unpersist()
     return model
 
 
@@ -77,17 +77,19 @@ def propensity_training(spark: SparkSession, data_dir: str, out_dir: str | None
                         rounds: int = PROPENSITY_ROUNDS) -> DataFrame:
     """Train the boosted-tree purchase-propensity model and rank its eight features by gain."""
     out_dir = out_dir or new_run_dir(spark, "propensity")
-    model = train_and_store_propensity(spark, data_dir, out_dir, rounds)
+    rows = store.stored(propensity_training_rows(spark, data_dir), "propensity_rows")
+    model = train_and_store_propensity(rows, out_dir, rounds)
     return PP.feature_ranking(model, spark)
 
 
 def propensity_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Purchase probability of every (user, item) pair from the stored model (trained first if absent)."""
+    rows = store.stored(propensity_training_rows(spark, data_dir), "propensity_rows")
     if model_dir is None:
         model_dir = new_run_dir(spark, "propensity")
-        train_and_store_propensity(spark, data_dir, model_dir)
+        train_and_store_propensity(rows, model_dir)
     model = PipelineModel.load(f"{model_dir}/model")
-    return PP.purchase_probability(model, propensity_training_rows(spark, data_dir))
+    return PP.purchase_probability(model, rows)
 
 
 def fm_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,7 +102,7 @@ def fm_training(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     model = PP.fm_pipeline().fit(rows.where(~F.col("is_test")))
     model.write().overwrite().save(f"{out_dir}/model")
     predicted = model.transform(rows).withColumn("pred_pm", F.when(F.col("prediction") == 1, 1).otherwise(-1))
-    auc = PP.roc_auc(predicted.where("is_test"), "label01")
+    auc = PP.roc_auc(predicted.where("is_test"), "label01", weight=None)
     spark.createDataFrame([(float(auc),)], "test_auc double").write.mode("overwrite").json(f"{out_dir}/auc")
     report = split_report(predicted, label="label_pm", prediction="pred_pm")
     return report.select("test_rows", "majority_share", "test_accuracy")

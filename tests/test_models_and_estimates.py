@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tagloom.operators import propensity
 from tagloom.operators.reviews import train_sentiment
 from tagloom.operators.tagging import name_coded_tags
 from tagloom.plans import audiences, customer_value, models, segments, text
@@ -66,6 +67,21 @@ def test_propensity_training_and_scoring(spark, mid, scratch):
     assert C.rows_of_spark(scores) == C.rows_of_spark(again)
 
 
+def propensity_rows(spark, copies):
+    # Rows made up for the test: two combinations of features, the second one incomplete in one more row.
+    rows = [("u1", "i1", 1, 0, 30, 2, 1, 1, 1, 3, 7, 1)] * copies + [("u1", "i2", 4, 1, 40, 2, 1, 1, 1, 3, 7, 0)] + [("u1", "i3", 4, None, 40, 2, 1, 1, 1, 3, 7, 0)]
+    return spark.createDataFrame(
+        rows, "user_id string, item_id string, action_type int, gender int, age int, user_lv_cd int, a1 int, a2 int, a3 int, cate int, brand int, label int"
+    )
+
+
+def test_propensity_trains_on_weighted_combinations(spark):
+    found = propensity.prepare(propensity_rows(spark, 250)).collect()
+    assert sorted((r.gender, r.label_d) for r in found) == [(0, 1.0)] * 3 + [(1, 0.0)]
+    assert sum(r.weight for r in found if r.gender == 0) == pytest.approx(250)
+    assert [r.weight for r in found if r.gender == 1] == [1.0]
+
+
 def test_fm_ranks_unseen_users(spark, mid, scratch):
     report = models.fm_training(spark, mid, scratch).first()
     assert spark.read.json(f"{scratch}/auc").first().test_auc > 0.58
