@@ -123,10 +123,14 @@ def feature_ranking(model: PipelineModel, spark) -> DataFrame:
 
 
 def purchase_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Largest predicted purchase probability per (user, item) over complete rows."""
-    scored = model.transform(complete_rows(rows))
+    """Largest predicted purchase probability per (user, item) over complete rows.
+
+    Rows with the same features have the same probability, so the model scores each combination once.
+    """
+    found = complete_rows(rows).select("user_id", "item_id", *FEATURES)
     p = vector_to_array(F.col("probability"))[1]
-    return scored.groupBy("user_id", "item_id").agg(F.max(p).alias("probability"))
+    scored = model.transform(found.select(*FEATURES).distinct()).select(*FEATURES, p.alias("probability"))
+    return found.join(scored, FEATURES).groupBy("user_id", "item_id").agg(F.max("probability").alias("probability"))
 
 
 def fm_pipeline(factors: int = 5, iterations: int = 20, step: float = 0.03, init_std: float = 0.01, seed: int = 11,

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tagloom.operators import propensity
@@ -82,6 +83,18 @@ def test_propensity_trains_on_weighted_combinations(spark):
     assert [r.weight for r in found if r.gender == 1] == [1.0]
 
 
+def test_each_combination_is_scored_once(spark):
+    class Model:
+        def transform(self, rows):
+            self.scored = rows.count()
+            return rows.withColumn("probability", array_to_vector(F.array(F.lit(0.5), F.col("age") / 100)))
+
+    model = Model()
+    got = propensity.purchase_probability(model, propensity_rows(spark, 20)).collect()
+    assert sorted(map(tuple, got)) == [("u1", "i1", 0.3), ("u1", "i2", 0.4)]
+    assert model.scored == 2
+
+
 def test_fm_ranks_unseen_users(spark, mid, scratch):
     report = models.fm_training(spark, mid, scratch).first()
     assert spark.read.json(f"{scratch}/auc").first().test_auc > 0.58
