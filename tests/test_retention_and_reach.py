@@ -14,6 +14,7 @@ from tagloom.operators.retention import abandoned_carts
 from tagloom.plans import audiences, exports, nightly, retention, streams
 from tagloom.plans.common import Tables
 from tagloom.sources import versions
+from tagloom.streaming import item_interest
 from tests import compare as C
 
 
@@ -106,6 +107,15 @@ def test_favourites_do_not_depend_on_batches(spark, scratch):
         assert [i for i, _ in found[user]] == [i for i, _ in items] and [p for _, p in found[user]] == pytest.approx([p for _, p in items], abs=2e-6)
 
 
+def test_replayed_batch_counts_once(spark, scratch):
+    # Actions made up for the test: a view on day 1 and an order eight days later.
+    first = spark.createDataFrame([("u1", "a", 1, 2.0)], "user_id string, item_id string, day int, worth double")
+    second = spark.createDataFrame([("u1", "b", 9, 6.0)], first.schema)
+    for batch, actions in ((0, first), (0, first), (1, second), (1, second)):
+        item_interest.add_batch(spark, actions, batch, f"{scratch}/favourites", 10)
+    assert sorted(map(tuple, item_interest.read_favourites(spark, f"{scratch}/favourites").collect())) == [("u1", 1, "b", 6.0), ("u1", 2, "a", 0.735759)]
+
+
 def test_nightly_run_releases_all_or_nothing(spark, scratch, monkeypatch):
     base, root = C.data_dir("sf0.001"), f"{scratch}/nightly"
     first = sorted(nightly.nightly_audience_refresh(spark, base, root).collect())
