@@ -64,6 +64,16 @@ def test_lookalikes_with_ties_and_few_users(spark):
     assert lookalikes(terms.limit(0), parse_definitions(crowds)).count() == 0
 
 
+def test_lookalikes_scored_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tagloom.operators.lookalikes.SCORES_PER_TASK", 3)
+    held = {f"u{i:02d}": {f"a:{i % 3}", f"b:{i % 5}", f"c:{i % 7}"} for i in range(60)}
+    terms = spark.createDataFrame([(u, t) for u, ts in held.items() for t in ts], "user_id string, term string")
+    crowds = spark.createDataFrame([(1, "a:1"), (2, "b:2|c:3"), (3, "c:6")], "crowd_id int, tags string")
+    wanted = {1: {"a:1"}, 2: {"b:2", "c:3"}, 3: {"c:6"}}
+    members = {crowd: {u for u in held if need <= held[u]} for crowd, need in wanted.items()}
+    check(lookalikes(terms, parse_definitions(crowds), 15), ranked(held, members, 15))
+
+
 def test_tree_branches(spark):
     types = spark.createDataFrame(
         [(101, "value", 0, "type"), (102, "empty", 0, "type"), (1, "orders", 101, "type"), (2, "other", 101, "type"), (9, "stray", 999, "type"), (201, "text", 0, "value_type")],
