@@ -6,6 +6,7 @@ The rows are made up for the test.
 import math
 import random
 
+from tagloom.operators import families
 from tagloom.operators import weights as W
 
 DIM = [(1, "view", 2.0, 61), (2, "cart", 4.0, 62), (3, "uncart", -3.0, 63), (4, "order", 6.0, 64), (5, "follow", 5.0, 65), (6, "click", 1.0, 66)]
@@ -62,3 +63,12 @@ def test_weights_and_top_items_with_a_hot_user(spark):
 
 def ord_key(item: str) -> int:
     return int(item[1:])
+
+
+def test_a_longer_log_is_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(families, "ROWS_PER_TASK", 20)
+    rows = [(f"u{i % 40}", "i1", f"2020-05-{i % 28 + 1:02d} 10:00:00", 1.0, i % 4, 1.0, None) for i in range(1000)]
+    log = spark.createDataFrame(rows, "user_id string, item_id string, time string, action_type double, cate int, brand double, arrived_at timestamp")
+    clean = families.clean_actions(log)
+    assert clean.rdd.getNumPartitions() == 50
+    assert sorted(map(tuple, clean.collect())) == sorted(set(rows))
