@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ import pyarrow as pa
 from tagloom.llm.arrays import PowerSums, utf8
 
 KEPT_STRINGS = 1_000_000
+ENCODED_AT_ONCE = 10_000  # the tokenizer's results take far more memory than the ids
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 # The code points with the Unicode property White_Space.
@@ -74,14 +76,22 @@ class BytePairEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[int, int] = {}
+        # Hashes of the known strings in ascending order, and the number of each; string i has ids[start[i] : start[i + 1]].
+        self.known, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.start = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, hashes: list[int], strings: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        self.number.update(zip(hashes, range(len(self.number), len(self.number) + len(hashes)), strict=True))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(list(map(len, found)))])
+    def _learn(self, hashes: np.ndarray, strings: Iterator[str]) -> None:
+        """Encode new strings, whose ``hashes`` ascend."""
+        ids, sizes = [self.ids], []
+        while some := list(islice(strings, ENCODED_AT_ONCE)):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+        self.ids = np.concatenate(ids)
+        at = np.searchsorted(self.known, hashes)
+        self.number = np.insert(self.number, at, np.arange(len(self.known), len(self.known) + len(hashes)))
+        self.known = np.insert(self.known, at, hashes)
+        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.concatenate(sizes))])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; a null is an empty text."""
@@ -97,13 +107,14 @@ class BytePairEncoder:
         sums = _SUMS.sums((points.astype(np.uint64) + np.uint64(1)) * np.uint64(0xE7037ED1A0B428DB))
         end = np.append(begin[1:], len(points))
         distinct, at, which = np.unique(_SUMS.between(sums, begin, end), return_index=True, return_inverse=True)
-        if len(self.number) > self.kept:
+        if len(self.known) > self.kept:
             self._forget()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.number]
-        if new:
-            self._learn([keys[i] for i in new], [whole[begin[at[i]] : end[at[i]]] for i in new])
-        numbers = np.fromiter(map(self.number.__getitem__, keys), np.int64, len(keys))[which]
+        place = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[place] != distinct) if len(self.known) else np.arange(len(distinct))
+        if len(new):
+            first = at[new]
+            self._learn(distinct[new], (whole[a:b] for a, b in zip(begin[first].tolist(), end[first].tolist(), strict=True)))
+        numbers = self.number[np.searchsorted(self.known, distinct)][which]
         size = self.start[numbers + 1] - self.start[numbers]
         before = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(self.start[numbers] - before[:-1], size) + np.arange(before[-1])]

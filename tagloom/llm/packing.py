@@ -28,7 +28,7 @@ from tagloom.llm.corpus import read_documents, stored
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
-SLICE_BYTES = 1 << 20  # larger slices repeat fewer strings, but take more memory
+SLICE_BYTES = 1 << 19  # larger slices repeat fewer strings, but take more memory
 GROUP_PIECES = 20_000
 SEARCH_ROUNDS = 200
 EMPTIEST = 4  # sequences that a round tries to empty, one after another

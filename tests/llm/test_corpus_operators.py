@@ -15,6 +15,7 @@ import pytest
 
 import corpus_pipeline
 from tagloom.llm import contamination, fingerprints, language_model, near_duplicates, packing, quality, repeats, sharding, token_counts, toxicity
+from tagloom.llm.byte_pairs import BytePairEncoder
 
 WORD = r"[^\x20\x09-\x0D]+"
 DOCS = "doc_id long, text string, lang string, source string, shard int, version int"
@@ -340,3 +341,17 @@ def test_probabilities_of_all_short_texts_add_up_to_at_most_one(spark):
     rows = spark.createDataFrame([*((i, t, False) for i, t in enumerate(every)), *learnt], "doc_id long, text string, learns boolean")
     total = sum(10**r.score for r in language_model.score_texts(rows).where("held_out").collect())
     assert 0.3 < total <= 1
+
+
+def test_known_strings_take_little_memory():
+    # The words are made up for the test.
+    encoder = BytePairEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676 % 26)}{chr(97 + i // 17576)}" for i in range(at, at + 10_000)) for at in range(0, 100_000, 10_000)]
+    encoder.encode(pa.array(["first"]))
+    tracemalloc.start()
+    for text in texts:
+        ids = encoder.encode(pa.array([text]))[0]
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 100 * 100_000
