@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import FMClassifier, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.split import is_test, split_bucket
+from tagloom.operators.factorization import FactorizationMachine, places, train
 
 FEATURES = ["gender", "age", "user_lv_cd", "a1", "a2", "a3", "cate", "brand"]
 PURCHASE = 4
@@ -108,9 +109,10 @@ def train_propensity(prepared: DataFrame, **params) -> PipelineModel:
     return propensity_pipeline(**params).fit(prepared.where(~F.col("is_test")))
 
 
-def roc_auc(predictions: DataFrame, label: str = "label_d", weight: str | None = "weight") -> float:
-    evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0)
-    return (evaluator.setWeightCol(weight) if weight else evaluator).evaluate(predictions)
+def roc_auc(predictions: DataFrame, label: str = "label_d", weight: str = "weight") -> float:
+    return BinaryClassificationEvaluator(
+        labelCol=label, rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0, weightCol=weight,
+    ).evaluate(predictions)
 
 
 def feature_ranking(model: PipelineModel, spark) -> DataFrame:
@@ -133,25 +135,36 @@ def purchase_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return found.join(scored, FEATURES).groupBy("user_id", "item_id").agg(F.max("probability").alias("probability"))
 
 
-def fm_pipeline(factors: int = 5, iterations: int = 20, step: float = 0.03, init_std: float = 0.01, seed: int = 11,
-                width: int = 4096) -> Pipeline:
-    """Second-order factorization machine over categories (labels 0/1 inside).
+FM_WIDTH = 1024  # places for the values of one feature
 
-    Every feature is a code, not an amount, so each of its values gets a weight and factors of its own; values
-    are hashed into ``width`` places. More iterations soon fit single brands and users.
+
+def fm_rows(rows: DataFrame) -> DataFrame:
+    """``places, label, is_test, weight``: distinct combinations among the complete rows, and the number of each.
+
+    The features are codes, so a growing log repeats combinations far more often than it adds new ones.
     """
-    return Pipeline(
-        stages=[
-            FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=width),
-            FMClassifier(featuresCol="features", labelCol="label01", factorSize=factors, maxIter=iterations,
-                         stepSize=step, initStd=init_std, solver="adamW", seed=seed),
-        ]
-    )
+    kinds = complete_rows(rows).groupBy(*FEATURES, "label", is_test(F.col("user_id")).alias("is_test")).agg(F.count(F.lit(1)).alias("weight"))
+    return kinds.select(places(FEATURES, FM_WIDTH).alias("places"), "label", "is_test", "weight")
 
 
-def fm_rows(rows: DataFrame) -> DataFrame:
-    """Complete rows with the ±1 label and its 0/1 form, and the keyed held-out flag."""
-    pm = F.when(F.col("label") == 1, 1).otherwise(-1)
-    return complete_rows(rows).withColumns(
-        {"label_pm": pm, "label01": ((pm + 1) / 2).cast("double"), "is_test": is_test(F.col("user_id"))}
+def train_fm(prepared: DataFrame, factors: int = 5, iterations: int = 20, step: float = 0.03, init_std: float = 0.01,
+             seed: int = 11) -> FactorizationMachine:
+    """Second-order factorization machine over categories.
+
+    Every feature is a code, not an amount, so each of its values gets a weight and factors of its own. More
+    iterations soon fit single brands and users.
+    """
+    return train(prepared.where(~F.col("is_test")), FM_WIDTH * len(FEATURES), factors, iterations, step, init_std, seed)
+
+
+def fm_report(predicted: DataFrame) -> DataFrame:
+    """One row: test rows, the share of the more common label in them, and accuracy, all by ``weight``."""
+    def rows(which) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("is_test") & which, F.col("weight"))), F.lit(0))
+
+    n, bought = rows(F.lit(True)), rows(F.col("label") == 1)
+    return predicted.agg(
+        n.alias("test_rows"),
+        F.try_divide(F.greatest(bought, n - bought), n).alias("majority_share"),
+        F.try_divide(rows(F.col("label") == F.col("prediction")), n).alias("test_accuracy"),
     )

@@ -98,11 +98,10 @@ def fm_training(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     The held-out area under the ROC curve is stored beside the model.
     """
     out_dir = out_dir or new_run_dir(spark, "fm")
-    rows = store.checkpointed(PP.fm_rows(propensity_training_rows(spark, data_dir)))
-    model = PP.fm_pipeline().fit(rows.where(~F.col("is_test")))
-    model.write().overwrite().save(f"{out_dir}/model")
-    predicted = model.transform(rows).withColumn("pred_pm", F.when(F.col("prediction") == 1, 1).otherwise(-1))
-    auc = PP.roc_auc(predicted.where("is_test"), "label01", weight=None)
+    rows = store.stored(PP.fm_rows(propensity_training_rows(spark, data_dir)), "fm_combinations")
+    model = PP.train_fm(rows)
+    model.save(spark, f"{out_dir}/model")
+    predicted = model.transform(rows)
+    auc = PP.roc_auc(predicted.where("is_test"), "label")
     spark.createDataFrame([(float(auc),)], "test_auc double").write.mode("overwrite").json(f"{out_dir}/auc")
-    report = split_report(predicted, label="label_pm", prediction="pred_pm")
-    return report.select("test_rows", "majority_share", "test_accuracy")
+    return PP.fm_report(predicted)

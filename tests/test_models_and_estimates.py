@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tagloom.operators import propensity
+from tagloom.operators import factorization, propensity
 from tagloom.operators.reviews import train_sentiment
 from tagloom.operators.tagging import name_coded_tags
 from tagloom.plans import audiences, customer_value, models, segments, text
@@ -95,6 +95,26 @@ def test_each_combination_is_scored_once(spark):
     assert model.scored == 2
 
 
+def test_fm_reads_each_combination_once(spark):
+    once = propensity.fm_rows(propensity_rows(spark, 1)).collect()
+    often = propensity.fm_rows(propensity_rows(spark, 20))
+    assert often.count() == len(once)
+    assert often.agg(F.sum("weight")).first()[0] == 21  # one row is incomplete
+
+
+def test_fm_weight_stands_for_equal_rows(spark, scratch):
+    rows = [([0, 2], 1, 3), ([1, 2], 0, 2), ([1, 3], 1, 1), ([0, 3], 0, 4)]
+    schema = "places array<int>, label int, weight long"
+    weighted = spark.createDataFrame(rows, schema)
+    repeated = spark.createDataFrame([(p, y, 1) for p, y, n in rows for _ in range(n)], schema)
+    settings = dict(n_places=4, factors=2, iterations=30, step=0.1, init_std=0.1, seed=1)
+    a, b = (factorization.train(x, **settings) for x in (weighted, repeated))
+    assert np.allclose(a.parameters, b.parameters) and math.isclose(a.intercept, b.intercept, abs_tol=1e-9)
+    assert [r.prediction for r in a.transform(weighted).orderBy("weight").collect()] == [1, 0, 1, 0]
+    a.save(spark, f"{scratch}/fm")
+    assert np.array_equal(factorization.FactorizationMachine.load(spark, f"{scratch}/fm").parameters, a.parameters)
+
+
 def test_fm_ranks_unseen_users(spark, mid, scratch):
     report = models.fm_training(spark, mid, scratch).first()
     assert spark.read.json(f"{scratch}/auc").first().test_auc > 0.58
