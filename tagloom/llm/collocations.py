@@ -34,7 +34,7 @@ TOP = 2000
 INCLUDED = 80  # a phrase is dropped if a longer one has at least this share of its occurrences, in hundredths
 SHARDS = 2
 CHUNK_WORDS = 750_000  # words whose phrases a task counts before it sends them on
-CHUNK_PHRASES = 250_000
+CHUNK_PHRASES = 1_000_000
 BATCH_ROWS = 20_000
 RANGE_PHRASES = 500_000  # about so many counts of one shard are added up at once
 KEY_BITS = 40  # of a phrase's hash, while candidates are sought
@@ -65,8 +65,17 @@ class Phrases:
         at = at[whole]
         return at, mix(hashes[whole] ^ self.salt[at])
 
-    def text(self, at: int, size: int) -> str:
-        return b" ".join(self.words.data[self.words.start[at] : self.words.end[at + size - 1]].tobytes().split()).decode()
+    def texts(self, at: np.ndarray, size: int) -> pa.Array:
+        """The phrases of ``size`` words that begin at these words, joined by single spaces."""
+        word = (at[:, None] + np.arange(size)).ravel()
+        length = self.words.end[word] - self.words.start[word] + 1  # with the space after it
+        ends = np.cumsum(length)
+        source = np.repeat(self.words.start[word] - ends + length, length) + np.arange(length.sum())
+        data = np.append(self.words.data, np.uint8(0x20))[source]
+        data[ends - 1] = 0x20
+        last = ends[size - 1 :: size]
+        offsets = np.append(0, last - np.arange(1, len(at) + 1)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(np.delete(data, last - 1)))
 
 
 def _held(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -150,42 +159,57 @@ def _chunks(batches: Iterator[pa.RecordBatch], keys_of: Callable[[Phrases], np.n
         yield np.concatenate(held)
 
 
-def _table(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), KINDS)], NAMES)
+class Counts:
+    """Counts of phrases by hash, in ascending order, and the text of each."""
+
+    def __init__(self):
+        self.keys, self.n, self.row = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.texts: list[pa.RecordBatch] = []
+
+    def add(self, phrases: Phrases, tables: list[np.ndarray]) -> None:
+        """Count the phrases that ``tables`` hold; the text of one is taken where it is first met."""
+        for size in range(1, LONGEST + 1):
+            at, keys = phrases.of(size)
+            known = _held(tables[min(size, 3) - 1], keys)
+            keys, first, n = np.unique(keys[known], return_index=True, return_counts=True)
+            place = np.searchsorted(self.keys, keys)
+            old = np.append(self.keys, np.uint64(0))[place] == keys
+            old &= place < len(self.keys)
+            self.n[place[old]] += n[old]
+            new = ~old
+            if new.any():
+                at = at[known][first[new]]
+                langs = pa.array(phrases.langs, pa.string()).take(pa.array(phrases.lang[at]))
+                columns = [langs, phrases.texts(at, size), pa.array(np.full(len(at), size, np.int32))]
+                rows = len(self.keys) + np.arange(len(at))
+                self.keys, self.n, self.row = (np.insert(x, place[new], y) for x, y in ((self.keys, keys[new]), (self.n, n[new]), (self.row, rows)))
+                self.texts.append(pa.RecordBatch.from_arrays(columns, NAMES[:3]))
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(len(self.n), np.int64)
+        n[self.row] = self.n
+        start = 0
+        for texts in self.texts:
+            for at in range(0, texts.num_rows, BATCH_ROWS):
+                some = texts.slice(at, BATCH_ROWS)
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(n[start : start + some.num_rows])], NAMES)
+                start += some.num_rows
 
 
 def count_exactly(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Counts by text of the phrases in ``tables``, which hold words, pairs and longer ones, and of all words of each language under a null phrase."""
-    found: dict[int, tuple[str, str, int]] = {}
-    counts: list[tuple[np.ndarray, np.ndarray]] = []
-    totals: Counter[str] = Counter()
-
-    def counted() -> Iterator[pa.RecordBatch]:
-        keys, inverse = np.unique(np.concatenate([k for k, _ in counts]), return_inverse=True)
-        sums = np.zeros(len(keys), np.int64)
-        np.add.at(sums, inverse, np.concatenate([n for _, n in counts]))
-        for a in range(0, len(keys), BATCH_ROWS):
-            yield _table([(*found[key], n) for key, n in zip(keys[a : a + BATCH_ROWS].tolist(), sums[a : a + BATCH_ROWS].tolist())])
-        yield _table([(lang, None, 0, n) for lang, n in totals.items()])
-        for held in (found, counts, totals):
-            held.clear()
-
+    counts, totals = Counts(), Counter()
     for batch in slices(batches):
         phrases = Phrases(batch)
         totals.update(dict(zip(phrases.langs, np.bincount(phrases.lang, minlength=len(phrases.langs)).tolist())))
-        for size in range(1, LONGEST + 1):
-            at, keys = phrases.of(size)
-            known = _held(tables[min(size, 3) - 1], keys)
-            keys, first, n = np.unique(keys[known], return_index=True, return_counts=True)
-            counts.append((keys, n))
-            at = at[known][first]
-            for i, key in enumerate(keys.tolist()):
-                if key not in found:
-                    found[key] = (phrases.langs[phrases.lang[at[i]]], phrases.text(at[i], size), size)
-        if len(found) >= CHUNK_PHRASES or sum(len(n) for _, n in counts) >= CHUNK_WORDS:
-            yield from counted()
+        counts.add(phrases, tables)
+        if len(counts.keys) >= CHUNK_PHRASES:
+            yield from counts.batches()
+            counts = Counts()
+    yield from counts.batches()
     if totals:
-        yield from counted()
+        rows = [(lang, None, 0, n) for lang, n in totals.items()]
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), KINDS)], NAMES)
 
 
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> tuple[DataFrame, DataFrame]:

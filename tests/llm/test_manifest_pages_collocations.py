@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -131,6 +132,17 @@ def plain_collocations(rows, support, top):
     return {(lang, i, p.decode(), -a, x, y, totals[lang], -s) for lang, rows in found.items() for i, (s, a, p, x, y) in enumerate(sorted(rows)[:top], 1)}
 
 
+def test_a_task_counts_each_phrase_in_one_row():
+    # More distinct made-up words than fit into a slice or two, twice.
+    words = [f"w{i}" for i in range(300_000)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "en"], "text": [" ".join(words), " \t ".join(words)]})
+    every = np.full(1 << (collocations.TABLE_BITS - 6), 2**64 - 1, np.uint64)
+    none = np.zeros_like(every)
+    found = pa.Table.from_batches(collocations.count_exactly(iter([batch]), [every, none, none])).to_pylist()
+    assert len(found) == len(words) + 1
+    assert {r["phrase"]: r["n"] for r in found} == {None: 2 * len(words), **dict.fromkeys(words, 2)}
+
+
 @pytest.mark.parametrize("chunk", [100_000, 200])
 def test_collocations_equal_plain_counts(spark, shipped, chunk):
     for size in ("CHUNK_WORDS", "CHUNK_PHRASES", "RANGE_PHRASES"):
