@@ -1,14 +1,11 @@
 """Collocations: phrases of two to four words that occur together more often than their parts suggest.
 
-Frequent phrases are found by partitioning. The corpus is cut into a few shards, and each is mined
-completely with the support lowered to one shard's share: a phrase that is frequent in the corpus must
-reach that in some shard. What is frequent in any shard is then counted exactly over the whole corpus,
-by its text. Shards are mined for words first, then for pairs of frequent words, then for longer
-phrases whose pairs are all frequent, since no phrase is more frequent than what it contains.
-
-Texts are dealt to the shards in turn, so copies that lie side by side don't gather in one. A shard may
-be far larger than a task's memory: tasks count hashes of its phrases in chunks and send them on
-packed, and each range of hashes is added up by itself. What one step finds
+Frequent phrases are found level by level: words first, then pairs of frequent words, then longer
+phrases whose pairs are all frequent, since no phrase is more frequent than what it contains. Up to
+there only hashes are counted. What they show to be frequent is then counted exactly, by its text.
+
+The phrases of a corpus may take far more than a task's memory: tasks count their hashes in chunks and
+send them on packed, and each range of hashes is added up by itself. What one step finds
 reaches the next as a bit table of fixed size. The table never misses a frequent phrase; the
 more phrases a corpus has, the more rare ones slip through, and the exact counts exclude those.
 """
@@ -32,12 +29,12 @@ SUPPORT = 30
 LONGEST = 4
 TOP = 2000
 INCLUDED = 80  # a phrase is dropped if a longer one has at least this share of its occurrences, in hundredths
-SHARDS = 2
 CHUNK_WORDS = 750_000  # words whose phrases a task counts before it sends them on
 CHUNK_PHRASES = 1_000_000
 BATCH_ROWS = 20_000
-RANGE_PHRASES = 500_000  # about so many counts of one shard are added up at once
+RANGE_PHRASES = 500_000  # the counts of about so many words' phrases are added up at once
 KEY_BITS = 40  # of a phrase's hash, while candidates are sought
+LARGEST_COUNT = 255  # that candidates are sought with
 TABLE_BITS = 27
 
 _PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
@@ -49,14 +46,13 @@ NAMES, KINDS = ["lang", "phrase", "size", "n"], [pa.string(), pa.string(), pa.in
 class Phrases:
     """The phrases of a batch of texts, by the hash of their words and language."""
 
-    def __init__(self, batch: pa.RecordBatch, first_row: int = 0):
+    def __init__(self, batch: pa.RecordBatch):
         self.words = words(batch["text"], lower=True, between=_BETWEEN)
         self.piece = np.cumsum(_PIECE_ENDS[self.words.data])[self.words.start]
         langs = batch["lang"].dictionary_encode()
         self.langs, self.lang = langs.dictionary.to_pylist(), np.asarray(langs.indices)[self.words.text]
         salts = [int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in self.langs]
         self.salt = np.array(salts, np.uint64)[self.lang] if salts else np.zeros(0, np.uint64)
-        self.shard = ((first_row + self.words.text) % SHARDS).astype(np.uint64)
 
     def of(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every phrase of ``size`` words."""
@@ -123,22 +119,21 @@ def mine(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], parts: np.nd
         for size in sizes:
             at, keys = phrases.of(size)
             whole = np.all([known[at + i] for i in range(size - part + 1)], axis=0)
-            found.append(phrases.shard[at[whole]] << np.uint64(KEY_BITS) | keys[whole] >> np.uint64(64 - KEY_BITS))
+            found.append(keys[whole] >> np.uint64(64 - KEY_BITS))
         return np.concatenate(found)
 
-    step = (1 << KEY_BITS) // ranges
-    starts = np.array([(shard << KEY_BITS) + i * step for shard in range(SHARDS) for i in range(ranges)], np.uint64)
+    starts = np.array([i * ((1 << KEY_BITS) // ranges) for i in range(ranges)], np.uint64)
     for keys in _chunks(batches, candidates):
         keys, counts = np.unique(keys, return_counts=True)
         counts = np.minimum(counts, support)
         cuts = [*np.searchsorted(keys, starts), len(keys)]
-        rows = [(i, *packed(keys[a:b] & np.uint64((1 << KEY_BITS) - 1), counts[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        rows = [(i, *packed(keys[a:b], counts[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["part", "steps", "counts"])
 
 
 def frequent_keys(chunks: pa.Table, support: int) -> pa.Table:
-    """The keys that the chunks of one shard and range together count at least ``support`` times."""
+    """The keys that the chunks of one range together count at least ``support`` times."""
     keys, counts = map(np.concatenate, zip(*(unpacked(s.as_py(), n.as_py()) for s, n in zip(chunks["steps"], chunks["counts"]))))
     order = np.argsort(keys)
     first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[0]]))
@@ -147,11 +142,11 @@ def frequent_keys(chunks: pa.Table, support: int) -> pa.Table:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], keys_of: Callable[[Phrases], np.ndarray]) -> Iterator[np.ndarray]:
-    held, n, row = [], 0, 0
+    held, n = [], 0
     for batch in slices(batches):
-        phrases = Phrases(batch, row)
+        phrases = Phrases(batch)
         held.append(keys_of(phrases))
-        n, row = n + len(phrases.piece), row + batch.num_rows
+        n += len(phrases.piece)
         if n >= CHUNK_WORDS:
             yield np.concatenate(held)
             held, n = [], 0
@@ -219,15 +214,14 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> tuple[DataFrame
     def share(keys: DataFrame):
         return docs.sparkSession.sparkContext.broadcast(bit_table(keys))
 
-    local = -(-support // SHARDS)
-
     words_found = stored(texts.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
-    ranges = 1 + (words_found.agg(F.sum("n")).first()[0] or 0) // (SHARDS * RANGE_PHRASES)
+    ranges = 1 + (words_found.agg(F.sum("n")).first()[0] or 0) // RANGE_PHRASES
+    least = min(support, LARGEST_COUNT)
     tables = [share(words_found.where(F.col("n") >= support).select(F.shiftright("key", 64 - KEY_BITS).alias("key")))]
     for sizes in ((2,), tuple(range(3, LONGEST + 1))):
         parts = tables[-1]
-        mined = texts.mapInArrow(lambda batches: mine(batches, sizes, parts.value, ranges, local), "part int, steps binary, counts binary")
-        tables.append(share(mined.groupBy("part").applyInArrow(lambda chunks: frequent_keys(chunks, local), "key long")))
+        mined = texts.mapInArrow(lambda batches: mine(batches, sizes, parts.value, ranges, least), "part int, steps binary, counts binary")
+        tables.append(share(mined.groupBy("part").applyInArrow(lambda chunks: frequent_keys(chunks, least), "key long")))
     counted = texts.mapInArrow(lambda batches: count_exactly(batches, [t.value for t in tables]), COUNTS)
     counted = stored(counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= support) | F.col("phrase").isNull()), "phrases")
     return counted.where("phrase is not null"), counted.where("phrase is null and n > 0").select("lang", "n")

@@ -171,3 +171,21 @@ def test_bit_table_holds_every_key(spark):
     ordered = np.unique(np.array(keys, np.uint64))
     again, counts = collocations.unpacked(*collocations.packed(ordered, np.arange(len(ordered))))
     assert again.tolist() == ordered.tolist() and counts.tolist() == list(range(len(ordered)))
+
+
+def test_only_phrases_frequent_in_the_corpus_are_counted_by_text(spark, shipped):
+    # Made-up texts: one pair of words comes 10 times, the other 9 times, and all in every second row of a task.
+    counted = []
+    table = collocations.bit_table
+    shipped.setattr(collocations, "bit_table", lambda keys: counted.append(keys.count()) or table(keys))
+    rows = [("en", text) for _ in range(10) for text in ("often together", ".")] + [("en", text) for _ in range(9) for text in ("together often", ".")]
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    phrases, _ = collocations.frequent_phrases(docs, support=10)
+    assert {(r.phrase, r.n) for r in phrases.collect()} == {("often", 19), ("together", 19), ("often together", 10)}
+    assert counted == [2, 1, 0]
+
+
+def test_a_support_beyond_what_packed_counts_hold(spark):
+    rows = [("en", "so it goes . " * 150)] * 2 + [("en", "it was so . " * 299)]
+    phrases, _ = collocations.frequent_phrases(spark.createDataFrame(rows, "lang string, text string"), support=300)
+    assert {(r.phrase, r.n) for r in phrases.collect()} == {("so", 599), ("it", 599), ("goes", 300), ("so it", 300), ("it goes", 300), ("so it goes", 300)}
