@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ NEIGHBOURS = 16
 PRIOR_VOTES = 0.5
 BLOCK = 128
 ROWS = 1024  # texts that are compared with the index at a time
+HELD_TERMS = 500_000  # counts that a task adds up before it sends them on
 
 
 def held_out(doc_id: Column, folds: int = 5, fold: int = 0) -> Column:
@@ -55,6 +57,26 @@ def term_counts(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.nd
     return text[new], term[new], np.diff(np.append(new, len(text)))
 
 
+def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``term, df, a``: the number of texts with a term, and of toxic ones, added up over many slices of texts."""
+    held, n = [], 0
+    for batch in chain(slices(batches), [None]):
+        if batch is not None:
+            text, term, _ = term_counts(batch.column("text"))
+            held.append(_added(term, np.ones(len(term)), batch.column("toxic").to_numpy(zero_copy_only=False)[text] == 1))
+            n += len(held[-1][0])
+        if held and (batch is None or n >= HELD_TERMS):
+            term, df, a = _added(*map(np.concatenate, zip(*held)))
+            yield pa.RecordBatch.from_arrays([signed(term), *(pa.array(x.astype(np.int64)) for x in (df, a))], ["term", "df", "a"])
+            held, n = [], 0
+
+
+def _added(term: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct terms and the sums of their counts."""
+    distinct, which = np.unique(term, return_inverse=True)
+    return distinct, *(np.bincount(which, weights=x, minlength=len(distinct)) for x in counts)
+
+
 @dataclass
 class Index:
     """Examples as unit vectors in an inverted index of blocks."""
@@ -132,14 +154,6 @@ def learn(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=1 << 22):
-            text, term, _ = term_counts(batch.column("text"))
-            distinct, which = np.unique(term, return_inverse=True)
-            toxic = batch.column("toxic").to_numpy() == 1
-            counts = np.bincount(which, minlength=len(distinct)), np.bincount(which, weights=toxic[text], minlength=len(distinct))
-            yield pa.RecordBatch.from_arrays([signed(distinct), *(pa.array(x.astype(np.int64)) for x in counts)], ["term", "df", "a"])
-
     label = chosen.select("doc_id", "toxic").toPandas().sort_values("doc_id", ignore_index=True)
     n, n_toxic = len(label), int((label["toxic"] == 1).sum())
     if not 0 < n_toxic < n:

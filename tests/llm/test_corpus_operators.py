@@ -355,3 +355,12 @@ def test_known_strings_take_little_memory():
     held = tracemalloc.get_traced_memory()[0]
     tracemalloc.stop()
     assert held < 100 * 100_000
+
+
+def test_uses_of_terms_are_added_up_over_many_slices():
+    # Made-up texts of a slice and more each; every second one is marked toxic.
+    text = "same made-up words " * 60_000
+    batch = pa.RecordBatch.from_pydict({"text": [text] * 4 + [None], "toxic": pa.array([1, 0, 1, None, 1], pa.int32())})
+    found = pa.Table.from_batches(toxicity.count_uses(iter([batch]))).to_pylist()
+    assert len({r["term"] for r in found}) == len(found) > 3
+    assert {(r["df"], r["a"]) for r in found} == {(4, 2)}
