@@ -134,3 +134,11 @@ def test_nightly_run_releases_all_or_nothing(spark, scratch, monkeypatch):
     monkeypatch.undo()
     assert sorted(nightly.released_members(spark, root).collect()) == first
     assert sorted(nightly.nightly_audience_refresh(spark, base, root).collect()) == first
+
+
+def test_nightly_tags_are_compared_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nightly, "ROWS_PER_TASK", 100)
+    rows = nightly.all_tag_rows(spark, C.data_dir("sf0.001"))
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows.distinct().count() > 1000
+    assert max(sizes) < 200
