streaming_top_items: merge a batch with fewer shuffles

Symptom: The query shuffled about nine times the size of the action log. Each batch was grouped by user before it was stored, and grouped again by item and by user when it was merged.
Evidence: 8 exchanges in the plan; 727 MB written and read for 0.08 GB of tables, of which only 150 MB serve to drop copies of actions.
Fix: A batch is stored as it is. The merge adds up repeats of a day, then brings the rows of a user together once, for both the user's items and the user's row of the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2042 -> 1314 s, shuffle 8.20 -> 4.52 GB, spill 0.00 -> 0.04 GB, read 1.03 -> 1.88 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 8835 -> 7409 s, shuffle 50.46 -> 26.89 GB, spill 3.28 -> 4.34 GB, read 6.05 -> 11.18 GB, longest task 46 -> 31 s, peak JVM execution memory of a task 2751 -> 973 MB; with hot keys, at 1 GB of input CPU 1394 -> 1420 s, shuffle 7.87 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.88 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -3,7 +3,7 @@
 The stream drops copies of actions it has seen, however late they arrive. The table of favourites has a
 row for every user with the worth of each item on the day of the last action on it. Worth fades by a
 fixed rate a day, so a new action fades what was there, an old one that arrives late is faded itself, and
-batches in any order lead to the same worth. Each batch is added up first and then merged into the rows near its users.
+batches in any order lead to the same worth. Each batch is stored first and then merged into the rows near its users.
 """
 
 from __future__ import annotations
@@ -39,9 +39,14 @@ def valued_actions(actions: DataFrame, action_dim: DataFrame) -> DataFrame:
 
 
 def interests(worths: DataFrame, size: int, batch: int) -> DataFrame:
-    """Rows of the table of favourites from ``user_id, item_id, day, worth`` rows."""
+    """Rows of the table of favourites from ``user_id, item_id, day, worth`` rows.
+
+    Repeated actions of a day are added up before users are brought together, once for both their items and their rows.
+    """
     days = worths.groupBy("user_id", "item_id", "day").agg(F.sum("worth").alias("worth"))
-    items = days.groupBy("user_id", "item_id").agg(F.max("day").alias("last"), F.array_sort(F.collect_list(F.struct("day", "worth"))).alias("days"))
+    items = days.repartition("user_id").groupBy("user_id", "item_id").agg(
+        F.max("day").alias("last"), F.array_sort(F.collect_list(F.struct("day", "worth"))).alias("days")
+    )
     worth = F.aggregate("days", F.lit(0.0), lambda total, d: total + faded(d["worth"], d["day"], F.col("last")))
     users = items.select("user_id", F.struct("item_id", F.col("last").alias("day"), worth.alias("worth")).alias("item")).groupBy("user_id").agg(
         F.max("item.day").alias("latest"), F.collect_list("item").alias("items")
@@ -64,10 +69,8 @@ def add_batch(spark: SparkSession, actions: DataFrame, batch: int, table: str, s
     """
     if not read_rows(spark, table, TABLE).where(F.col("batch") >= batch).isEmpty():
         return
-    days = actions.groupBy("user_id", "item_id", "day").agg(F.sum("worth").alias("worth"))
-    users = days.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "day", "worth")).alias("items"))
     path = new_run_dir(spark, "interest_batch")
-    users.write.parquet(path)
+    actions.select("user_id", F.array(F.struct("item_id", "day", "worth")).alias("items")).write.parquet(path)
     new = spark.read.schema(TABLE).parquet(path)  # without favourites yet
     merge_rows(new, table, "user_id", lambda stored, rows: interests(
         stored.unionByName(rows).select("user_id", F.inline("items")), size, batch

@@ -116,6 +116,22 @@ def test_replayed_batch_counts_once(spark, scratch):
     assert sorted(map(tuple, item_interest.read_favourites(spark, f"{scratch}/favourites").collect())) == [("u1", 1, "b", 6.0), ("u1", 2, "a", 0.735759)]
 
 
+def test_favourites_with_repeats_no_item_and_an_empty_batch(spark, scratch):
+    # Actions made up for the test.
+    rows = [("u1", "a", 1, 2.0), ("u1", "a", 1, 2.0), ("u1", None, 1, 2.0), ("u2", "a", 3, -1.0), ("u2", "a", 3, 1.0)]
+    actions = spark.createDataFrame(rows, "user_id string, item_id string, day int, worth double")
+    for batch, some in enumerate((actions.limit(0), actions, actions.where("user_id = 'u1'"))):
+        item_interest.add_batch(spark, some, batch, f"{scratch}/favourites", 10)
+    found = item_interest.read_favourites(spark, f"{scratch}/favourites").orderBy("user_id", "position").collect()
+    assert [*map(tuple, found)] == [("u1", 1, "a", 8.0), ("u1", 2, None, 4.0), ("u2", 1, "a", 0.0)]
+
+
+def test_favourites_bring_users_together_once(spark):
+    actions = spark.createDataFrame([("u1", "a", 1, 2.0)], "user_id string, item_id string, day int, worth double")
+    plan = item_interest.interests(actions, 10, 0)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2  # by day, to add up repeats, and by user
+
+
 def test_nightly_run_releases_all_or_nothing(spark, scratch, monkeypatch):
     base, root = C.data_dir("sf0.001"), f"{scratch}/nightly"
     first = sorted(nightly.nightly_audience_refresh(spark, base, root).collect())
