@@ -26,7 +26,8 @@ PAIR = ["user_id", "item_id"]
 def valid_actions(actions: DataFrame, action_dim: DataFrame) -> DataFrame:
     """Distinct behaviour rows with a user, a real ``yyyy-MM-dd HH:mm:ss`` time and a known action.
 
-    Adds ``event_time`` (the time read as UTC) and ``action_id``.
+    Adds ``event_time`` (the time read as UTC) and ``action_id``. A valid time has one spelling, so rows are
+    compared by ``event_time``, and the text isn't shuffled unless it is used.
     """
     ids = action_dim.select(F.col("action_id").alias("_aid"))
     return (
@@ -34,7 +35,7 @@ def valid_actions(actions: DataFrame, action_dim: DataFrame) -> DataFrame:
         .withColumn("event_time", strict_timestamp("time"))
         .where(F.col("event_time").isNotNull())
         .join(ids, F.col("action_type") == F.col("_aid"), "left_semi")
-        .dropDuplicates(["user_id", "item_id", "time", "action_type", "cate", "brand", "arrived_at"])
+        .dropDuplicates(["user_id", "item_id", "event_time", "action_type", "cate", "brand", "arrived_at"])
         .withColumn("action_id", F.col("action_type"))
     )
 
@@ -45,14 +46,14 @@ MICROS_PER_DAY = 86_400_000_000
 def action_count_rollup(valid: DataFrame) -> DataFrame:
     """``n`` and the last action date per (user, item, action).
 
-    The latest event is kept as epoch microseconds, so the aggregation stays
+    The latest event is kept as its UTC day number, so the aggregation stays
     hash-based and map-side partial (a hot item's rows collapse before the
-    shuffle); its UTC calendar date is derived at the end.
+    shuffle) and its rows are small.
     """
-    latest = F.max(F.unix_micros("event_time"))
+    day = F.floor(F.unix_micros("event_time") / F.lit(MICROS_PER_DAY)).cast("int")
     return valid.groupBy("user_id", "item_id", "action_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.date_from_unix_date(F.floor(latest / F.lit(MICROS_PER_DAY)).cast("int")).alias("last_action_date"),
+        F.date_from_unix_date(F.max(day)).alias("last_action_date"),
     )
 
 

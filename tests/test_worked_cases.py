@@ -6,9 +6,11 @@ Every row in this module is made up for the tests.
 import datetime as dt
 import hashlib
 import math
+import re
 
 from pyspark.sql import functions as F
 
+from tagloom import schemas
 from tagloom.functions.split import split_label
 from tagloom.functions.text import tokenize
 from tagloom.functions.validity import strict_date, strict_timestamp
@@ -118,6 +120,28 @@ def users(df):
     return sorted(r.user_id for r in df.collect())
 
 
+def test_rollup_of_odd_rows(spark):
+    at = dt.datetime(2020, 5, 2)
+    rows = [
+        ("u", "a", "1969-12-31 23:59:59", 1, 7, 3, at), ("u", "a", "1969-12-31 23:59:59", 1, 7, 3, at),
+        ("u", "b", "2020-05-01 00:00:00", 1, 7, None, at), ("u", "b", "2020-05-01 00:00:00", 1, 7, None, at),
+        ("u", "b", "2020-05-01 00:00:00", 1, 7, 3, at), ("u", "b", "2020-05-01 00:00:01", 1, 7, 3, at),
+        ("u", None, "2020-05-01 23:59:59", 1, 7, 3, None), ("", "a", "0001-01-01 00:00:00", 2, None, 3, at),
+        (None, "a", "2020-05-01 00:00:00", 1, 7, 3, at), ("u", "a", "2020-02-30 00:00:00", 1, 7, 3, at),
+        ("u", "a", "2020-05-01 00:00:00\n", 1, 7, 3, at), ("u", "a", None, 1, 7, 3, at), ("u", "a", "2020-05-01 00:00:00", 9, 7, 3, at),
+    ]
+    actions, dim = spark.createDataFrame(rows, schemas.USER_ACTIONS), spark.createDataFrame([(1,), (2,)], "action_id int")
+    counts = W.action_count_rollup(W.valid_actions(actions, dim))
+    assert {tuple(r) for r in counts.collect()} == {
+        ("u", "a", 1, 1, dt.date(1969, 12, 31)), ("u", "b", 1, 3, dt.date(2020, 5, 1)),
+        ("u", None, 1, 1, dt.date(2020, 5, 1)), ("", "a", 2, 1, dt.date(1, 1, 1)),
+    }
+    assert W.action_count_rollup(W.valid_actions(actions.limit(0), dim)).isEmpty()
+    # rows are compared, and so shuffled, without the text of their time
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\]", counts._jdf.queryExecution().executedPlan().toString())
+    assert keys and not re.search(r"\btime#", " ".join(keys))
+
+
 def test_audience_worked_case(spark):
     terms = _terms(spark)
     assert users(A.with_all(terms, [" JOB:Service ", "rank:owner", "rank:owner"])) == ["u1"]
