@@ -35,8 +35,9 @@ def with_validity(batch: DataFrame, action_dim: DataFrame) -> DataFrame:
 def apply_ingest_batch(batch: DataFrame, batch_id: int, fact_path: str, quarantine_path: str, action_dim: DataFrame) -> None:
     """Quarantine the batch's invalid rows and append its new valid rows to the fact table.
 
-    The batch is read once for each output, and its times once more to count the days' rows, from its
-    fixed file offsets, which is cheaper than caching every column. Existing facts are looked up
+    The batch is read once for each output, from its fixed file offsets, which is cheaper than caching
+    every column. The days' rows are counted after the shuffle that drops copies, which the append
+    shares, so they need no reading of their own. Existing facts are looked up
     only in the event-date partitions the batch touches: the semi join on the
     batch's dates lets dynamic partition pruning skip every other day.
     """
@@ -58,8 +59,7 @@ def apply_ingest_batch(batch: DataFrame, batch_id: int, fact_path: str, quaranti
         )
         cond = [valid[c].eqNullSafe(existing[c]) for c in ROW_KEY]
         new = valid.join(existing, cond, "left_anti")
-    days = batch.where("_valid").select(date_of_text("time").alias("event_date"))
-    store.dealt_by_size(new.select(*FACT_COLUMNS), "event_date", "user_id", days).write.mode("append").partitionBy("event_date").parquet(fact_path)
+    store.dealt_by_size(new.select(*FACT_COLUMNS), "event_date", "user_id", valid).write.mode("append").partitionBy("event_date").parquet(fact_path)
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, action_dim: DataFrame, fact_path: str,

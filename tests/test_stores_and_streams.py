@@ -57,6 +57,32 @@ def test_ingest_is_exactly_once_across_restarts(spark, data_root, scratch):
     assert C.same(C.rows_of_spark(facts), want)
 
 
+def test_ingest_reads_a_batch_once_for_each_output(spark, scratch):
+    at = dt.datetime(2020, 5, 2)
+    # Rows made up for the test: a copy, one without item and brand, and three invalid ones.
+    rows = [
+        ("u", "a", "2020-05-01 10:00:00", 1, 7, 3, at), ("u", "a", "2020-05-01 10:00:00", 1, 7, 3, at),
+        ("u", None, "2020-05-02 10:00:00", 1, 7, None, at), (None, "a", "2020-05-01 10:00:00", 1, 7, 3, at),
+        ("u", "a", "2020-02-30 10:00:00", 1, 7, 3, at), ("u", "a", "2020-05-03 10:00:00", 9, 7, 3, at),
+    ]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    dim = spark.createDataFrame([(1,)], "action_id int")
+    actions = spark.createDataFrame(rows, schemas.USER_ACTIONS)
+    for i, batch in enumerate((actions, actions, actions.limit(0))):
+        before = read.value
+        ingest.apply_ingest_batch(batch.mapInArrow(counted, schemas.USER_ACTIONS), i, f"{scratch}/facts", f"{scratch}/bad", dim)
+        assert read.value - before == (0 if i == 2 else 2 * len(rows))
+    facts = ingest.read_facts(spark, f"{scratch}/facts").select("user_id", "item_id", "event_date", "brand").collect()
+    assert sorted(map(tuple, facts), key=repr) == [("u", "a", dt.date(2020, 5, 1), 3), ("u", None, dt.date(2020, 5, 2), None)]
+    assert spark.read.parquet(f"{scratch}/bad").groupBy("batch").count().orderBy("batch").collect() == [(0, 3), (1, 3)]
+
+
 def test_hourly_counts_respect_lateness_bounds(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.001")
     src = os.path.join(scratch, "src")
